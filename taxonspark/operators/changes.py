@@ -306,6 +306,9 @@ def resolve(
         F.collect_set("rank").alias("ranks"), F.max(F.col("op") == "delete").alias("deletes")
     ).first()
     ranks = set(present["ranks"] or [])
+    # With changes of one rank only, parents and children are never changed
+    # by the batch, so the stored tables give the cross-rank facts exactly.
+    single_rank = len(ranks) <= 1
     for r in list(ranks):
         if RANK_PARENT[r]:
             ranks.add(RANK_PARENT[r])
@@ -315,6 +318,8 @@ def resolve(
     stored = stored_state(tables, ranks, with_children)
     ranges = ranges or plan_ranges(events, F.col("pos"))
     cross = _persist(initial_cross(events, stored))
+    if single_rank:
+        return _persist(evaluate(events, cross, stored, ranges))
     for _ in range(MAX_ROUNDS):
         outcomes = _persist(evaluate(events, cross, stored, ranges))
         new_cross = _persist(cross_facts(outcomes, stored, ranges))
