@@ -168,3 +168,60 @@ def top_species_by_records(records: DataFrame, species: DataFrame, k: int = 20)
         "records",
         F.coalesce("known", F.lit(False)).alias("known"),
     )
+
+
+# Binomial nomenclature starts with Linnaeus' Species Plantarum (1753); earlier
+# publication years cannot be valid for a species name.
+FIRST_VALID_YEAR = 1753
+
+# Text that is empty or only white space (Unicode spaces included).
+_BLANK = r"^[\s\p{Z}]*$"
+
+
+def _blank(c: str):
+    return F.col(c).isNull() | F.col(c).rlike(_BLANK)
+
+
+def nomenclature_audit(families: DataFrame, genera: DataFrame, species: DataFrame) -> DataFrame:
+    """Naming findings per (rank, id): empty_name, empty_authority, repeated_name, early_year.
+
+    Nothing is rejected; the job only reports. A repeated name is one shared by
+    rows of different ids under the same parent (all families share one
+    parent). Repeats are found with a grouped distinct count per (parent, name)
+    and a semi join back, so a parent holding many children is one group per
+    name, never one task holding all its children.
+    """
+    ranks = (
+        ("family", families.select("id", F.lit("").alias("_parent"), F.col("name").alias("_name"), "authority",
+                                   F.lit(None).cast("int").alias("_year"))),
+        ("genus", genera.select("id", F.col("family_id").alias("_parent"), F.col("name").alias("_name"), "authority",
+                                F.lit(None).cast("int").alias("_year"))),
+        ("species", species.select("id", F.col("genus_id").alias("_parent"), F.col("specific_epithet").alias("_name"),
+                                   "authority", F.col("publication_year").alias("_year"))),
+    )
+    parts = []
+    for rank, rows in ranks:
+        findings = F.array_compact(
+            F.array(
+                F.when(_blank("_name"), F.lit("empty_name")),
+                F.when(_blank("authority"), F.lit("empty_authority")),
+                F.when(F.col("_year") < FIRST_VALID_YEAR, F.lit("early_year")),
+            )
+        )
+        parts.append(rows.select(F.lit(rank).alias("rank"), "id", F.explode(findings).alias("finding")))
+        named = rows.where(F.col("_parent").isNotNull() & F.col("_name").isNotNull() & F.col("id").isNotNull())
+        shared = (
+            named.groupBy("_parent", "_name")
+            .agg(F.count_distinct("id").alias("_ids"))
+            .where(F.col("_ids") > 1)
+            .drop("_ids")
+        )
+        parts.append(
+            named.join(shared, ["_parent", "_name"], "left_semi").select(
+                F.lit(rank).alias("rank"), "id", F.lit("repeated_name").alias("finding")
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()

@@ -212,3 +212,8 @@ def knowledge_search(spark: SparkSession, dataset_dir: str) -> DataFrame:
 def care_report(spark: SparkSession, dataset_dir: str) -> DataFrame:
     t = load(spark, dataset_dir, "context_requests", "species", "cultivation_records")
     return care.care_report(t["context_requests"], t["species"], t["cultivation_records"])
+
+
+def nomenclature_audit(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    t = load(spark, dataset_dir, "families", "genera", "species")
+    return reports.nomenclature_audit(t["families"], t["genera"], t["species"])
