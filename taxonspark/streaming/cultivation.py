@@ -170,6 +170,10 @@ def row_hash(columns: list[str]) -> Column:
     negligible even at billions of rows.
     """
     cols = [F.col(c) for c in columns]
+    # Both hash functions skip nulls and add nothing for an empty list, so a
+    # null list and an empty one would collide; hashing the null mask too
+    # keeps such rows apart.
+    cols.append(F.array(*[c.isNull() for c in cols]))
     return F.concat_ws(":", F.xxhash64(*cols).cast("string"), F.hash(*cols).cast("string"))
 
 
