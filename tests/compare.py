@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "taxonspark" / "plans" / "sql"
+from taxonspark.plans.sql import SQL_DIR
 
 TABLES = (
     "families",
