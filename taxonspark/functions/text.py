@@ -42,5 +42,9 @@ WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 def words(c: Column | str) -> Column:
-    """Lower-cased words of a text as an array, repeats kept, in order."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(WORD_PATTERN), 0)
+    """Lower-cased words of a text as an array, repeats kept, in order.
+
+    Words are found in the text as written and lower-cased afterwards, so a
+    letter whose lower case is not a single letter never splits a word.
+    """
+    return F.transform(F.regexp_extract_all(_col(c), F.lit(WORD_PATTERN), 0), lambda w: F.lower(w))

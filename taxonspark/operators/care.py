@@ -159,14 +159,24 @@ def knowledge_search(requests: DataFrame, records: DataFrame, salts: int = SEARC
             (F.col("_hits") / F.col("_nq")).cast("double").alias("score"),
             F.size(words("notes")).cast("long").alias("_words"),
         )
-        .where(F.col("max_documents") > 0)
+        .where((F.col("max_documents") > 0) & (F.col("max_tokens") > 0))
     )
     order = [F.desc("score"), F.asc("record_id"), F.asc("notes")]
-    # Phase 1: best max_documents per (request, salt); exact, since a global top-k
-    # document is within the top-k of its own salt group.
+    # Phase 1, per (request, salt): a document kept overall ranks within its
+    # salt group no lower than overall, and the words of the group's earlier
+    # documents are a subset of those before it overall. Every kept document
+    # holds a word, so rank r also needs r <= max_tokens. All three filters are
+    # exact and bound what reaches phase 2.
     salted = scored.withColumn("_salt", F.abs(F.xxhash64("record_id", "notes")) % salts)
     w1 = Window.partitionBy("request_id", "_salt").orderBy(*order)
-    survivors = salted.withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") <= F.col("max_documents"))
+    w1_sum = w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    survivors = (
+        salted.withColumn("_r1", F.row_number().over(w1))
+        .withColumn("_t1", F.sum("_words").over(w1_sum))
+        .where(
+            (F.col("_r1") <= F.least("max_documents", "max_tokens")) & (F.col("_t1") <= F.col("max_tokens"))
+        )
+    )
     # Phase 2: at most salts * max_documents rows per request remain.
     w2 = Window.partitionBy("request_id").orderBy(*order)
     w2_sum = w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)
