@@ -38,12 +38,12 @@ def species_by_name(species: DataFrame, term: str = "ENS") -> DataFrame:
 
 
 def genera_by_family(families: DataFrame, genera: DataFrame) -> DataFrame:
-    """Each family's genera, ordered by family, genus name and genus id."""
+    """Each family's genera, ordered by family, genus name (null names last) and genus id."""
     family_ids = families.select(F.col("id").alias("_fid")).distinct()
     return (
         genera.join(family_ids, genera["family_id"] == family_ids["_fid"], "left_semi")
         .select("family_id", F.col("id").alias("genus_id"), "name", "authority")
-        .orderBy("family_id", "name", "genus_id")
+        .orderBy("family_id", F.col("name").asc_nulls_last(), "genus_id")
     )
 
 
