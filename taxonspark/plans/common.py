@@ -15,7 +15,11 @@ def load(spark: SparkSession, dataset_dir: str, *names: str) -> dict[str, DataFr
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
-    """The folder a job writes to: the caller's, else a fresh one under the shared checkpoint folder."""
+    """The folder a job writes to: the caller's, else a fresh one under the shared checkpoint folder.
+
+    A caller's folder must not hold the job's outputs yet; jobs never replace
+    existing files.
+    """
     checkpoint_dir(spark)
     return out_dir.rstrip("/") if out_dir else new_output_dir(spark, job)
 
@@ -24,10 +28,11 @@ def persist(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write a result and return a scan of what was written.
 
     Reading back makes generated values stable and lets callers reuse the
-    result without recomputing its plan.
+    result without recomputing its plan. An existing path is an error, never
+    replaced: jobs write only into folders they create for the run.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode("errorifexists").format(fmt).save(path)
     return spark.read.schema(df.schema).format(fmt).load(path)
 
 
@@ -38,6 +43,6 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
     paths = {}
     for name, df in tables.items():
         path = f"{folder}/{name}.parquet"
-        conform(df, SCHEMAS[name]).write.mode("overwrite").parquet(path)
+        conform(df, SCHEMAS[name]).write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths

@@ -8,6 +8,8 @@ dataset is never modified.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -201,7 +203,8 @@ def load_taxonomy(spark: SparkSession, dataset_dir: str, out_dir: str | None = N
     invalid_id, duplicate_id (shares a canonical id with another surviving row),
     missing_parent (parent not accepted, decided top-down), accepted.
     Clean tables go to ``<out>/clean``, rejected rows with their outcome to
-    ``<out>/quarantine``; both are overwritten, so a rerun gives the same tables.
+    ``<out>/quarantine``. The outcome depends only on the input rows, so a
+    rerun into a new folder gives the same tables.
     """
     folder = output_dir(spark, "load_taxonomy", out_dir)
     t = load(spark, dataset_dir, *[name for name, *_ in LOAD_ORDER])
@@ -219,8 +222,8 @@ def load_taxonomy(spark: SparkSession, dataset_dir: str, out_dir: str | None = N
             rows.where(F.col("outcome") == "accepted").select(canonical_id("id").alias("_key")).distinct()
         )
         accepted = rows.where(F.col("outcome") == "accepted").drop("outcome")
-        _canonical_rows(accepted, name, parent_column).write.mode("overwrite").parquet(f"{folder}/clean/{name}.parquet")
-        rows.where(F.col("outcome") != "accepted").write.mode("overwrite").parquet(f"{folder}/quarantine/{name}")
+        _canonical_rows(accepted, name, parent_column).write.mode("errorifexists").parquet(f"{folder}/clean/{name}.parquet")
+        rows.where(F.col("outcome") != "accepted").write.mode("errorifexists").parquet(f"{folder}/quarantine/{name}")
     return persist(_counts(classified), f"{folder}/report")
 
 
@@ -238,8 +241,8 @@ def insert_specimens(spark: SparkSession, dataset_dir: str, out_dir: str | None
     rows = _mark_orphans(rows, "species_id", species_keys)
     rows = persist(rows.withColumn("outcome", F.coalesce("outcome", F.lit("inserted"))).drop("_cid"), f"{folder}/classified")
     inserted = rows.where(F.col("outcome") == "inserted").drop("outcome")
-    _canonical_rows(inserted, "specimens", "species_id").write.mode("overwrite").parquet(f"{folder}/specimens.parquet")
-    rows.where(F.col("outcome") != "inserted").write.mode("overwrite").parquet(f"{folder}/quarantine")
+    _canonical_rows(inserted, "specimens", "species_id").write.mode("errorifexists").parquet(f"{folder}/specimens.parquet")
+    rows.where(F.col("outcome") != "inserted").write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return persist(rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")), f"{folder}/report")
 
 
@@ -299,23 +302,26 @@ def insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: str | Non
     missing_required, invalid_id, invalid_stage, missing_parent (environment id
     present but not an inserted reading), duplicate_id, inserted. Inserted rows
     are appended with canonical ids, readings first; rows whose id the target
-    already holds are skipped, so rerunning a batch adds nothing twice.
+    already holds are skipped, so rerunning a batch into the same ``out_dir``
+    adds nothing twice. Each run's outcomes and quarantined rows go to a
+    folder of their own under ``<out>/runs``.
     """
-    folder = output_dir(spark, "insert_cultivation", out_dir)
+    target = output_dir(spark, "insert_cultivation", out_dir)
+    folder = f"{target}/runs/{uuid.uuid4().hex}"
     t = load(spark, dataset_dir, "environments", "cultivation_records")
     readings = _mark_duplicates(_classify(t["environments"], ("id", "recorded_at"), ("id",))).drop("_cid")
     readings = persist(readings.withColumn("outcome", F.coalesce("outcome", F.lit("inserted"))), f"{folder}/classified/environments")
     ok_readings = readings.where(F.col("outcome") == "inserted").drop("outcome").withColumn("id", canonical_id("id"))
-    _append_new(ok_readings, f"{folder}/environments.parquet", "environments")
+    _append_new(ok_readings, f"{target}/environments.parquet", "environments")
     reading_keys = ok_readings.select(F.col("id").alias("_key")).distinct()
     recs = persist(classify_records(t["cultivation_records"], reading_keys), f"{folder}/classified/cultivation_records")
     ok = recs.where(F.col("outcome") == "inserted").drop("outcome")
     ok = ok.withColumn("id", canonical_id("id")).withColumn("species_id", canonical_id("species_id")).withColumn(
         "environment_id", canonical_id("environment_id")
     )
-    _append_new(ok, f"{folder}/cultivation_records.parquet", "cultivation_records")
-    readings.where(F.col("outcome") != "inserted").write.mode("overwrite").parquet(f"{folder}/quarantine/environments")
-    recs.where(F.col("outcome") != "inserted").write.mode("overwrite").parquet(f"{folder}/quarantine/cultivation_records")
+    _append_new(ok, f"{target}/cultivation_records.parquet", "cultivation_records")
+    readings.where(F.col("outcome") != "inserted").write.parquet(f"{folder}/quarantine/environments")
+    recs.where(F.col("outcome") != "inserted").write.parquet(f"{folder}/quarantine/cultivation_records")
     return persist(
         _counts({"environments": readings, "cultivation_records": recs}), f"{folder}/report"
     )

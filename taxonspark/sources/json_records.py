@@ -27,7 +27,7 @@ READ_OPTIONS = {
 }
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**WRITE_OPTIONS).json(path)
 
 

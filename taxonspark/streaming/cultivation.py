@@ -48,7 +48,11 @@ def read_stream(spark: SparkSession, dataset_dir: str, name: str, files_per_trig
 
 
 def write_versions(updates: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run an update-mode stream, writing each micro-batch's changed keys as one version folder."""
+    """Run an update-mode stream, writing each micro-batch's changed keys as one version folder.
+
+    A micro-batch replayed after a failure rewrites its own version folder
+    (named by the batch id the checkpoint assigned), so it counts once.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
@@ -184,7 +188,9 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
     outcome of every row sharing a canonical id with them, so a row accepted
     earlier turns into duplicate_id once a conflicting version arrives. The
     statuses are versioned like the other streams, and the accepted table is
-    the rows whose latest status is inserted. Returns (outcome, rows).
+    the rows whose latest status is inserted, written with the quarantined
+    rows as a snapshot under ``snapshots/version=<last micro-batch>``. Returns
+    (outcome, rows).
     """
     out_dir = _out(spark, "stream_insert_cultivation", out_dir)
     from taxonspark.plans.writes import classify_records
@@ -225,7 +231,13 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
     status = spark.read.parquet(status_dir)
     latest = status.groupBy("_h").agg(F.max_by(F.struct(*RECORD_COLUMNS, "outcome"), F.col("batch_id")).alias("_s"))
     current = latest.select("_h", *[F.col(f"_s.{c}").alias(c) for c in (*RECORD_COLUMNS, "outcome")])
-    accepted = current.where(F.col("outcome") == "inserted").drop("_h", "outcome")
-    accepted.withColumn("id", canonical_id("id")).write.mode("overwrite").parquet(f"{out_dir}/cultivation_records.parquet")
-    current.where(F.col("outcome") != "inserted").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    # The accepted and quarantined rows are written as a snapshot per last
+    # micro-batch; a rerun that processed nothing new finds its snapshot written.
+    version = status.agg(F.max("batch_id")).first()[0]
+    snapshot = f"{out_dir}/snapshots/version={version}"
+    if not exists(spark, f"{snapshot}/_DONE"):
+        accepted = current.where(F.col("outcome") == "inserted").drop("_h", "outcome")
+        accepted.withColumn("id", canonical_id("id")).write.parquet(f"{snapshot}/cultivation_records.parquet")
+        current.where(F.col("outcome") != "inserted").write.parquet(f"{snapshot}/quarantine")
+        spark.createDataFrame([(version,)], "version long").write.json(f"{snapshot}/_DONE")
     return current.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
