@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from taxonspark.functions.ids import is_valid_id, valid_canonical_id
 from taxonspark.operators.scan import Ranges, last_value_before, plan_ranges, previous_row, running_sum
 from taxonspark.schemas import RANK_PARENT, RANK_PARENT_COLUMN, RANK_TABLE
+from taxonspark.session import materialize
 
 RANKS = ("family", "genus", "species")
 OPS = ("insert", "update", "delete")
@@ -290,8 +291,8 @@ def initial_cross(events: DataFrame, stored: Stored) -> DataFrame:
 
 
 def _persist(df: DataFrame) -> DataFrame:
-    """Cut lineage between rounds with a reliable checkpoint in the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Cut lineage between rounds with a table written once to the shared checkpoint folder."""
+    return materialize(df, "change-batch")
 
 
 def resolve(
@@ -317,9 +318,13 @@ def resolve(
         ranks |= {CHILD_RANK[r] for r in list(ranks) if CHILD_RANK[r]}
     stored = stored_state(tables, ranks, with_children)
     ranges = ranges or plan_ranges(events, F.col("pos"))
-    cross = _persist(initial_cross(events, stored))
     if single_rank:
+        cross = initial_cross(events, stored)
         return _persist(evaluate(events, cross, stored, ranges))
+    # Every round reads the stored keys, parents and child references; they
+    # are aggregated from the tables once and written to the shared folder.
+    stored = Stored(_persist(stored.keys), _persist(stored.parents), _persist(stored.base))
+    cross = _persist(initial_cross(events, stored))
     for _ in range(MAX_ROUNDS):
         outcomes = _persist(evaluate(events, cross, stored, ranges))
         new_cross = _persist(cross_facts(outcomes, stored, ranges))

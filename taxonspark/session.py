@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,3 +54,17 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/taxonspark-output/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write a result once as Parquet under the shared checkpoint folder and return a scan of it.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    only once (a checkpoint of an uncached plan computes it twice), and the
+    columnar files are cheap to scan in later stages. A lost executor cannot
+    take the data with it, since the folder is shared storage.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, f"materialized/{label}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
