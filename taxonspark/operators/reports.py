@@ -225,3 +225,62 @@ def nomenclature_audit(families: DataFrame, genera: DataFrame, species: DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+# Range a reading can physically take in a cultivation environment, bounds
+# inclusive (None: unbounded): temperature in Celsius, relative humidity in
+# percent, pH, hours of light per day, CO2 in ppm.
+READING_RANGES = (
+    ("temperature_celsius", -50.0, 60.0),
+    ("humidity_percent", 0.0, 100.0),
+    ("ph_level", 0.0, 14.0),
+    ("light_hours", 0.0, 24.0),
+    ("co2_ppm", 0.0, None),
+)
+
+
+def sensor_faults(environments: DataFrame) -> DataFrame:
+    """One row per reading row and reading outside its physical range: (id, recorded_at, column, value).
+
+    Null readings are missing, not faulty. A row-local check: one scan, no shuffle.
+    """
+    checks = []
+    for column, low, high in READING_RANGES:
+        v = F.col(column).cast("double")
+        outside = F.lit(False)
+        if low is not None:
+            outside = outside | (v < low)
+        if high is not None:
+            outside = outside | (v > high)
+        if column != "co2_ppm":
+            outside = outside | F.isnan(v)
+        checks.append(F.when(v.isNotNull() & outside, F.struct(F.lit(column).alias("column"), v.alias("value"))))
+    return environments.select("id", "recorded_at", F.explode(F.array_compact(F.array(*checks))).alias("f")).select(
+        "id", "recorded_at", "f.column", "f.value"
+    )
+
+
+def status_history(assessments: DataFrame, rows_per_range: int | None = None) -> DataFrame:
+    """Each change of conservation status per species, in (assessed_at, seq) order.
+
+    The first assessment of a species is a change from nothing (``is_first``);
+    later ones are reported when their status differs from the one before,
+    nulls compared as values. The per-species order is a range-split scan, so
+    a species assessed very often is spread over tasks.
+    """
+    from taxonspark.operators.scan import DEFAULT_ROWS_PER_RANGE, plan_ranges, previous_row
+
+    rows = assessments.where(F.col("species_id").isNotNull()).select("species_id", "seq", "assessed_at", "status")
+    pos = F.unix_micros("assessed_at")
+    ranges = plan_ranges(rows, pos, rows_per_range or DEFAULT_ROWS_PER_RANGE)
+    with_prev = previous_row(rows, ["species_id"], pos, [F.col("assessed_at"), F.col("seq")], ["status"], ranges)
+    return with_prev.where(
+        F.col("_prev").isNull() | ~F.col("_prev.status").eqNullSafe(F.col("status"))
+    ).select(
+        "species_id",
+        "seq",
+        "assessed_at",
+        F.col("_prev.status").alias("from_status"),
+        F.col("status").alias("to_status"),
+        F.col("_prev").isNull().alias("is_first"),
+    )

@@ -217,3 +217,13 @@ def care_report(spark: SparkSession, dataset_dir: str) -> DataFrame:
 def nomenclature_audit(spark: SparkSession, dataset_dir: str) -> DataFrame:
     t = load(spark, dataset_dir, "families", "genera", "species")
     return reports.nomenclature_audit(t["families"], t["genera"], t["species"])
+
+
+def sensor_faults(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Environment readings outside their physical range, one row per reading and column."""
+    return reports.sensor_faults(_t(spark, dataset_dir, "environments"))
+
+
+def status_history(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Changes of conservation status per species across its assessments, oldest first."""
+    return reports.status_history(_t(spark, dataset_dir, "conservation_assessments"))

@@ -170,3 +170,16 @@ def test_random_loads_match_row_by_row_model(spark, seed):
 
 def test_changes_schema_is_declared():
     assert [f.name for f in TAXON_CHANGES.fields][:3] == ["seq", "rank", "op"]
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.integers(min_value=0, max_value=10**6))
+def test_random_batches_across_many_ranges(spark, seed):
+    """A tiny range width makes each key's changes cross many ranges, as a busy key does at scale."""
+    from taxonspark.operators.scan import Ranges
+
+    families, genera, species, specimens, changes = random_case(seed)
+    t = tables(spark, families, genera, species, specimens)
+    want = sequential_model.run(changes, families, genera, species, specimens)
+    res = ch.resolve(frame(spark, "taxon_changes", changes), t, ranges=Ranges(0, 7))
+    assert {r["seq"]: r["outcome"] for r in res.select("seq", "outcome").collect()} == want
