@@ -300,9 +300,19 @@ def resolve(
     tables: dict[str, DataFrame],
     pos: Column | None = None,
     ranges: Ranges | None = None,
+    foreign_keys: bool = True,
 ) -> DataFrame:
-    """Outcome of every change (all event columns plus ``outcome``), iterated to a fixed point."""
+    """Outcome of every change (all event columns plus ``outcome``), iterated to a fixed point.
+
+    With ``foreign_keys=False`` parents are not required and children never
+    block a delete, so ranks do not interact and one evaluation settles it.
+    """
     events = _persist(prepare_events(changes, pos))
+    if not foreign_keys:
+        ranks = {r["rank"] for r in events.select("rank").distinct().collect()}
+        stored = stored_state(tables, ranks, with_children=False)
+        free = events.select("seq", F.lit(True).alias("parent_present"), F.lit(False).alias("children_present"))
+        return _persist(evaluate(events, free, stored, ranges or plan_ranges(events, F.col("pos"))))
     present = events.agg(
         F.collect_set("rank").alias("ranks"), F.max(F.col("op") == "delete").alias("deletes")
     ).first()

@@ -39,9 +39,10 @@ def _run_batch(
     pos=None,
     atomic: bool = False,
     strict: bool = False,
+    foreign_keys: bool = True,
 ) -> DataFrame:
     folder = output_dir(spark, job, out_dir)
-    outcomes = ch.resolve(changes, tables, pos)
+    outcomes = ch.resolve(changes, tables, pos, foreign_keys=foreign_keys)
     report = persist(_report(outcomes), f"{folder}/outcomes")
     rejected = report.where(~F.col("outcome").isin(*ch.SUCCESS, "not_found")).limit(1).count() > 0
     if strict and rejected:
@@ -54,15 +55,24 @@ def _run_batch(
 def _single(rank: str, op: str, reads: tuple[str, ...]):
     table = RANK_TABLE[rank]
 
-    def job(spark: SparkSession, dataset_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    def job(
+        spark: SparkSession,
+        dataset_dir: str,
+        out_dir: str | None = None,
+        strict: bool = False,
+        foreign_keys: bool = True,
+    ) -> DataFrame:
         t = load(spark, dataset_dir, "taxon_changes", *reads)
         batch = ch.batch(t.pop("taxon_changes"), rank, op)
-        return _run_batch(spark, dataset_dir, f"{op}_{table}", batch, t, (rank,), out_dir, strict=strict)
+        return _run_batch(
+            spark, dataset_dir, f"{op}_{table}", batch, t, (rank,), out_dir, strict=strict, foreign_keys=foreign_keys
+        )
 
     job.__name__ = f"{op}_{table}"
     job.__doc__ = (
         f"Apply the {rank} {op}s of the change batch to {table} in seq order; one outcome per change.\n\n"
-        f"Writes the new {table} table to ``out_dir``; ``strict`` raises if any change is rejected."
+        f"Writes the new {table} table to ``out_dir``; ``strict`` raises if any change is rejected;\n"
+        f"``foreign_keys=False`` skips the parent and child checks."
     )
     return job
 
@@ -78,17 +88,34 @@ delete_genera = _single("genus", "delete", ("genera", "species"))
 delete_species = _single("species", "delete", ("species", "specimens", "cultivation_records"))
 
 
-def apply_taxon_changes(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the whole mixed change batch in seq order across all three ranks."""
+def apply_taxon_changes(
+    spark: SparkSession,
+    dataset_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    foreign_keys: bool = True,
+) -> DataFrame:
+    """Apply the whole mixed change batch in seq order across all three ranks.
+
+    ``strict`` raises if any change is rejected; ``foreign_keys=False`` skips
+    the parent and child checks.
+    """
     t = load(
         spark, dataset_dir, "taxon_changes", "families", "genera", "species", "specimens", "cultivation_records"
     )
     batch = t.pop("taxon_changes")
-    return _run_batch(spark, dataset_dir, "apply_taxon_changes", batch, t, ("family", "genus", "species"), out_dir)
+    return _run_batch(
+        spark, dataset_dir, "apply_taxon_changes", batch, t, ("family", "genus", "species"), out_dir,
+        strict=strict, foreign_keys=foreign_keys,
+    )
 
 
 def load_hierarchy(
-    spark: SparkSession, dataset_dir: str, out_dir: str | None = None, atomic: bool = False
+    spark: SparkSession,
+    dataset_dir: str,
+    out_dir: str | None = None,
+    atomic: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Insert families, then genera, then species, each rank checked against the ranks loaded before it.
 
@@ -99,7 +126,8 @@ def load_hierarchy(
     batch = t.pop("taxon_changes").where(F.col("op") == "insert")
     pos = ch.hierarchy_position(batch)
     return _run_batch(
-        spark, dataset_dir, "load_hierarchy", batch, t, ("family", "genus", "species"), out_dir, pos=pos, atomic=atomic
+        spark, dataset_dir, "load_hierarchy", batch, t, ("family", "genus", "species"), out_dir,
+        pos=pos, atomic=atomic, strict=strict,
     )
 
 

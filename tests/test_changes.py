@@ -183,3 +183,25 @@ def test_random_batches_across_many_ranges(spark, seed):
     want = sequential_model.run(changes, families, genera, species, specimens)
     res = ch.resolve(frame(spark, "taxon_changes", changes), t, ranges=Ranges(0, 7))
     assert {r["seq"]: r["outcome"] for r in res.select("seq", "outcome").collect()} == want
+
+
+def test_without_foreign_keys_parents_are_not_required_and_children_do_not_block(spark):
+    t = tables(spark, **BASE)
+    batch = [
+        change(1, "family", "delete", FAM[0]),
+        change(2, "genus", "insert", GEN[1], parent_id=FAM[3], name="Loose"),
+        change(3, "species", "update", SPE[0], parent_id=GEN[2], name="moved"),
+        change(4, "family", "delete", FAM[0]),
+        change(5, "genus", "insert", "bad-id", parent_id=FAM[0], name="x"),
+    ]
+    df = frame(spark, "taxon_changes", batch)
+    res = ch.resolve(df, t, foreign_keys=False)
+    got = {r["seq"]: r["outcome"] for r in res.select("seq", "outcome").collect()}
+    assert got == {1: "deleted", 2: "inserted", 3: "updated", 4: "not_found", 5: "invalid_id"}
+
+
+def test_strict_mode_raises_on_a_rejected_change(spark, small_dir, tmp_path):
+    from taxonspark.plans import writes
+
+    with pytest.raises(ch.ChangesRejected):
+        writes.insert_genera(spark, small_dir, str(tmp_path / "strict"), strict=True)
