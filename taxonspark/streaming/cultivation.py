@@ -200,7 +200,14 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.select(*RECORD_COLUMNS).distinct().withColumn("_h", row_hash(RECORD_COLUMNS))
+        # Each seen row keeps its canonical id, so later batches find the rows
+        # related to theirs without re-deriving ids over the whole history.
+        rows = (
+            batch.select(*RECORD_COLUMNS)
+            .distinct()
+            .withColumn("_h", row_hash(RECORD_COLUMNS))
+            .withColumn("_cid", canonical_id("id"))
+        )
         if exists(session, seen_dir):
             before = session.read.parquet(seen_dir).where(F.col("batch_id") < batch_id).drop("batch_id")
             new = rows.join(before.select("_h"), "_h", "left_anti")
@@ -209,12 +216,9 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
             new = rows
         new.write.mode("overwrite").parquet(f"{seen_dir}/batch_id={batch_id}")
         new = session.read.parquet(f"{seen_dir}/batch_id={batch_id}")
-        touched = new.select(canonical_id("id").alias("_cid")).distinct()
+        touched = new.select("_cid").where(F.col("_cid").isNotNull()).distinct()
         everything = new if before is None else before.unionByName(new)
-        keyed = everything.withColumn("_cid", canonical_id("id"))
-        related = keyed.join(touched, "_cid", "left_semi").unionByName(
-            new.withColumn("_cid", canonical_id("id")).where(F.col("_cid").isNull())
-        )
+        related = everything.join(touched, "_cid", "left_semi").unionByName(new.where(F.col("_cid").isNull()))
         decided = classify_records(related.drop("_cid", "_h"), None).withColumn("_h", row_hash(RECORD_COLUMNS))
         decided.write.mode("overwrite").parquet(f"{status_dir}/batch_id={batch_id}")
 
