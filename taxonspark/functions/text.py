@@ -1,6 +1,6 @@
 """Text predicates: the name search pattern and word splitting.
 
-Name search follows SQL ``LIKE '%term%'`` as an embedded database applies it:
+Name search follows the standard SQL ``LIKE '%term%'`` rules for a plain (non-escaped) pattern:
 ``%`` is any run and ``_`` any one character, there is no escape character,
 and only the ASCII letters A-Z fold case. Spark's ``like`` treats backslash as
 an escape, so backslashes in the term are doubled; ``ilike`` would also fold

@@ -1,4 +1,4 @@
-"""A row-at-a-time model of change batches, used as the brute-force reference in tests.
+"""A row-at-a-time model of change batches, the brute-force check for the distributed engine in tests.
 
 It applies changes one by one in position order to plain Python sets and
 dicts, exactly as the outcome rules read, so the distributed engine can be
