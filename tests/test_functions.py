@@ -105,3 +105,30 @@ CARE_CASES = [
 @pytest.mark.parametrize("text,advice", CARE_CASES)
 def test_care_rules(spark, text, advice):
     assert one(spark, care_advice("v"), text) == advice
+
+
+def _like_model(value, term):
+    """Plain-Python LIKE '%term%': % any run, _ one character, no escape, only A-Z fold case."""
+    import re
+
+    if value is None or term is None:
+        return False
+    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    pattern = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in term.translate(fold))
+    return re.fullmatch(".*" + pattern + ".*", value.translate(fold), re.DOTALL) is not None
+
+
+def test_name_matches_agrees_with_a_plain_model_on_random_pairs(spark):
+    import random
+
+    rnd = random.Random(7)
+    alphabet = ["a", "A", "b", "B", "ë", "Ë", "%", "_", "\\", " ", "试", "\n", "z"]
+    pairs = [
+        ("".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 8))),
+         "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 4))))
+        for _ in range(400)
+    ]
+    df = spark.createDataFrame(pairs, "v string, t string")
+    got = [r["m"] for r in df.select(name_matches("v", F.col("t")).alias("m")).collect()]
+    want = [_like_model(v, t) for v, t in pairs]
+    assert got == want
