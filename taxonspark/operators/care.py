@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from taxonspark.functions.care import CARE_RULES, FALLBACK_ADVICE, care_advice
+from taxonspark.functions.care import advice_from, care_advice, keywords
 from taxonspark.functions.text import words
 from taxonspark.operators.cultivation import latest_record
 
 SEARCH_SALTS = 64
 
 
-def _lines(species_rows: DataFrame, latest: DataFrame, species_data: F.Column, history: F.Column) -> F.Column:
+def _lines(species_data: F.Column, history: F.Column) -> F.Column:
     """The context lines of one species row and its latest record, as an array."""
     return F.array_compact(
         F.array(
@@ -52,7 +52,7 @@ def plant_context(species: DataFrame, records: DataFrame) -> DataFrame:
     """Context lines per distinct species row: its fields, then its latest stage and notes."""
     rows = _species_with_latest(species, records)
     return rows.select(
-        F.col("id").alias("species_id"), _lines(rows, rows, F.lit(True), F.lit(True)).alias("lines")
+        F.col("id").alias("species_id"), _lines(F.lit(True), F.lit(True)).alias("lines")
     )
 
 
@@ -66,31 +66,6 @@ def care_recommendations(records: DataFrame) -> DataFrame:
     )
 
 
-def _keywords() -> list[str]:
-    seen: list[str] = []
-    for all_of, any_of, _ in CARE_RULES:
-        for w in (*all_of, *any_of):
-            if w not in seen:
-                seen.append(w)
-    return seen
-
-
-def _advice_from_flags(flag) -> F.Column:
-    fired = []
-    for all_of, any_of, advice in CARE_RULES:
-        cond = F.lit(True)
-        for w in all_of:
-            cond = cond & flag(w)
-        if any_of:
-            alt = F.lit(False)
-            for w in any_of:
-                alt = alt | flag(w)
-            cond = cond & alt
-        fired.append(F.when(cond, F.lit(advice)))
-    arr = F.array_compact(F.array(*fired))
-    return F.when(F.size(arr) > 0, arr).otherwise(F.array(F.lit(FALLBACK_ADVICE)))
-
-
 def request_lines(requests: DataFrame, species: DataFrame, records: DataFrame) -> DataFrame:
     """(request_id, line) for the chosen context lines of every species row the request names."""
     rows = _species_with_latest(species, records)
@@ -98,7 +73,7 @@ def request_lines(requests: DataFrame, species: DataFrame, records: DataFrame) -
     joined = req.join(rows, req["plant_id"] == rows["id"], "inner")
     return joined.select(
         "request_id",
-        F.explode(_lines(joined, joined, F.col("include_species_data"), F.col("include_cultivation_history"))).alias(
+        F.explode(_lines(F.col("include_species_data"), F.col("include_cultivation_history"))).alias(
             "line"
         ),
     )
@@ -107,16 +82,16 @@ def request_lines(requests: DataFrame, species: DataFrame, records: DataFrame) -
 def request_recommendations(requests: DataFrame, species: DataFrame, records: DataFrame) -> DataFrame:
     """Advice per request from the keyword rules over its context text (fallback when empty)."""
     lines = request_lines(requests, species, records)
-    keywords = _keywords()
+    rule_words = keywords()
     flags = lines.groupBy("request_id").agg(
-        *[F.bool_or(F.col("line").contains(w)).alias(f"_k{i}") for i, w in enumerate(keywords)]
+        *[F.bool_or(F.col("line").contains(w)).alias(f"_k{i}") for i, w in enumerate(rule_words)]
     )
-    index = {w: i for i, w in enumerate(keywords)}
+    index = {w: i for i, w in enumerate(rule_words)}
     ids = requests.select("request_id").distinct()
     with_flags = ids.join(flags, "request_id", "left")
     return with_flags.select(
         "request_id",
-        _advice_from_flags(lambda w: F.coalesce(F.col(f"_k{index[w]}"), F.lit(False))).alias("recommendations"),
+        advice_from(lambda w: F.coalesce(F.col(f"_k{index[w]}"), F.lit(False))).alias("recommendations"),
     )
 
 
