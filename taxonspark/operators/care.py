@@ -21,9 +21,15 @@ from pyspark.sql import Window
 from taxonspark.functions.care import advice_from, care_advice, keywords
 from taxonspark.functions.text import words
 from taxonspark.operators.cultivation import latest_record
+from taxonspark.operators.scan import plan_ranges, running_sum
+from taxonspark.session import materialize
 
 SEARCH_SALTS = 64
 
+# Most rows one request may bring to a single ranking window; beyond it the
+# ranking runs on a global sort instead.
+RANK_WINDOW_LIMIT = 1_000_000
+
 
 def _lines(species_data: F.Column, history: F.Column) -> F.Column:
     """The context lines of one species row and its latest record, as an array."""
@@ -95,7 +101,9 @@ def request_recommendations(requests: DataFrame, species: DataFrame, records: Da
     )
 
 
-def knowledge_search(requests: DataFrame, records: DataFrame, salts: int = SEARCH_SALTS) -> DataFrame:
+def knowledge_search(
+    requests: DataFrame, records: DataFrame, salts: int = SEARCH_SALTS, window_limit: int = RANK_WINDOW_LIMIT
+) -> DataFrame:
     """Rank each request's plant notes by the share of distinct query words they contain.
 
     Keeps rank r when r <= max_documents and the word counts of ranks 1..r sum
@@ -152,23 +160,49 @@ def knowledge_search(requests: DataFrame, records: DataFrame, salts: int = SEARC
             (F.col("_r1") <= F.least("max_documents", "max_tokens")) & (F.col("_t1") <= F.col("max_tokens"))
         )
     )
-    # Phase 2: at most salts * max_documents rows per request remain.
-    w2 = Window.partitionBy("request_id").orderBy(*order)
-    w2_sum = w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = survivors.select(
-        "request_id",
-        "record_id",
-        "score",
-        "max_documents",
-        "max_tokens",
-        F.row_number().over(w2).alias("rank"),
-        F.sum("_words").over(w2_sum).alias("_tokens"),
-    )
+    # Phase 2: at most salts * least(max_documents, max_tokens) rows per request
+    # remain. That bound comes from the requests, not the data, so it is
+    # checked first: under the limit one window per request ranks them; above
+    # it a global sort and range-split running sums do, with no request in one task.
+    bound = requests.agg(
+        F.max(F.when((F.col("max_documents") > 0) & (F.col("max_tokens") > 0), F.least("max_documents", "max_tokens")))
+    ).first()[0]
+    if bound is not None and bound * salts > window_limit:
+        ranked = _rank_by_global_sort(survivors, order)
+    else:
+        w2 = Window.partitionBy("request_id").orderBy(*order)
+        w2_sum = w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = survivors.select(
+            "request_id",
+            "record_id",
+            "score",
+            "max_documents",
+            "max_tokens",
+            F.row_number().over(w2).alias("rank"),
+            F.sum("_words").over(w2_sum).alias("_tokens"),
+        )
     return ranked.where((F.col("rank") <= F.col("max_documents")) & (F.col("_tokens") <= F.col("max_tokens"))).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "record_id", "score"
     )
 
 
+def _rank_by_global_sort(survivors: DataFrame, order: list) -> DataFrame:
+    """Rank and running word count per request from one range-partitioned sort.
+
+    After the sort, ``monotonically_increasing_id`` follows the order (partition
+    index in the high bits), so it is a numeric position; the range-split
+    running sums then count ranks and words per request over ranges of it.
+    The positions are written once so that a recomputed task cannot renumber.
+    """
+    positioned = materialize(
+        survivors.orderBy("request_id", *order).withColumn("_pos", F.monotonically_increasing_id()), "note-ranking"
+    )
+    pos = F.col("_pos")
+    ranges = plan_ranges(positioned, pos)
+    counted = running_sum(positioned.withColumn("_one", F.lit(1)), ["request_id"], pos, [pos], "_one", ranges, "rank")
+    return running_sum(counted, ["request_id"], pos, [pos], "_words", ranges, "_tokens")
+
+
 def index_documents(species: DataFrame, records: DataFrame) -> DataFrame:
     """One text document per distinct species row: its name and its number of records."""
     counts = (

@@ -41,3 +41,12 @@ def test_status_history_on_hand_made_rows(spark):
     df = spark.createDataFrame(rows, "seq long, species_id string, status string, assessed_at timestamp, assessor string")
     got = sorted((r["species_id"], r["seq"], r["from_status"], r["to_status"], r["is_first"]) for r in status_history(df).collect())
     assert got == [("s1", 1, None, "LC", True), ("s1", 4, "LC", "VU", False), ("s1", 5, "VU", None, False), ("s2", 3, None, "EN", True)]
+
+
+def test_note_ranking_on_a_global_sort_matches(spark, odd_dir):
+    from taxonspark.operators.care import knowledge_search
+
+    requests = read_table(spark, odd_dir, "context_requests")
+    records = read_table(spark, odd_dir, "cultivation_records")
+    got = knowledge_search(requests, records, window_limit=0).collect()
+    assert not differences(got, duckdb_rows(odd_dir, reference_sql()["knowledge_search"]))
