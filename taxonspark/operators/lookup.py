@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxonspark.functions.text import name_matches
+from taxonspark.session import materialize
 
-# The families table has a fixed, small size; above this many rows the
-# pattern join refuses to broadcast it.
+# Most family rows the pattern join broadcasts at once; the families table
+# normally holds far fewer, and a larger one is broadcast in chunks of this size.
 FAMILY_BROADCAST_LIMIT = 100_000
 
 
@@ -86,20 +87,41 @@ def order_by_name(families: DataFrame, genera: DataFrame) -> DataFrame:
     return both.orderBy(F.col("rank"), F.col("name").asc_nulls_last(), F.col("id"))
 
 
-def name_matches_families(terms: DataFrame, families: DataFrame) -> DataFrame:
+def name_matches_families(
+    terms: DataFrame, families: DataFrame, broadcast_limit: int = FAMILY_BROADCAST_LIMIT
+) -> DataFrame:
     """(term, family_id, family_name) for each term and stored family whose name contains it.
 
     A pattern join has no equality key, so it runs as a broadcast nested-loop
-    join with the families side broadcast; that side is checked against
-    ``FAMILY_BROADCAST_LIMIT`` first, since it must fit on every executor.
+    join, spread over the terms, with the families side broadcast. That side is
+    counted first. Above ``broadcast_limit`` rows it is cut into hash chunks
+    whose largest size is checked against the limit, and each chunk is
+    broadcast in turn. The union of the chunk joins is the same result, and no
+    executor ever holds more than the limit.
     """
     fams = families.select(F.col("id").alias("family_id"), F.col("name").alias("family_name")).where(
         F.col("family_name").isNotNull()
     )
-    n = fams.count()
-    if n > FAMILY_BROADCAST_LIMIT:
-        raise ValueError(f"families has {n} rows, above the broadcast limit {FAMILY_BROADCAST_LIMIT}")
     t = terms.select(F.col("term")).where(F.col("term").isNotNull()).distinct()
-    return t.join(F.broadcast(fams), name_matches(F.col("family_name"), F.col("term")), "inner").select(
-        "term", "family_id", "family_name"
-    )
+
+    def matched(side: DataFrame) -> DataFrame:
+        return t.join(F.broadcast(side), name_matches(F.col("family_name"), F.col("term")), "inner").select(
+            "term", "family_id", "family_name"
+        )
+
+    n = fams.count()
+    if n <= broadcast_limit:
+        return matched(fams)
+    chunks = -(-2 * n // broadcast_limit)
+    while True:
+        keyed = fams.withColumn("_chunk", F.pmod(F.xxhash64("family_id", "family_name"), F.lit(chunks)))
+        largest = keyed.groupBy("_chunk").count().agg(F.max("count")).first()[0]
+        if largest <= broadcast_limit:
+            break
+        chunks *= 2
+    keyed = materialize(keyed, "family-chunks")
+    parts = [matched(keyed.where(F.col("_chunk") == c).drop("_chunk")) for c in range(chunks)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -50,3 +50,19 @@ def test_note_ranking_on_a_global_sort_matches(spark, odd_dir):
     records = read_table(spark, odd_dir, "cultivation_records")
     got = knowledge_search(requests, records, window_limit=0).collect()
     assert not differences(got, duckdb_rows(odd_dir, reference_sql()["knowledge_search"]))
+
+
+def test_name_matches_in_broadcast_chunks(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from taxonspark.operators.lookup import name_matches_families
+
+    changes = read_table(spark, odd_dir, "taxon_changes")
+    terms = changes.where((F.col("rank") == "family") & (F.col("op") == "insert")).select(F.col("name").alias("term"))
+    # Short made-up terms that match many families, so every chunk contributes.
+    terms = terms.unionByName(spark.createDataFrame([("ae",), ("_",), ("",)], "term string"))
+    families = read_table(spark, odd_dir, "families")
+    whole = name_matches_families(terms, families).collect()
+    chunked = name_matches_families(terms, families, broadcast_limit=50).collect()
+    assert len(whole) > 800
+    assert not differences(chunked, whole)
