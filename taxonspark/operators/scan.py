@@ -38,13 +38,27 @@ class Ranges:
 
 
 def plan_ranges(df: DataFrame, pos: Column, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> Ranges:
-    """Choose a range width from the position span and row count (one small aggregate)."""
+    """Choose a range width so that no range holds more than ``rows_per_range`` rows.
+
+    The first guess spreads the rows evenly over the position span. Positions
+    may crowd a short stretch, so the fullest range is then measured (one small
+    aggregate over the position column) and the width narrowed until it fits,
+    or until it is 1: rows with equal positions always share a range.
+    """
     row = df.agg(F.min(pos).alias("lo"), F.max(pos).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
         return Ranges(0, 1)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
     ranges = max(1, -(-n // rows_per_range))
     width = max(1, -(-(hi - lo + 1) // ranges))
+    if n <= rows_per_range:
+        return Ranges(lo, width)
+    while width > 1:
+        candidate = Ranges(lo, width)
+        fullest = df.groupBy(candidate.of(pos).alias("_r")).count().agg(F.max("count")).first()[0]
+        if fullest is None or fullest <= rows_per_range:
+            break
+        width = max(1, min(width // 2, width * rows_per_range // fullest))
     return Ranges(lo, width)
 
 
