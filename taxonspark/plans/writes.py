@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from taxonspark.functions.ids import canonical_id, is_valid_id, valid_canonical_id
 from taxonspark.operators import changes as ch
 from taxonspark.operators.integrity import is_valid_stage
+from taxonspark.operators.joins import left_join_keyed
 from taxonspark.operators.records import new_cultivation as fill_cultivation_defaults
 from taxonspark.operators.records import new_taxa as assign_taxon_ids
 from taxonspark.operators.records import refresh_conservation as merge_assessments
@@ -201,7 +202,8 @@ def _mark_duplicates(rows: DataFrame) -> DataFrame:
 def _mark_orphans(rows: DataFrame, column: str, parent_keys: DataFrame, outcome: str = "missing_parent") -> DataFrame:
     """Unrejected rows whose canonical parent id is not among ``parent_keys`` (column ``_key``)."""
     keyed = rows.withColumn("_cp", valid_canonical_id(column))
-    found = keyed.join(parent_keys.withColumn("_found", F.lit(True)), keyed["_cp"] == parent_keys["_key"], "left")
+    keys = parent_keys.withColumn("_found", F.lit(True))
+    found = left_join_keyed(keyed, keys, keyed["_cp"] == keys["_key"], [keyed["_cp"]])
     return found.withColumn(
         "outcome",
         F.when(F.col("outcome").isNull() & F.col("_found").isNull(), F.lit(outcome)).otherwise(F.col("outcome")),
@@ -299,7 +301,9 @@ def classify_records(records: DataFrame, reading_keys: DataFrame | None) -> Data
     )
     if reading_keys is not None:
         keyed = rows.withColumn("_cp", valid_canonical_id("environment_id"))
-        found = keyed.join(reading_keys.withColumn("_found", F.lit(True)), keyed["_cp"] == reading_keys["_key"], "left")
+        keys = reading_keys.withColumn("_found", F.lit(True))
+        # A quarter of records may have no reading; those skip the shuffle.
+        found = left_join_keyed(keyed, keys, keyed["_cp"] == keys["_key"], [keyed["_cp"]])
         rows = found.withColumn(
             "outcome",
             F.when(
