@@ -7,9 +7,9 @@ the species' cultivation notes by the share of query words they contain.
 
 The keyword rules only ask whether a keyword occurs anywhere in the request's
 text, so they are evaluated as ``bool_or`` aggregates per keyword instead of
-gathering each request's text in one place. The note search ranks with a
-two-phase top-k: a salted first pass keeps each salt group's best
-``max_documents`` documents, so one popular species never lands in one task.
+gathering each request's text in one place. The note search ranks in one
+window per request only when every request's candidates fit a limit, and
+otherwise on a global sort, so one popular species never lands in one task.
 """
 
 from __future__ import annotations
@@ -24,10 +24,8 @@ from taxonspark.operators.cultivation import latest_record
 from taxonspark.operators.scan import plan_ranges, running_sum
 from taxonspark.session import materialize
 
-SEARCH_SALTS = 64
-
-# Most rows one request may bring to a single ranking window; beyond it the
-# ranking runs on a global sort instead.
+# Most candidate notes one request may bring to a single ranking window;
+# beyond it the ranking runs on a global sort instead.
 RANK_WINDOW_LIMIT = 1_000_000
 
 
@@ -101,9 +99,7 @@ def request_recommendations(requests: DataFrame, species: DataFrame, records: Da
     )
 
 
-def knowledge_search(
-    requests: DataFrame, records: DataFrame, salts: int = SEARCH_SALTS, window_limit: int = RANK_WINDOW_LIMIT
-) -> DataFrame:
+def knowledge_search(requests: DataFrame, records: DataFrame, window_limit: int = RANK_WINDOW_LIMIT) -> DataFrame:
     """Rank each request's plant notes by the share of distinct query words they contain.
 
     Keeps rank r when r <= max_documents and the word counts of ranks 1..r sum
@@ -145,41 +141,26 @@ def knowledge_search(
         .where((F.col("max_documents") > 0) & (F.col("max_tokens") > 0))
     )
     order = [F.desc("score"), F.asc("record_id"), F.asc("notes")]
-    # Phase 1, per (request, salt): a document kept overall ranks within its
-    # salt group no lower than overall, and the words of the group's earlier
-    # documents are a subset of those before it overall. Every kept document
-    # holds a word, so rank r also needs r <= max_tokens. All three filters are
-    # exact and bound what reaches phase 2.
-    salted = scored.withColumn("_salt", F.abs(F.xxhash64("record_id", "notes")) % salts)
-    w1 = Window.partitionBy("request_id", "_salt").orderBy(*order)
-    w1_sum = w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    survivors = (
-        salted.withColumn("_r1", F.row_number().over(w1))
-        .withColumn("_t1", F.sum("_words").over(w1_sum))
-        .where(
-            (F.col("_r1") <= F.least("max_documents", "max_tokens")) & (F.col("_t1") <= F.col("max_tokens"))
-        )
-    )
-    # Phase 2: at most salts * least(max_documents, max_tokens) rows per request
-    # remain. That bound comes from the requests, not the data, so it is
-    # checked first: under the limit one window per request ranks them; above
-    # it a global sort and range-split running sums do, with no request in one task.
-    bound = requests.agg(
-        F.max(F.when((F.col("max_documents") > 0) & (F.col("max_tokens") > 0), F.least("max_documents", "max_tokens")))
-    ).first()[0]
-    if bound is not None and bound * salts > window_limit:
-        ranked = _rank_by_global_sort(survivors, order)
+    # The candidates of one request are all the notes of its species, and one
+    # species may hold a tenth of all records. They are written once, and their
+    # largest count per request decides the ranking: one window per request
+    # when every request fits the limit, else a global sort with range-split
+    # running sums, which never puts one request in one task. Both are exact.
+    scored = materialize(scored, "note-scores")
+    largest = scored.groupBy("request_id").count().agg(F.max("count")).first()[0] or 0
+    if largest > window_limit:
+        ranked = _rank_by_global_sort(scored, order)
     else:
-        w2 = Window.partitionBy("request_id").orderBy(*order)
-        w2_sum = w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = survivors.select(
+        w = Window.partitionBy("request_id").orderBy(*order)
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = scored.select(
             "request_id",
             "record_id",
             "score",
             "max_documents",
             "max_tokens",
-            F.row_number().over(w2).alias("rank"),
-            F.sum("_words").over(w2_sum).alias("_tokens"),
+            F.row_number().over(w).alias("rank"),
+            F.sum("_words").over(running).alias("_tokens"),
         )
     return ranked.where((F.col("rank") <= F.col("max_documents")) & (F.col("_tokens") <= F.col("max_tokens"))).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "record_id", "score"
