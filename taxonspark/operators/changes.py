@@ -164,7 +164,7 @@ def stored_state(tables: dict[str, DataFrame], ranks: set[str], with_children: b
 
 def _stored_flag(df: DataFrame, stored: Stored, rank: Column, key: Column, out: str) -> DataFrame:
     k = stored.keys.select(F.col("rank").alias("_sr"), F.col("key").alias("_sk"), F.col("_stored").alias(out))
-    return left_join_keyed(df, k, (rank == k["_sr"]) & (key == k["_sk"]), [rank, key]).drop("_sr", "_sk")
+    return left_join_keyed(df, k, [(rank, k["_sr"]), (key, k["_sk"])]).drop("_sr", "_sk")
 
 
 def evaluate(events: DataFrame, cross: DataFrame, stored: Stored, ranges: Ranges) -> DataFrame:
@@ -283,7 +283,7 @@ def initial_cross(events: DataFrame, stored: Stored) -> DataFrame:
     """Cross-rank facts from the stored tables alone: the first guess of the iteration."""
     e = _stored_flag(events, stored, _parent_rank_col(F.col("rank")), F.col("cparent"), "_ps")
     b = stored.base.select(F.col("rank").alias("_br"), F.col("key").alias("_bk"), "_base")
-    e = left_join_keyed(e, b, (e["rank"] == b["_br"]) & (e["cid"] == b["_bk"]), [e["rank"], e["cid"]])
+    e = left_join_keyed(e, b, [(e["rank"], b["_br"]), (e["cid"], b["_bk"])])
     return e.select(
         "seq",
         (_needs_parent() & F.coalesce("_ps", F.lit(False))).alias("parent_present"),

@@ -1,11 +1,13 @@
-"""Joins that keep rows with null keys out of the shuffle.
+"""Left joins that spread rows with null keys over the shuffle.
 
 A left join must keep rows whose key is null, and Spark hashes every such
 row to the same shuffle partition. When a key is often null (a quarter of
 cultivation records have no reading, every family change has no parent),
-that one partition holds all of them. Rows with a null key can match
-nothing, so they go around the join and rejoin the result unchanged, with
-the other side's columns null.
+that one partition holds all of them. Here both sides join on one struct
+key: ``(absent, k1, k2, ...)``. A row with all keys present carries them
+with ``absent`` false, as every right row does; a row missing a key carries
+``absent`` true and a hash of the whole row. It still matches nothing, but
+it now hashes to any partition, in one pass over the input.
 """
 
 from __future__ import annotations
@@ -13,10 +15,21 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
-def left_join_keyed(left: DataFrame, right: DataFrame, on: Column, keys: list[Column]) -> DataFrame:
-    """``left.join(right, on, "left")`` where only rows with all ``keys`` non-null are shuffled."""
-    present = reduce(lambda a, b: a & b, [k.isNotNull() for k in keys])
-    joined = left.where(present).join(right, on, "left")
-    return joined.unionByName(left.where(~present), allowMissingColumns=True)
+def left_join_keyed(left: DataFrame, right: DataFrame, pairs: list[tuple[Column, Column]]) -> DataFrame:
+    """Left join on equality of each (left column, right column) pair; rows lacking a key are spread."""
+    present = reduce(lambda a, b: a & b, [lk.isNotNull() for lk, _ in pairs])
+    filler = F.xxhash64(*[left[c] for c in left.columns]).cast("string")
+    left_key = F.struct(
+        (~present).alias("absent"),
+        *[
+            F.when(present, lk.cast("string")).otherwise(filler if i == 0 else F.lit(None).cast("string")).alias(f"k{i}")
+            for i, (lk, _) in enumerate(pairs)
+        ],
+    )
+    right_key = F.struct(F.lit(False).alias("absent"), *[rk.cast("string").alias(f"k{i}") for i, (_, rk) in enumerate(pairs)])
+    keyed_left = left.withColumn("_lk", left_key)
+    keyed_right = right.withColumn("_rk", right_key)
+    return keyed_left.join(keyed_right, keyed_left["_lk"] == keyed_right["_rk"], "left").drop("_lk", "_rk")

@@ -203,7 +203,7 @@ def _mark_orphans(rows: DataFrame, column: str, parent_keys: DataFrame, outcome:
     """Unrejected rows whose canonical parent id is not among ``parent_keys`` (column ``_key``)."""
     keyed = rows.withColumn("_cp", valid_canonical_id(column))
     keys = parent_keys.withColumn("_found", F.lit(True))
-    found = left_join_keyed(keyed, keys, keyed["_cp"] == keys["_key"], [keyed["_cp"]])
+    found = left_join_keyed(keyed, keys, [(keyed["_cp"], keys["_key"])])
     return found.withColumn(
         "outcome",
         F.when(F.col("outcome").isNull() & F.col("_found").isNull(), F.lit(outcome)).otherwise(F.col("outcome")),
@@ -303,7 +303,7 @@ def classify_records(records: DataFrame, reading_keys: DataFrame | None) -> Data
         keyed = rows.withColumn("_cp", valid_canonical_id("environment_id"))
         keys = reading_keys.withColumn("_found", F.lit(True))
         # A quarter of records may have no reading; those skip the shuffle.
-        found = left_join_keyed(keyed, keys, keyed["_cp"] == keys["_key"], [keyed["_cp"]])
+        found = left_join_keyed(keyed, keys, [(keyed["_cp"], keys["_key"])])
         rows = found.withColumn(
             "outcome",
             F.when(

@@ -66,3 +66,29 @@ def test_name_matches_in_broadcast_chunks(spark, odd_dir):
     chunked = name_matches_families(terms, families, broadcast_limit=50).collect()
     assert len(whole) > 800
     assert not differences(chunked, whole)
+
+
+def test_null_keys_spread_over_partitions_and_keep_join_results(spark):
+    from pyspark.sql import functions as F
+
+    from taxonspark.operators.joins import left_join_keyed
+
+    left = spark.range(3000).select(
+        F.col("id").alias("row"),
+        F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise((F.col("id") % 50).cast("string")).alias("k"),
+    )
+    right = spark.range(40).select(F.col("id").cast("string").alias("rk"), (F.col("id") * 10).alias("v"))
+    # A shuffle join with its partitions as planned: small inputs would be broadcast or coalesced.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        got = left_join_keyed(left, right, [(left["k"], right["rk"])])
+        plain = left.join(right, left["k"] == right["rk"], "left")
+        assert not differences(got.select("row", "k", "v").collect(), plain.select("row", "k", "v").collect())
+        null_parts = got.where(F.col("k").isNull()).select(F.spark_partition_id().alias("p")).distinct().count()
+        assert null_parts > 1
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
