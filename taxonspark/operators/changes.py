@@ -390,7 +390,8 @@ def apply_outcomes(outcomes: DataFrame, table: DataFrame, rank: str) -> DataFram
     )
     columns = table.columns
     t = table.withColumn("_cid", valid_canonical_id("id"))
-    untouched = t.join(per_key, t["_cid"] == per_key["cid"], "left_anti").select(*columns)
+    # Stored rows with a malformed id have no canonical id and are always kept.
+    untouched = left_join_keyed(t, per_key, [(t["_cid"], per_key["cid"])], "left_anti").select(*columns)
     only_updates = per_key.where(F.col("_last_exist").isNull())
     updated = t.join(only_updates, t["_cid"] == only_updates["cid"], "inner").select(
         *[F.col(f"_content.{c}").alias(c) if c in dict(fields) else t[c] for c in columns]

@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def left_join_keyed(left: DataFrame, right: DataFrame, pairs: list[tuple[Column, Column]]) -> DataFrame:
-    """Left join on equality of each (left column, right column) pair; rows lacking a key are spread."""
+def left_join_keyed(
+    left: DataFrame, right: DataFrame, pairs: list[tuple[Column, Column]], how: str = "left"
+) -> DataFrame:
+    """Left (or left anti) join on equality of each (left, right) column pair; rows lacking a key are spread."""
     present = reduce(lambda a, b: a & b, [lk.isNotNull() for lk, _ in pairs])
     filler = F.xxhash64(*[left[c] for c in left.columns]).cast("string")
     left_key = F.struct(
@@ -32,4 +34,5 @@ def left_join_keyed(left: DataFrame, right: DataFrame, pairs: list[tuple[Column,
     right_key = F.struct(F.lit(False).alias("absent"), *[rk.cast("string").alias(f"k{i}") for i, (_, rk) in enumerate(pairs)])
     keyed_left = left.withColumn("_lk", left_key)
     keyed_right = right.withColumn("_rk", right_key)
-    return keyed_left.join(keyed_right, keyed_left["_lk"] == keyed_right["_rk"], "left").drop("_lk", "_rk")
+    joined = keyed_left.join(keyed_right, keyed_left["_lk"] == keyed_right["_rk"], how)
+    return joined.drop("_lk", "_rk")
