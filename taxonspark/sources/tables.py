@@ -25,8 +25,9 @@ def table_path(dataset_dir: str, name: str) -> str:
     return f"{dataset_dir.rstrip('/')}/{name}.parquet"
 
 
-def _shape(schema: StructType) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+def _shape(schema: StructType) -> dict[str, str]:
+    """Column name to type; Parquet columns are read by name, so their order does not matter."""
+    return {f.name: f.dataType.simpleString() for f in schema.fields}
 
 
 def read_table(spark: SparkSession, dataset_dir: str, name: str, check: bool = True) -> DataFrame:

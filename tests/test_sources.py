@@ -69,3 +69,19 @@ def test_run_sql_binds_parameters(spark, small_dir):
     assert df.first()["n"] == 0
     df = jobs.run_sql(spark, small_dir, "SELECT count(*) AS n FROM species WHERE publication_year >= ?", [0])
     assert df.first()["n"] == read_table(spark, small_dir, "species").where(F.col("publication_year") >= 0).count()
+
+
+def test_columns_in_another_order_read_by_name(spark, tmp_path):
+    folder = str(tmp_path / "reordered")
+    spark.createDataFrame([("Jussieu", "f1", "Rosaceae")], "authority string, id string, name string").write.parquet(
+        table_path(folder, "families")
+    )
+    row = read_table(spark, folder, "families").first()
+    assert (row["id"], row["name"], row["authority"]) == ("f1", "Rosaceae", "Jussieu")
+
+
+def test_a_missing_column_fails(spark, tmp_path):
+    folder = str(tmp_path / "narrow")
+    spark.createDataFrame([("f1", "Rosaceae")], "id string, name string").write.parquet(table_path(folder, "families"))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, folder, "families")
