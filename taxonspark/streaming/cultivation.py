@@ -7,13 +7,16 @@ because a reading or record counts however late it arrives; the state is one
 row per result key (species, day and stage, hour, or distinct record).
 
 Results are written with ``foreachBatch`` as versioned updates: micro-batch N
-overwrites ``updates/batch_id=N`` with the keys it changed, so a replayed batch
-rewrites the same folder and nothing is counted twice. The current result is
-the latest version of each key.
+writes the keys it changed to ``updates/batch_id=N/attempt=<id>``, a new folder
+for every attempt, so nothing is ever replaced. The current result is the latest
+version of each key; a batch replayed after a failure carries the same rows as
+its earlier attempt, so it is counted once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,12 +53,12 @@ def read_stream(spark: SparkSession, dataset_dir: str, name: str, files_per_trig
 def write_versions(updates: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run an update-mode stream, writing each micro-batch's changed keys as one version folder.
 
-    A micro-batch replayed after a failure rewrites its own version folder
-    (named by the batch id the checkpoint assigned), so it counts once.
+    Each attempt at a micro-batch gets its own folder under the batch id the
+    checkpoint assigned; a replay adds an identical version, never a second count.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        batch.write.parquet(f"{out_dir}/updates/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -67,7 +70,7 @@ def current_versions(spark: SparkSession, out_dir: str, keys: list[str], schema:
     path = f"{out_dir}/updates"
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(path)
+    versions = spark.read.parquet(path).drop("attempt")
     values = [c for c in versions.columns if c not in keys and c != "batch_id"]
     latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -208,19 +211,24 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
             .withColumn("_h", row_hash(RECORD_COLUMNS))
             .withColumn("_cid", canonical_id("id"))
         )
+        attempt = uuid.uuid4().hex
         if exists(session, seen_dir):
-            before = session.read.parquet(seen_dir).where(F.col("batch_id") < batch_id).drop("batch_id")
+            # Earlier batches may hold repeated attempts; their rows are the same.
+            before = (
+                session.read.parquet(seen_dir).where(F.col("batch_id") < batch_id).drop("batch_id", "attempt").distinct()
+            )
             new = rows.join(before.select("_h"), "_h", "left_anti")
         else:
             before = None
             new = rows
-        new.write.mode("overwrite").parquet(f"{seen_dir}/batch_id={batch_id}")
-        new = session.read.parquet(f"{seen_dir}/batch_id={batch_id}")
+        new_path = f"{seen_dir}/batch_id={batch_id}/attempt={attempt}"
+        new.write.parquet(new_path)
+        new = session.read.parquet(new_path)
         touched = new.select("_cid").where(F.col("_cid").isNotNull()).distinct()
         everything = new if before is None else before.unionByName(new)
         related = everything.join(touched, "_cid", "left_semi").unionByName(new.where(F.col("_cid").isNull()))
         decided = classify_records(related.drop("_cid", "_h"), None).withColumn("_h", row_hash(RECORD_COLUMNS))
-        decided.write.mode("overwrite").parquet(f"{status_dir}/batch_id={batch_id}")
+        decided.write.parquet(f"{status_dir}/batch_id={batch_id}/attempt={attempt}")
 
     stream = read_stream(spark, dataset_dir, "cultivation_records")
     query = (
@@ -232,7 +240,7 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
     query.awaitTermination()
     if not exists(spark, status_dir):
         return spark.createDataFrame([], "outcome string, rows long")
-    status = spark.read.parquet(status_dir)
+    status = spark.read.parquet(status_dir).drop("attempt")
     latest = status.groupBy("_h").agg(F.max_by(F.struct(*RECORD_COLUMNS, "outcome"), F.col("batch_id")).alias("_s"))
     current = latest.select("_h", *[F.col(f"_s.{c}").alias(c) for c in (*RECORD_COLUMNS, "outcome")])
     # The accepted and quarantined rows are written as a snapshot per last

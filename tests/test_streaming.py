@@ -99,3 +99,16 @@ def test_insert_stream_withdraws_rows_when_a_conflicting_version_arrives(spark,
     latest = max(Path(out, "snapshots").glob("version=*"), key=lambda p: int(p.name.split("=")[1]))
     assert spark.read.parquet(str(latest / "cultivation_records.parquet")).count() == 0
     assert spark.read.parquet(str(latest / "quarantine")).count() == 2
+
+
+def test_a_replayed_micro_batch_counts_once(spark, odd_dir, tmp_path):
+    folder = tmp_path / "replay-input"
+    read_table(spark, odd_dir, "cultivation_records").coalesce(2).write.parquet(str(folder / "cultivation_records.parquet"))
+    out = str(tmp_path / "replay")
+    before = streams.stream_daily_stage_counts(spark, str(folder), out)
+    want = {(r["day"], r["growth_stage"]): (r["records"], r["species"]) for r in before.collect()}
+    # A second attempt at batch 0, as a replay after a failure would write it.
+    first = next(Path(out, "updates", "batch_id=0").iterdir())
+    spark.read.parquet(str(first)).write.parquet(f"{out}/updates/batch_id=0/attempt=replayed")
+    again = streams.stream_daily_stage_counts(spark, str(folder), out)
+    assert {(r["day"], r["growth_stage"]): (r["records"], r["species"]) for r in again.collect()} == want
