@@ -41,7 +41,7 @@ from taxonspark.functions.ids import is_valid_id, valid_canonical_id
 from taxonspark.operators.joins import left_join_keyed
 from taxonspark.operators.scan import Ranges, last_value_before, plan_ranges, previous_row, running_sum
 from taxonspark.schemas import RANK_PARENT, RANK_PARENT_COLUMN, RANK_TABLE
-from taxonspark.session import materialize
+from taxonspark.session import materialize, remove_own_outputs
 
 RANKS = ("family", "genus", "species")
 OPS = ("insert", "update", "delete")
@@ -291,9 +291,9 @@ def initial_cross(events: DataFrame, stored: Stored) -> DataFrame:
     )
 
 
-def _persist(df: DataFrame) -> DataFrame:
+def _persist(df: DataFrame, made: list[str]) -> DataFrame:
     """Cut lineage between rounds with a table written once to the shared checkpoint folder."""
-    return materialize(df, "change-batch")
+    return materialize(df, "change-batch", made)
 
 
 def resolve(
@@ -308,12 +308,20 @@ def resolve(
     With ``foreign_keys=False`` parents are not required and children never
     block a delete, so ranks do not interact and one evaluation settles it.
     """
-    events = _persist(prepare_events(changes, pos))
+    # Folders written along the way; all but the one holding the result are
+    # removed once it is written, since the result is read from its own files.
+    made: list[str] = []
+
+    def settle(outcomes: DataFrame) -> DataFrame:
+        remove_own_outputs(outcomes.sparkSession, made[:-1])
+        return outcomes
+
+    events = _persist(prepare_events(changes, pos), made)
     if not foreign_keys:
         ranks = {r["rank"] for r in events.select("rank").distinct().collect()}
         stored = stored_state(tables, ranks, with_children=False)
         free = events.select("seq", F.lit(True).alias("parent_present"), F.lit(False).alias("children_present"))
-        return _persist(evaluate(events, free, stored, ranges or plan_ranges(events, F.col("pos"))))
+        return settle(_persist(evaluate(events, free, stored, ranges or plan_ranges(events, F.col("pos"))), made))
     present = events.agg(
         F.collect_set("rank").alias("ranks"), F.max(F.col("op") == "delete").alias("deletes")
     ).first()
@@ -331,14 +339,15 @@ def resolve(
     ranges = ranges or plan_ranges(events, F.col("pos"))
     if single_rank:
         cross = initial_cross(events, stored)
-        return _persist(evaluate(events, cross, stored, ranges))
+        return settle(_persist(evaluate(events, cross, stored, ranges), made))
     # Every round reads the stored keys, parents and child references; they
     # are aggregated from the tables once and written to the shared folder.
-    stored = Stored(_persist(stored.keys), _persist(stored.parents), _persist(stored.base))
-    cross = _persist(initial_cross(events, stored))
+    stored = Stored(_persist(stored.keys, made), _persist(stored.parents, made), _persist(stored.base, made))
+    cross = _persist(initial_cross(events, stored), made)
     for _ in range(MAX_ROUNDS):
-        outcomes = _persist(evaluate(events, cross, stored, ranges))
-        new_cross = _persist(cross_facts(outcomes, stored, ranges))
+        outcomes = _persist(evaluate(events, cross, stored, ranges), made)
+        outcomes_path = made[-1]
+        new_cross = _persist(cross_facts(outcomes, stored, ranges), made)
         changed = (
             new_cross.alias("n")
             .join(cross.alias("o"), "seq")
@@ -350,6 +359,7 @@ def resolve(
             .count()
         )
         if changed == 0:
+            remove_own_outputs(outcomes.sparkSession, [p for p in made if p != outcomes_path])
             return outcomes
         cross = new_cross
     raise RuntimeError(f"change batch did not settle within {MAX_ROUNDS} rounds")

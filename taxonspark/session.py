@@ -56,7 +56,7 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/taxonspark-output/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, label: str = "stage", made: list[str] | None = None) -> DataFrame:
     """Write a result once as Parquet under the shared checkpoint folder and return a scan of it.
 
     This cuts the lineage like a reliable checkpoint, but computes the plan
@@ -67,4 +67,19 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = new_output_dir(spark, f"materialized/{label}")
     df.write.mode("errorifexists").parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_own_outputs(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders that the calling job wrote itself earlier in the same run.
+
+    Only for intermediates the job has superseded; never for a path that came
+    from an argument, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(conf).delete(jpath, True)
