@@ -65,15 +65,52 @@ def write_versions(updates: DataFrame, out_dir: str, checkpoint: str, available_
     return writer.start()
 
 
+def _latest_compaction(spark: SparkSession, out_dir: str) -> int | None:
+    """The highest micro-batch folded into a finished compaction, if any."""
+    jpath, fs = _hadoop_path(spark, f"{out_dir}/compacted")
+    if not fs.exists(jpath):
+        return None
+    done = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_DONE")):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
 def current_versions(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """Latest version of every key written by :func:`write_versions`."""
+    """Latest version of every key written by :func:`write_versions`.
+
+    The result is also kept as ``compacted/upto=<last batch>`` (a new folder,
+    marked done last), so the next read starts from it and scans only the
+    micro-batches written since, however long the stream has run.
+    """
     path = f"{out_dir}/updates"
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
+    upto = _latest_compaction(spark, out_dir)
     versions = spark.read.parquet(path).drop("attempt")
+    if upto is not None:
+        base = spark.read.parquet(f"{out_dir}/compacted/upto={upto}")
+        versions = versions.where(F.col("batch_id") > upto).unionByName(
+            base.withColumn("batch_id", F.lit(upto).cast(versions.schema["batch_id"].dataType))
+        )
     values = [c for c in versions.columns if c not in keys and c != "batch_id"]
     latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    current = latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    top = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    if top is None or (upto is not None and top <= upto):
+        return current
+    target = f"{out_dir}/compacted/upto={top}"
+    if not exists(spark, f"{target}/_DONE"):
+        if exists(spark, target):
+            # An earlier run stopped before marking its compaction done.
+            target = f"{out_dir}/compacted/upto={top}-{uuid.uuid4().hex}"
+            current.write.parquet(target)
+            return spark.read.parquet(target)
+        current.write.parquet(target)
+        spark.createDataFrame([(top,)], "upto long").write.json(f"{target}/_DONE")
+    return spark.read.parquet(target)
 
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
