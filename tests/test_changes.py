@@ -205,3 +205,27 @@ def test_strict_mode_raises_on_a_rejected_change(spark, small_dir, tmp_path):
 
     with pytest.raises(ch.ChangesRejected):
         writes.insert_genera(spark, small_dir, str(tmp_path / "strict"), strict=True)
+
+
+def _rows(df):
+    return [r.asDict() for r in df.collect()]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_whole_change_tables_match_row_by_row_model(spark, data_root, folder, tmp_path):
+    """The mixed batch and the ranked load over the stored test tables, against the model."""
+    from taxonspark.plans import writes
+    from taxonspark.sources.tables import read_table
+
+    d = str(data_root / folder)
+    t = {n: _rows(read_table(spark, d, n)) for n in
+         ("taxon_changes", "families", "genera", "species", "specimens", "cultivation_records")}
+    stored = (t["families"], t["genera"], t["species"], t["specimens"], t["cultivation_records"])
+    want = sequential_model.run(t["taxon_changes"], *stored)
+    got = {r["seq"]: r["outcome"] for r in writes.apply_taxon_changes(spark, d, str(tmp_path / "mixed")).collect()}
+    assert got == want
+    inserts = [c for c in t["taxon_changes"] if c["op"] == "insert"]
+    order = {"family": 0, "genus": 1, "species": 2}
+    want = sequential_model.run(inserts, *stored, order=lambda c: (order[c["rank"]], c["seq"]))
+    got = {r["seq"]: r["outcome"] for r in writes.load_hierarchy(spark, d, str(tmp_path / "load")).collect()}
+    assert got == want
