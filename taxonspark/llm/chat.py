@@ -32,9 +32,10 @@ def unescape(text: Column) -> Column:
 def replies(conversations: DataFrame) -> DataFrame:
     """Linear conversations (``conv_id, turn, role, text``) as reply trees of one branch each.
 
-    Rows with the same turn follow each other by role and text; repeated rows are turns of their own.
+    Rows with the same turn follow each other by role and text, and those without a turn come last.
+    Repeated rows are turns of their own.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     number = F.row_number().over(order).cast("long")
     found = conversations.select(F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text")
     parent = F.when(F.col("message_id") > 1, F.col("message_id") - 1)
