@@ -63,9 +63,8 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _cell_bits(n: int) -> int:
-    """log2 of the number of cells for sets of n shingles: powers of four from 2n to 8n."""
-    bits = (2 * n - 1).bit_length()
-    return bits + bits % 2
+    """log2 of the number of cells for sets of n shingles: powers of sixteen from 2n to 32n."""
+    return -(-(2 * n - 1).bit_length() // 4) * 4
 
 
 def _cells(s: np.ndarray, bits: int) -> np.ndarray:
@@ -101,8 +100,8 @@ def _signatures(s: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray
 
 
 def _sketch(s: np.ndarray) -> bytes:
-    """Parity bits, then the set's size as 8 bytes. Each shingle flips one of 4 to 8 bits a shingle, a power of two."""
-    bits = max(64, 1 << (4 * len(s) - 1).bit_length())
+    """Parity bits, then the set's size as 8 bytes. Each shingle flips one of 1 to 2 bits a shingle, a power of two."""
+    bits = max(64, 1 << (len(s) - 1).bit_length())
     odd = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes() + np.uint64(len(s)).tobytes()
 
@@ -128,97 +127,89 @@ def _count_cells(ngram: int, percent: int) -> Callable:
     return run
 
 
-def _describe(frequent: np.ndarray, ngram: int, percent: int) -> Callable:
+def _describe(ngram: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 shingles, at = shingle_sets(part.column("text"), ngram)
-                ids, sketches, signatures, seen = [], [], [], set()
-                for a, b in zip(at[:-1], at[1:], strict=True):
-                    s = shingles[a:b]
-                    ids.append(_set_id(s) if b > a else None)
-                    again = b == a or ids[-1] in seen  # equal sets need one description
-                    sketches.append(None if again else _sketch(s))
-                    signatures.append(None if again else _signatures(s, frequent, percent).view(np.int64))
-                    seen.add(ids[-1])
+                sets = [shingles[a:b] if b > a else None for a, b in zip(at[:-1], at[1:], strict=True)]
+                ids = pa.array([None if s is None else _set_id(s) for s in sets], pa.int64())
+                sketches = pa.array([None if s is None else _sketch(s) for s in sets], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        pa.array(np.diff(at)),
-                        pa.array(ids, pa.int64()),
-                        pa.array(sketches, pa.binary()),
-                        pa.array(signatures, pa.list_(pa.int64())),
-                    ],
-                    ["doc_id", "n_shingles", "set_id", "sketch", "cells"],
+                    [part.column("doc_id"), pa.array(np.diff(at)), ids, sketches], ["doc_id", "n_shingles", "set_id", "sketch"]
                 )
 
     return run
 
 
-def _wanted_sets(wanted: np.ndarray, ngram: int) -> Callable:
+def _find_cells(frequent: np.ndarray, ngram: int, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 shingles, at = shingle_sets(part.column("text"), ngram)
-                found = {}
+                found = {}  # equal sets have the same cells
                 for a, b in zip(at[:-1], at[1:], strict=True):
-                    if b > a:
-                        found.setdefault(_set_id(shingles[a:b]), shingles[a:b])
-                ids = np.array(list(found), np.int64)
-                keep = ids[bitmaps.contains(wanted, ids)].tolist() if len(ids) else []
-                rows = [found[i].view(np.int64).tobytes() for i in keep]
-                yield pa.RecordBatch.from_arrays([pa.array(keep, pa.int64()), pa.array(rows, pa.binary())], ["set_id", "shingles"])
+                    if b > a and (i := _set_id(shingles[a:b])) not in found:
+                        found[i] = _signatures(shingles[a:b], frequent, percent)
+                if found:
+                    ids = np.repeat(np.array(list(found), np.int64), [len(c) for c in found.values()])
+                    cells = np.concatenate(list(found.values())).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(cells)], ["set_id", "cell"])
+
+    return run
+
+
+def _wanted_sets(wanted: np.ndarray, ngram: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
+            for part in text_slices(batch.filter(pa.array(bitmaps.contains(wanted, ids)))):
+                shingles, at = shingle_sets(part.column("text"), ngram)
+                sets = [shingles[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     return run
 
 
-def _tiles(batches: Iterator[pa.RecordBatch], data: str) -> Iterator[tuple[int, list[int], list[np.ndarray]]]:
-    """Each tile's members with their data, from batches in which a tile's rows stand together."""
-    held, ids, rows = None, [], []
+def _tiles(batches: Iterator[pa.RecordBatch], data: str) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Each tile's center and its members' ids, roots and data, from batches in which a tile's rows stand together."""
+    held, members = None, []
     for batch in batches:
         keys = zip(*(batch.column(c).to_pylist() for c in ("center", "tile")), strict=True)
-        for key, i, row in zip(keys, batch.column("set_id").to_pylist(), batch.column(data), strict=True):
+        rows = zip(batch.column("set_id").to_pylist(), batch.column("root").to_pylist(), batch.column(data), strict=True)
+        for key, (i, root, row) in zip(keys, rows, strict=True):
             if key != held:
-                if len(ids) > 1:
-                    yield held[0], ids, rows
-                held, ids, rows = key, [], []
-            ids.append(i)
-            rows.append(np.frombuffer(row.as_py(), np.uint64))
-    if len(ids) > 1:
-        yield held[0], ids, rows
+                if len(members) > 1:
+                    ids, roots, found = zip(*members, strict=True)
+                    yield held[0], np.array(ids), np.array(roots), list(found)
+                held, members = key, []
+            members.append((i, root, np.frombuffer(row.as_py(), np.uint64)))
+    if len(members) > 1:
+        ids, roots, found = zip(*members, strict=True)
+        yield held[0], np.array(ids), np.array(roots), list(found)
 
 
 def _close_sketches(percent: int) -> Callable:
-    """Members of each tile with a partner whose bit sketch is close enough."""
-
-    def within(x: np.ndarray, y: np.ndarray, nx: np.ndarray, ny: np.ndarray, same: bool) -> np.ndarray:
-        hit = np.zeros((2, max(len(x), len(y))), bool)
-        for i in range(len(x)):
-            apart = np.bitwise_count(x[i] ^ y).sum(axis=1, dtype=np.int64)
-            total = nx[i] + ny
-            near = ((100 + percent) * apart <= (100 - percent) * total) & (100 * np.minimum(nx[i], ny) >= percent * np.maximum(nx[i], ny))
-            if same:
-                near[i] = False
-            hit[0, i] = near.any()
-            hit[1, : len(y)] |= near
-        return hit
+    """Members of each tile with a partner that has another root and a bit sketch close enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for center, ids, rows in _tiles(batches, "sketch"):
+        for center, ids, roots, rows in _tiles(batches, "sketch"):
             sizes = np.array([r[-1] for r in rows], np.int64)
             widths = np.array([len(r) - 1 for r in rows])
             hit = np.zeros(len(ids), bool)
             for w in np.unique(widths).tolist():
                 own = np.flatnonzero(widths == w)
-                x = np.stack([rows[i][:-1] for i in own])
-                hit[own] |= within(x, x, sizes[own], sizes[own], True)[0, : len(own)]
-                if len(wide := np.flatnonzero(widths == 2 * w)):  # a sketch folded in half is one of half the width
-                    y = np.stack([rows[i][:w] ^ rows[i][w:-1] for i in wide])
-                    found = within(x, y, sizes[own], sizes[wide], False)
-                    hit[own] |= found[0, : len(own)]
-                    hit[wide] |= found[1, : len(wide)]
-            keep = np.array(ids, np.int64)[hit]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keep), center)), pa.array(keep)], ["center", "set_id"])
+                # Partners are as wide or twice as wide; a sketch folded in half is one of half the width.
+                others = np.flatnonzero((widths == w) | (widths == 2 * w))
+                sketches = np.stack([r[:w] ^ r[w:-1] if len(r) > w + 1 else r[:w] for r in (rows[i] for i in others)])
+                for i in own:
+                    apart = np.bitwise_count(rows[i][:w] ^ sketches).sum(axis=1, dtype=np.int64)
+                    n, m = sizes[i], sizes[others]
+                    near = ((100 + percent) * apart <= (100 - percent) * (n + m)) & (roots[others] != roots[i])
+                    near &= 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
+                    hit[i] |= near.any()
+                    hit[others[near]] = True
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(hit.sum(), center)), pa.array(ids[hit])], ["center", "set_id"])
 
     return run
 
@@ -227,7 +218,8 @@ def _link(percent: int) -> Callable:
     """Links that connect the members of each tile as all their similar pairs would: one fewer than members at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, ids, sets in _tiles(batches, "shingles"):
+        for _, members, _, sets in _tiles(batches, "shingles"):
+            ids = members.tolist()
             sizes = np.array([len(s) for s in sets], np.int64)
             values = np.concatenate(sets)
             owner = np.repeat(np.arange(len(ids)), sizes)
@@ -265,24 +257,34 @@ def _link(percent: int) -> Callable:
     return run
 
 
-def _in_tiles(members: DataFrame, sizes: DataFrame, data: DataFrame, tile_shingles: int) -> DataFrame:
+def _in_tiles(members: DataFrame, data: DataFrame, tile_shingles: int) -> DataFrame:
     """Bring each member's data to the tiles of its centers, any two members of a center meeting in one tile."""
-    held = members.join(sizes, "set_id")
-    blocks = held.groupBy("center").agg(F.ceil(F.sum("n_shingles") / tile_shingles).alias("blocks"), F.count("*").alias("members"))
+    blocks = members.groupBy("center").agg(F.ceil(F.sum("n_shingles") / tile_shingles).alias("blocks"), F.count("*").alias("members"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    placed = held.join(blocks.where("members > 1"), "center").withColumn("own", own)
+    placed = members.join(blocks.where("members > 1"), "center").withColumn("own", own)
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     tile = F.greatest("own", "other") * F.col("blocks") + F.least("own", "other")
     return (
         placed.withColumn("other", other)
-        .withColumn("tile", tile)
-        .select("center", "tile", "set_id")
-        .join(data, "set_id")
+        .select("center", tile.alias("tile"), "set_id", "root", "doc_id")
+        .join(data, "doc_id")
+        .drop("doc_id")
         .repartition("center", "tile")
         .sortWithinPartitions("center", "tile")
     )
 
 
+def _find_links(texts: DataFrame, sets: DataFrame, members: DataFrame, ngram: int, percent: int, tile_shingles: int, made: list[str]) -> DataFrame:
+    """Links ``a, b`` between similar members of a center, looking only at those that have a close partner with another root."""
+    members = members.join(sets.drop("sketch"), "set_id")
+    tiles = _in_tiles(members, sets.select("doc_id", "sketch"), tile_shingles)
+    close = tiles.mapInArrow(_close_sketches(percent), "center long, set_id long").distinct()
+    close = materialize(close.join(members, ["center", "set_id"]), "close", made)
+    wanted = bitmaps.build(close, "doc_id")
+    shingles = texts.mapInArrow(_wanted_sets(wanted, ngram), "doc_id long, shingles binary")
+    return materialize(_in_tiles(close, shingles, tile_shingles).mapInArrow(_link(percent), "a long, b long"), "links", made)
+
+
 def similar_groups(
     docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
@@ -295,7 +297,7 @@ def similar_groups(
     empty texts, and texts of white space only, have no shingles and are groups of their own. Equal
     texts form one group; an empty table gives an empty result.
 
-    Sets are compared by 64-bit hashes of their shingles. The texts are read three times; no text is shuffled.
+    Sets are compared by 64-bit hashes of their shingles. The texts are read five times; no text is shuffled.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -303,30 +305,23 @@ def similar_groups(
     counted = texts.select("text").mapInArrow(_count_cells(ngram, percent), "slot long, n long")
     frequent = bitmaps.build(counted.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= _FREQUENT), "slot", _COUNTER_BITS)
     described = materialize(
-        texts.mapInArrow(
-            _describe(frequent, ngram, percent),
-            "doc_id long, n_shingles long, set_id long, sketch binary, cells array<long>",
-        ),
-        "sketches",
-        made,
+        texts.mapInArrow(_describe(ngram), "doc_id long, n_shingles long, set_id long, sketch binary"), "sketches", made
     )
+    first = F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")
+    sets = materialize(described.where("set_id is not null").groupBy("set_id").agg(first).select("set_id", "first.*"), "sets", made)
 
-    cells = described.where("cells is not null").select("set_id", F.explode("cells").alias("cell")).repartition("cell")
+    cells = texts.select("text").mapInArrow(_find_cells(frequent, ngram, percent), "set_id long, cell long").repartition("cell")
     shared = cells.groupBy("cell").agg(F.min("set_id").alias("center"), F.max("set_id").alias("last")).where("center < last")
     members = materialize(cells.join(shared.select("cell", "center"), "cell").select("center", "set_id").distinct(), "members", made)
 
-    sketches = described.where("sketch is not null").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
-    sizes = sketches.select("set_id", "n_shingles")
-    close = materialize(
-        _in_tiles(members, sizes, sketches.drop("n_shingles"), tile_shingles).mapInArrow(_close_sketches(percent), "center long, set_id long").distinct(),
-        "members",
-        made,
-    )
-
-    wanted = bitmaps.build(close, "set_id")
-    sets = texts.select("text").mapInArrow(_wanted_sets(wanted, ngram), "set_id long, shingles binary")
-    links = _in_tiles(close, sizes, sets.dropDuplicates(["set_id"]), tile_shingles).mapInArrow(_link(percent), "a long, b long")
-    roots = connected_components(links)
+    # Most copies meet under the first center of each. Only centers whose members are still apart need a closer look.
+    nearest = members.groupBy("set_id").agg(F.min("center").alias("center")).withColumn("root", F.col("set_id"))
+    links = _find_links(texts, sets, nearest, ngram, percent, tile_shingles, made)
+    found = connected_components(links).withColumnRenamed("node", "set_id")
+    rooted = materialize(members.join(found, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "members", made)
+    apart = rooted.groupBy("center").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    more = _find_links(texts, sets, rooted.join(apart.select("center"), "center"), ngram, percent, tile_shingles, made)
+    roots = connected_components(links.unionAll(more))
 
     filled = described.where("set_id is not null").select("doc_id", "n_shingles", "set_id")
     grouped = filled.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
