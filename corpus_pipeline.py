@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxonspark.llm import sharding
 from taxonspark.llm.jaccard_join import similar_groups
@@ -35,7 +36,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, dataset: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, dataset: str) -> DataFrame:
     """The words that the mixture takes from each document; a document taken again has another row."""
     spans, _ = mix_sources(docs)
-    return mixed_texts(docs, spans)
+    return mixed_texts(docs, spans).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def shard(spark: SparkSession, docs: DataFrame, dataset: str) -> DataFrame:

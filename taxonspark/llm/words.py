@@ -56,6 +56,8 @@ def _power_table(name: str, base: int, n: int) -> np.ndarray:
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows holding about ``CHUNK_BYTES`` of text each (one row at least)."""
+    if not len(batch):
+        return
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
     group = np.cumsum(sizes) // CHUNK_BYTES
     starts = np.flatnonzero(np.diff(group, prepend=-1))
