@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-_BARE_HEX = r"^[0-9a-f]{32}$"
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+_BARE_HEX = r"^[0-9a-f]{32}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +23,7 @@ def canonical_id(c: Column | str) -> Column:
     """Canonical spelling of an id; null stays null, invalid text is only normalised."""
     t = F.lower(F.trim(_col(c)))
     t = F.regexp_replace(t, r"^urn:uuid:", "")
-    t = F.regexp_replace(t, r"^\{|\}$", "")
+    t = F.regexp_replace(t, r"^\{|\}\z", "")
     return F.when(
         t.rlike(_BARE_HEX),
         F.concat_ws(

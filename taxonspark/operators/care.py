@@ -7,9 +7,9 @@ the species' cultivation notes by the share of query words they contain.
 
 The keyword rules only ask whether a keyword occurs anywhere in the request's
 text, so they are evaluated as ``bool_or`` aggregates per keyword instead of
-gathering each request's text in one place. The note search ranks in one
-window per request only when every request's candidates fit a limit, and
-otherwise on a global sort, so one popular species never lands in one task.
+gathering each request's text in one place. The note search ranks parts of a
+request's notes before it ranks the best of them together, so one popular species
+never lands in one task.
 """
 
 from __future__ import annotations
@@ -21,12 +21,9 @@ from pyspark.sql import Window
 from taxonspark.functions.care import advice_from, care_advice, keywords
 from taxonspark.functions.text import words
 from taxonspark.operators.cultivation import latest_record
-from taxonspark.operators.scan import plan_ranges, running_sum
-from taxonspark.session import materialize
 
-# Most candidate notes one request may bring to a single ranking window;
-# beyond it the ranking runs on a global sort instead.
-RANK_WINDOW_LIMIT = 1_000_000
+# Parts into which the notes of a request are dealt before they are ranked together.
+RANK_PARTS = 64
 
 
 def _lines(species_data: F.Column, history: F.Column) -> F.Column:
@@ -72,7 +69,8 @@ def care_recommendations(records: DataFrame) -> DataFrame:
 
 def request_lines(requests: DataFrame, species: DataFrame, records: DataFrame) -> DataFrame:
     """(request_id, line) for the chosen context lines of every species row the request names."""
-    rows = _species_with_latest(species, records)
+    plants = requests.select(F.col("plant_id").alias("species_id")).distinct()
+    rows = _species_with_latest(species, records.join(plants, "species_id", "left_semi"))
     req = requests.select("request_id", "plant_id", "include_species_data", "include_cultivation_history")
     joined = req.join(rows, req["plant_id"] == rows["id"], "inner")
     return joined.select(
@@ -99,89 +97,46 @@ def request_recommendations(requests: DataFrame, species: DataFrame, records: Da
     )
 
 
-def knowledge_search(requests: DataFrame, records: DataFrame, window_limit: int = RANK_WINDOW_LIMIT) -> DataFrame:
-    """Rank each request's plant notes by the share of distinct query words they contain.
-
-    Keeps rank r when r <= max_documents and the word counts of ranks 1..r sum
-    to at most max_tokens. Ranking is by score descending, record id, notes.
-    """
-    req = requests.select("request_id", "plant_id", "query", "max_documents", "max_tokens")
-    query_words = (
-        req.select("request_id", "plant_id", F.explode(F.array_distinct(words("query"))).alias("word"))
-        .distinct()
+def rank_notes(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """The notes that :func:`knowledge_search` finds, with their text: ``request_id, rank, record_id, score, notes``."""
+    req = requests.where((F.col("max_documents") > 0) & (F.col("max_tokens") > 0)).select(
+        "request_id", F.col("plant_id").alias("species_id"), F.array_distinct(words("query")).alias("_query"), "max_documents", "max_tokens"
     )
-    n_query = query_words.groupBy("request_id").agg(F.count(F.lit(1)).alias("_nq"))
-    plants = req.select(F.col("plant_id").alias("species_id")).distinct()
     docs = (
         records.where(F.col("notes").isNotNull())
-        .join(plants, "species_id", "left_semi")
+        .join(req.select("species_id").distinct(), "species_id", "left_semi")
         .select("species_id", F.col("id").alias("record_id"), "notes")
         .distinct()
+        .withColumn("_found", words("notes"))
     )
-    doc_words = docs.select(
-        "species_id", "record_id", "notes", F.explode(F.array_distinct(words("notes"))).alias("word")
-    )
-    hits = (
-        doc_words.join(query_words, (doc_words["species_id"] == query_words["plant_id"]) & (doc_words["word"] == query_words["word"]))
-        .groupBy("request_id", "record_id", "notes")
-        .agg(F.count(F.lit(1)).alias("_hits"))
-    )
+    hits = F.size(F.array_intersect("_query", "_found"))
     scored = (
-        hits.join(n_query, "request_id")
-        .join(req.select("request_id", "max_documents", "max_tokens"), "request_id")
-        .select(
-            "request_id",
-            "record_id",
-            "notes",
-            "max_documents",
-            "max_tokens",
-            (F.col("_hits") / F.col("_nq")).cast("double").alias("score"),
-            F.size(words("notes")).cast("long").alias("_words"),
-        )
-        .where((F.col("max_documents") > 0) & (F.col("max_tokens") > 0))
-    )
+        docs.join(req, "species_id")
+        .withColumn("score", F.try_divide(hits, F.size("_query")).cast("double"))
+        .where(F.col("score") > 0)
+        .withColumn("_words", F.size("_found").cast("long"))
+        .drop("_query", "_found", "species_id")
+    )
+    # One species may hold a tenth of all notes. Each part of a request's notes is cut to the best
+    # max_documents first, so the last ranking sees a few times as many as are asked for.
     order = [F.desc("score"), F.asc("record_id"), F.asc("notes")]
-    # The candidates of one request are all the notes of its species, and one
-    # species may hold a tenth of all records. They are written once, and their
-    # largest count per request decides the ranking: one window per request
-    # when every request fits the limit, else a global sort with range-split
-    # running sums, which never puts one request in one task. Both are exact.
-    scored = materialize(scored, "note-scores")
-    largest = scored.groupBy("request_id").count().agg(F.max("count")).first()[0] or 0
-    if largest > window_limit:
-        ranked = _rank_by_global_sort(scored, order)
-    else:
-        w = Window.partitionBy("request_id").orderBy(*order)
-        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = scored.select(
-            "request_id",
-            "record_id",
-            "score",
-            "max_documents",
-            "max_tokens",
-            F.row_number().over(w).alias("rank"),
-            F.sum("_words").over(running).alias("_tokens"),
-        )
-    return ranked.where((F.col("rank") <= F.col("max_documents")) & (F.col("_tokens") <= F.col("max_tokens"))).select(
-        "request_id", F.col("rank").cast("int").alias("rank"), "record_id", "score"
-    )
+    part = F.pmod(F.xxhash64("record_id", "notes"), F.lit(RANK_PARTS))
+    in_part = F.row_number().over(Window.partitionBy("request_id", "_part").orderBy(*order))
+    best = scored.withColumn("_part", part).withColumn("_rank", in_part).where(F.col("_rank") <= F.col("max_documents"))
+    w = Window.partitionBy("request_id").orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = best.withColumn("rank", F.row_number().over(w)).withColumn("_tokens", F.sum("_words").over(running))
+    kept = ranked.where((F.col("rank") <= F.col("max_documents")) & (F.col("_tokens") <= F.col("max_tokens")))
+    return kept.select("request_id", F.col("rank").cast("int").alias("rank"), "record_id", "score", "notes")
 
 
-def _rank_by_global_sort(survivors: DataFrame, order: list) -> DataFrame:
-    """Rank and running word count per request from one range-partitioned sort.
+def knowledge_search(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Rank each request's plant notes by the share of distinct query words they contain.
 
-    After the sort, ``monotonically_increasing_id`` follows the order (partition
-    index in the high bits), so it is a numeric position; the range-split
-    running sums then count ranks and words per request over ranges of it.
-    The positions are written once so that a recomputed task cannot renumber.
+    Keeps rank r when r <= max_documents and the word counts of ranks 1..r sum
+    to at most max_tokens. Ranking is by score descending, record id, notes.
     """
-    positioned = materialize(
-        survivors.orderBy("request_id", *order).withColumn("_pos", F.monotonically_increasing_id()), "note-ranking"
-    )
-    pos = F.col("_pos")
-    ranges = plan_ranges(positioned, pos)
-    counted = running_sum(positioned.withColumn("_one", F.lit(1)), ["request_id"], pos, [pos], "_one", ranges, "rank")
-    return running_sum(counted, ["request_id"], pos, [pos], "_words", ranges, "_tokens")
+    return rank_notes(requests, records).drop("notes")
 
 
 def index_documents(species: DataFrame, records: DataFrame) -> DataFrame:
@@ -217,14 +172,8 @@ def care_report(requests: DataFrame, species: DataFrame, records: DataFrame) ->
     note search hits in rank order; confidence is the best hit's score, 0 if none.
     """
     recs = request_recommendations(requests, species, records)
-    hits = knowledge_search(requests, records)
-    notes = records.select(F.col("id").alias("record_id"), F.col("notes").alias("_notes")).where(
-        F.col("_notes").isNotNull()
-    )
     docs = (
-        hits.join(notes.distinct(), "record_id", "left")
-        .groupBy("request_id", "rank", "record_id", "score")
-        .agg(F.min("_notes").alias("_notes"))
+        rank_notes(requests, records)
         .groupBy("request_id")
         .agg(
             F.sort_array(
@@ -236,7 +185,7 @@ def care_report(requests: DataFrame, species: DataFrame, records: DataFrame) ->
                             F.concat(F.lit("Cultivation record "), F.col("record_id")).alias("title"),
                             F.lit("cultivation_records").alias("source"),
                             F.col("score").alias("relevance_score"),
-                            F.col("_notes").alias("content_snippet"),
+                            F.col("notes").alias("content_snippet"),
                         ).alias("doc"),
                     )
                 )

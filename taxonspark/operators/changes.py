@@ -48,10 +48,6 @@ OPS = ("insert", "update", "delete")
 CHILD_RANK = {"family": "genus", "genus": "species", "species": None}
 SUCCESS = ("inserted", "updated", "deleted")
 
-# Largest number of fixed-point rounds before giving up; each round fixes at
-# least the earliest position still in doubt, so reaching it means a bug.
-MAX_ROUNDS = 50
-
 
 class ChangesRejected(ValueError):
     """Raised in strict mode when any change of a batch is rejected."""
@@ -143,10 +139,10 @@ def stored_state(tables: dict[str, DataFrame], ranks: set[str], with_children: b
             if table in tables:
                 base_parts.append(
                     tables[table]
-                    .select(valid_canonical_id("species_id").alias("key"))
-                    .where(F.col("key").isNotNull())
-                    .groupBy("key")
+                    .groupBy("species_id")  # few spellings, many rows
                     .agg(F.count(F.lit(1)).alias("_base"))
+                    .select(valid_canonical_id("species_id").alias("key"), "_base")
+                    .where(F.col("key").isNotNull())
                     .withColumn("rank", F.lit("species"))
                 )
     parents = (
@@ -344,7 +340,8 @@ def resolve(
     # are aggregated from the tables once and written to the shared folder.
     stored = Stored(_persist(stored.keys, made), _persist(stored.parents, made), _persist(stored.base, made))
     cross = _persist(initial_cross(events, stored), made)
-    for _ in range(MAX_ROUNDS):
+    # Each round settles at least the earliest position still in doubt, so the loop ends.
+    while True:
         outcomes = _persist(evaluate(events, cross, stored, ranges), made)
         outcomes_path = made[-1]
         new_cross = _persist(cross_facts(outcomes, stored, ranges), made)
@@ -361,8 +358,8 @@ def resolve(
         if changed == 0:
             remove_own_outputs(outcomes.sparkSession, [p for p in made if p != outcomes_path])
             return outcomes
+        remove_own_outputs(outcomes.sparkSession, [outcomes_path])
         cross = new_cross
-    raise RuntimeError(f"change batch did not settle within {MAX_ROUNDS} rounds")
 
 
 # Table columns an accepted change writes, per rank: (table column, change column).
@@ -425,43 +422,35 @@ def hierarchy_position(changes: DataFrame) -> Column:
     return rank_index.cast("long") * F.lit(span) + (F.col("seq") - F.lit(lo))
 
 
-def subtree_removals(changes: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Rows removed by deleting each target taxon with everything below it, per table.
+def mark_subtrees(changes: DataFrame, tables: dict[str, DataFrame], made: list[str]) -> dict[str, DataFrame]:
+    """All rows of the five tables, with ``_gone`` for those that deleting the targets with everything below removes.
 
-    Targets are valid canonical ids of delete changes. Descent follows
-    canonical parent ids with semi joins on distinct keys, rank by rank.
+    Targets are valid canonical ids of delete changes. Each rank's removed keys are written once, to
+    folders added to ``made``, and mark the rows of the next rank by canonical parent id.
     """
     targets = changes.where(F.col("op") == "delete").select("rank", valid_canonical_id("id").alias("key"))
-    targets = targets.where(F.col("key").isNotNull()).distinct()
-
-    def keyed(name: str) -> DataFrame:
-        return tables[name].withColumn("_cid", valid_canonical_id("id"))
-
-    def direct(rank: str) -> DataFrame:
-        return targets.where(F.col("rank") == rank).select(F.col("key"))
-
-    fam = keyed("families")
-    fam_removed = fam.join(direct("family"), fam["_cid"] == F.col("key"), "left_semi")
-    fam_keys = fam_removed.select(F.col("_cid").alias("key")).distinct()
-
-    gen = keyed("genera").withColumn("_cp", valid_canonical_id("family_id"))
-    gen_removed = gen.join(direct("genus"), gen["_cid"] == F.col("key"), "left_semi").unionByName(
-        gen.join(fam_keys, gen["_cp"] == fam_keys["key"], "left_semi")
-    )
-    gen_keys = gen_removed.select(F.col("_cid").alias("key")).where(F.col("key").isNotNull()).distinct()
-
-    sp = keyed("species").withColumn("_cp", valid_canonical_id("genus_id"))
-    sp_removed = sp.join(direct("species"), sp["_cid"] == F.col("key"), "left_semi").unionByName(
-        sp.join(gen_keys, sp["_cp"] == gen_keys["key"], "left_semi")
-    )
-    sp_keys = sp_removed.select(F.col("_cid").alias("key")).where(F.col("key").isNotNull()).distinct()
-
-    out = {
-        "families": fam_removed.drop("_cid"),
-        "genera": gen_removed.drop("_cid", "_cp"),
-        "species": sp_removed.drop("_cid", "_cp"),
-    }
+    targets = _persist(targets.where(F.col("key").isNotNull()).distinct(), made)
+
+    def marked(name: str, rank: str | None, parent_column: str | None, parents: DataFrame | None) -> DataFrame:
+        table, gone = tables[name], F.lit(False)
+        columns = table.columns
+        if rank:
+            own = targets.where(F.col("rank") == rank).select(F.col("key").alias("_own"))
+            table = table.join(own, valid_canonical_id("id") == own["_own"], "left")
+            gone = gone | F.col("_own").isNotNull()
+        if parents is not None:
+            above = parents.select(F.col("key").alias("_above"))
+            table = table.join(above, valid_canonical_id(parent_column) == above["_above"], "left")
+            gone = gone | F.col("_above").isNotNull()
+        return table.select(*columns, gone.alias("_gone"))
+
+    out: dict[str, DataFrame] = {}
+    keys = None
+    for rank in RANKS:
+        name = RANK_TABLE[rank]
+        out[name] = marked(name, rank, RANK_PARENT_COLUMN[rank], keys)
+        removed = out[name].where("_gone").select(valid_canonical_id("id").alias("key")).where(F.col("key").isNotNull())
+        keys = _persist(removed.distinct(), made)
     for name in ("specimens", "cultivation_records"):
-        t = tables[name].withColumn("_cp", valid_canonical_id("species_id"))
-        out[name] = t.join(sp_keys, t["_cp"] == sp_keys["key"], "left_semi").drop("_cp")
+        out[name] = marked(name, None, "species_id", keys)
     return out

@@ -24,16 +24,15 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def duplicate_ids(tables: dict[str, DataFrame]) -> DataFrame:
     """Ids held by two or more rows of a table, with row and distinct-version counts.
 
-    Rows are first collapsed to distinct versions with their multiplicity, so an
-    id repeated a million times is one row per version in the second aggregate.
+    Ids are counted alone first, so only rows of repeated ids are compared in full.
     """
     parts = []
     for name, df in tables.items():
-        versions = df.where(F.col("id").isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        repeated = df.where(F.col("id").isNotNull()).groupBy("id").count().where("count > 1").select("id")
+        versions = df.join(repeated, "id", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             versions.groupBy("id")
             .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
-            .where(F.col("rows") > 1)
             .select(F.lit(name).alias("table_name"), "id", "rows", "versions")
         )
     return union_all(parts)
@@ -87,11 +86,10 @@ def child_counts(tables: dict[str, DataFrame]) -> DataFrame:
         for child, column in links:
             parts.append(
                 tables[child]
-                .select(valid_canonical_id(column).alias("pid"))
-                .where(F.col("pid").isNotNull())
-                .groupBy("pid")
+                .groupBy(column)
                 .agg(F.count(F.lit(1)).alias("children"))
-                .select(F.lit(rank).alias("rank"), "pid", "children")
+                .select(F.lit(rank).alias("rank"), valid_canonical_id(column).alias("pid"), "children")
+                .where(F.col("pid").isNotNull())
             )
     return union_all(parts).groupBy("rank", "pid").agg(F.sum("children").alias("children"))
 

@@ -6,7 +6,7 @@ cultivation records have no reading, every family change has no parent),
 that one partition holds all of them. Here both sides join on one struct
 key: ``(absent, k1, k2, ...)``. A row with all keys present carries them
 with ``absent`` false, as every right row does; a row missing a key carries
-``absent`` true and a hash of the whole row. It still matches nothing, but
+``absent`` true and a hash of its id (of the whole row, if it has none). It still matches nothing, but
 it now hashes to any partition, in one pass over the input.
 """
 
@@ -23,7 +23,8 @@ def left_join_keyed(
 ) -> DataFrame:
     """Left (or left anti) join on equality of each (left, right) column pair; rows lacking a key are spread."""
     present = reduce(lambda a, b: a & b, [lk.isNotNull() for lk, _ in pairs])
-    filler = F.xxhash64(*[left[c] for c in left.columns]).cast("string")
+    own = [c for c in ("id", "seq") if c in left.columns][:1] or left.columns
+    filler = F.xxhash64(*[left[c] for c in own]).cast("string")
     left_key = F.struct(
         (~present).alias("absent"),
         *[

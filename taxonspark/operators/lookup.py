@@ -7,11 +7,12 @@ when its measured size allows and falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxonspark.functions.text import name_matches
-from taxonspark.session import materialize
 
 # Most family rows the pattern join broadcasts at once; the families table
 # normally holds far fewer, and a larger one is broadcast in chunks of this size.
@@ -93,11 +94,8 @@ def name_matches_families(
     """(term, family_id, family_name) for each term and stored family whose name contains it.
 
     A pattern join has no equality key, so it runs as a broadcast nested-loop
-    join, spread over the terms, with the families side broadcast. That side is
-    counted first. Above ``broadcast_limit`` rows it is cut into hash chunks
-    whose largest size is checked against the limit, and each chunk is
-    broadcast in turn. The union of the chunk joins is the same result, and no
-    executor ever holds more than the limit.
+    join, spread over the terms. Families are dealt by hash into chunks of about half
+    ``broadcast_limit`` rows, one chunk unless there are more, and each chunk is broadcast in turn.
     """
     fams = families.select(F.col("id").alias("family_id"), F.col("name").alias("family_name")).where(
         F.col("family_name").isNotNull()
@@ -109,19 +107,6 @@ def name_matches_families(
             "term", "family_id", "family_name"
         )
 
-    n = fams.count()
-    if n <= broadcast_limit:
-        return matched(fams)
-    chunks = -(-2 * n // broadcast_limit)
-    while True:
-        keyed = fams.withColumn("_chunk", F.pmod(F.xxhash64("family_id", "family_name"), F.lit(chunks)))
-        largest = keyed.groupBy("_chunk").count().agg(F.max("count")).first()[0]
-        if largest <= broadcast_limit:
-            break
-        chunks *= 2
-    keyed = materialize(keyed, "family-chunks")
-    parts = [matched(keyed.where(F.col("_chunk") == c).drop("_chunk")) for c in range(chunks)]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    chunks = 1 + 2 * fams.count() // broadcast_limit
+    chunk = F.pmod(F.xxhash64("family_id", "family_name"), F.lit(chunks))
+    return reduce(DataFrame.unionByName, [matched(fams.where(chunk == c)) for c in range(chunks)])

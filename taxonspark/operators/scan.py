@@ -43,7 +43,7 @@ def plan_ranges(df: DataFrame, pos: Column, rows_per_range: int = DEFAULT_ROWS_P
     The first guess spreads the rows evenly over the position span. Positions
     may crowd a short stretch, so the fullest range is then measured (one small
     aggregate over the position column) and the width narrowed until it fits,
-    or until it is 1: rows with equal positions always share a range.
+    or holds little more than the rows of one crowded position, which always share a range.
     """
     row = df.agg(F.min(pos).alias("lo"), F.max(pos).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
@@ -53,6 +53,8 @@ def plan_ranges(df: DataFrame, pos: Column, rows_per_range: int = DEFAULT_ROWS_P
     width = max(1, -(-(hi - lo + 1) // ranges))
     if n <= rows_per_range:
         return Ranges(lo, width)
+    crowded = df.groupBy(pos.alias("_p")).count().agg(F.max("count")).first()[0]
+    rows_per_range = max(rows_per_range, 2 * crowded)
     while width > 1:
         candidate = Ranges(lo, width)
         fullest = df.groupBy(candidate.of(pos).alias("_r")).count().agg(F.max("count")).first()[0]

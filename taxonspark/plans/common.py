@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from taxonspark.schemas import SCHEMAS
 from taxonspark.session import checkpoint_dir, new_output_dir
-from taxonspark.sources.tables import read_table
+from taxonspark.sources.tables import read_table, table_exists
+
+
+def load(spark: SparkSession, dataset_dir: str | Sequence[str], *names: str) -> dict[str, DataFrame]:
+    """Declared-schema handles on the named tables of a dataset.
+
+    A dataset is a folder, or several, newest first: each table is read from the first folder that
+    holds it. So ``[out_dir, dataset]`` is the dataset with the tables that a job wrote to ``out_dir``.
+    """
+    *newer, base = [dataset_dir] if isinstance(dataset_dir, str) else dataset_dir
 
+    def folder(name: str) -> str:
+        return next((d for d in newer if table_exists(spark, d, name)), base)
 
-def load(spark: SparkSession, dataset_dir: str, *names: str) -> dict[str, DataFrame]:
-    """Declared-schema handles on the named tables of a dataset folder."""
-    return {name: read_table(spark, dataset_dir, name) for name in names}
+    return {name: read_table(spark, folder(name), name) for name in names}
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:

@@ -22,7 +22,8 @@ from taxonspark.operators.records import new_taxa as assign_taxon_ids
 from taxonspark.operators.records import refresh_conservation as merge_assessments
 from taxonspark.plans.common import load, output_dir, persist, write_tables
 from taxonspark.schemas import RANK_TABLE, SCHEMAS
-from taxonspark.sources.tables import conform
+from taxonspark.session import remove_own_outputs
+from taxonspark.sources.tables import conform, read_table, table_exists
 
 
 def _report(outcomes: DataFrame) -> DataFrame:
@@ -136,23 +137,24 @@ SUBTREE_TABLES = ("families", "genera", "species", "specimens", "cultivation_rec
 
 
 def delete_subtrees(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Remove each deleted taxon with everything below it; report (table_name, id) removed."""
+    """Remove each deleted taxon with everything below it; report (table_name, id) removed.
+
+    Another version of a removed id stays if it hangs from a parent that stays.
+    """
     folder = output_dir(spark, "delete_subtrees", out_dir)
     t = load(spark, dataset_dir, "taxon_changes", *SUBTREE_TABLES)
-    removed = ch.subtree_removals(t.pop("taxon_changes"), t)
+    made: list[str] = []
+    marked = ch.mark_subtrees(t.pop("taxon_changes"), t, made)
     report = persist(
         ch._union(
-            [df.select(F.lit(name).alias("table_name"), F.col("id")) for name, df in removed.items()]
+            [df.where("_gone").select(F.lit(name).alias("table_name"), "id") for name, df in marked.items()]
         )
         .where(F.col("id").isNotNull())
         .distinct(),
         f"{folder}/removed",
     )
-    kept = {}
-    for name in SUBTREE_TABLES:
-        ids = report.where(F.col("table_name") == name).select(F.col("id").alias("_rid"))
-        kept[name] = t[name].join(ids, t[name]["id"] == ids["_rid"], "left_anti")
-    write_tables(kept, folder)
+    write_tables({name: df.where("not _gone") for name, df in marked.items()}, folder)
+    remove_own_outputs(spark, made)
     return report
 
 
@@ -257,25 +259,56 @@ def load_taxonomy(spark: SparkSession, dataset_dir: str, out_dir: str | None = N
     return persist(_counts(classified), f"{folder}/report")
 
 
+def _canonical_ids(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    return rows.withColumns({c: canonical_id(c) for c in columns})
+
+
+def _mark_stored(rows: DataFrame, folder: str, name: str, ids: tuple[str, ...]) -> DataFrame:
+    """Rows to insert whose id the target table holds with other content become duplicate_id."""
+    spark = rows.sparkSession
+    if not table_exists(spark, folder, name):
+        return rows
+    columns = SCHEMAS[name].fieldNames()
+    stored = read_table(spark, folder, name).select(F.col("id").alias("_have"), F.struct(*columns).alias("_old"))
+    new = F.struct(*[canonical_id(c).alias(c) if c in ids else F.col(c) for c in columns])
+    conflict = (F.col("outcome") == "inserted") & F.col("_old").isNotNull() & ~F.col("_old").eqNullSafe(new)
+    joined = rows.join(stored, canonical_id(rows["id"]) == stored["_have"], "left")
+    return joined.withColumn("outcome", F.when(conflict, F.lit("duplicate_id")).otherwise(F.col("outcome"))).drop("_have", "_old")
+
+
+def _append_new(rows: DataFrame, folder: str, name: str) -> None:
+    """Append rows whose canonical id the target table does not hold yet (so a rerun adds nothing)."""
+    spark = rows.sparkSession
+    if table_exists(spark, folder, name):
+        have = read_table(spark, folder, name).select(F.col("id").alias("_have")).distinct()
+        rows = rows.join(have, rows["id"] == have["_have"], "left_anti")
+    conform(rows, SCHEMAS[name]).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
 def insert_specimens(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
     """Checked insert of the specimen batch; each specimen's species must be stored.
 
     Outcomes per distinct row: missing_required, invalid_id, duplicate_id,
-    missing_parent, inserted. Inserted rows (canonical ids) go to
-    ``<out>/specimens.parquet``, rejected ones to ``<out>/quarantine``.
+    missing_parent, inserted. Inserted rows are appended with canonical ids to
+    ``<out>/specimens.parquet``. A row that this table already holds counts as
+    inserted and isn't added again; one with other content for a stored id is a
+    duplicate_id. Each run's outcomes and rejected rows are under ``<out>/runs``.
     """
-    folder = output_dir(spark, "insert_specimens", out_dir)
+    target = output_dir(spark, "insert_specimens", out_dir)
+    folder = f"{target}/runs/{uuid.uuid4().hex}"
     t = load(spark, dataset_dir, "specimens", "species")
     rows = _mark_duplicates(_classify(t["specimens"], ("id", "species_id"), ("id", "species_id")))
     species_keys = t["species"].select(valid_canonical_id("id").alias("_key")).where(F.col("_key").isNotNull()).distinct()
     rows = _mark_orphans(rows, "species_id", species_keys)
-    rows = persist(rows.withColumn("outcome", F.coalesce("outcome", F.lit("inserted"))).drop("_cid"), f"{folder}/classified")
-    inserted = rows.where(F.col("outcome") == "inserted").drop("outcome")
-    _canonical_rows(inserted, "specimens", "species_id").write.mode("errorifexists").parquet(f"{folder}/specimens.parquet")
+    rows = rows.withColumn("outcome", F.coalesce("outcome", F.lit("inserted"))).drop("_cid")
+    ids = ("id", "species_id")
+    rows = persist(_mark_stored(rows, target, "specimens", ids), f"{folder}/classified")
+    _append_new(_canonical_ids(rows.where(F.col("outcome") == "inserted"), ids), target, "specimens")
     rows.where(F.col("outcome") != "inserted").write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return persist(rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")), f"{folder}/report")
 
 
+RECORD_IDS = ("id", "species_id", "environment_id")
 RECORD_REQUIRED = ("id", "species_id", "growth_stage", "photos", "recorded_at", "cultivator")
 
 
@@ -315,43 +348,30 @@ def classify_records(records: DataFrame, reading_keys: DataFrame | None) -> Data
     return rows.withColumn("outcome", F.coalesce("outcome", F.lit("inserted")))
 
 
-def _append_new(rows: DataFrame, target: str, name: str) -> None:
-    """Append rows whose canonical id the target table does not hold yet (so a rerun adds nothing)."""
-    spark = rows.sparkSession
-    from taxonspark.sources.tables import table_exists
-
-    folder, _, _ = target.rpartition("/")
-    if table_exists(spark, folder, name):
-        have = spark.read.schema(SCHEMAS[name]).parquet(target).select(F.col("id").alias("_have")).distinct()
-        rows = rows.join(have, rows["id"] == have["_have"], "left_anti")
-    conform(rows, SCHEMAS[name]).write.mode("append").parquet(target)
-
-
 def insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
     """Checked insert of environment readings, then of the cultivation records that point to them.
 
     Readings: missing_required, invalid_id, duplicate_id, inserted. Records:
     missing_required, invalid_id, invalid_stage, missing_parent (environment id
     present but not an inserted reading), duplicate_id, inserted. Inserted rows
-    are appended with canonical ids, readings first; rows whose id the target
-    already holds are skipped, so rerunning a batch into the same ``out_dir``
-    adds nothing twice. Each run's outcomes and quarantined rows go to a
+    are appended with canonical ids, readings first. Rows that the target
+    already holds count as inserted and aren't added again, so rerunning a batch
+    into the same ``out_dir`` adds nothing twice; other content for a stored id
+    is a duplicate_id. Each run's outcomes and quarantined rows go to a
     folder of their own under ``<out>/runs``.
     """
     target = output_dir(spark, "insert_cultivation", out_dir)
     folder = f"{target}/runs/{uuid.uuid4().hex}"
     t = load(spark, dataset_dir, "environments", "cultivation_records")
     readings = _mark_duplicates(_classify(t["environments"], ("id", "recorded_at"), ("id",))).drop("_cid")
-    readings = persist(readings.withColumn("outcome", F.coalesce("outcome", F.lit("inserted"))), f"{folder}/classified/environments")
-    ok_readings = readings.where(F.col("outcome") == "inserted").drop("outcome").withColumn("id", canonical_id("id"))
-    _append_new(ok_readings, f"{target}/environments.parquet", "environments")
+    readings = readings.withColumn("outcome", F.coalesce("outcome", F.lit("inserted")))
+    readings = persist(_mark_stored(readings, target, "environments", ("id",)), f"{folder}/classified/environments")
+    ok_readings = _canonical_ids(readings.where(F.col("outcome") == "inserted"), ("id",))
+    _append_new(ok_readings, target, "environments")
     reading_keys = ok_readings.select(F.col("id").alias("_key")).distinct()
-    recs = persist(classify_records(t["cultivation_records"], reading_keys), f"{folder}/classified/cultivation_records")
-    ok = recs.where(F.col("outcome") == "inserted").drop("outcome")
-    ok = ok.withColumn("id", canonical_id("id")).withColumn("species_id", canonical_id("species_id")).withColumn(
-        "environment_id", canonical_id("environment_id")
-    )
-    _append_new(ok, f"{target}/cultivation_records.parquet", "cultivation_records")
+    recs = classify_records(t["cultivation_records"], reading_keys)
+    recs = persist(_mark_stored(recs, target, "cultivation_records", RECORD_IDS), f"{folder}/classified/cultivation_records")
+    _append_new(_canonical_ids(recs.where(F.col("outcome") == "inserted"), RECORD_IDS), target, "cultivation_records")
     readings.where(F.col("outcome") != "inserted").write.parquet(f"{folder}/quarantine/environments")
     recs.where(F.col("outcome") != "inserted").write.parquet(f"{folder}/quarantine/cultivation_records")
     return persist(

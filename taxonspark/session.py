@@ -7,7 +7,6 @@ every executor can reach, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +38,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: jobs that write tables or cut lineage need a shared folder"
-            )
-        # A single-machine session has no other executors to share with, so a
-        # fresh scratch folder of its own serves.
-        configured = tempfile.mkdtemp(prefix="taxonspark-")
+        raise RuntimeError("spark.checkpoint.dir is not set: jobs that write tables or cut lineage need a shared folder")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

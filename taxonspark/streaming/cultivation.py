@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from taxonspark.functions.dates import utc_day
 from taxonspark.functions.ids import canonical_id
@@ -208,17 +209,19 @@ RECORD_COLUMNS = [f.name for f in CULTIVATION_RECORDS.fields]
 
 
 def row_hash(columns: list[str]) -> Column:
-    """A 96-bit key of a whole row (xxHash64 and Murmur3), nulls and list order included.
+    """A 96-bit key of a whole row (xxHash64 and Murmur3) that tells null, an empty list and a list of nulls apart.
 
     Two independent hashes keep the chance that two distinct rows share a key
     negligible even at billions of rows.
     """
-    cols = [F.col(c) for c in columns]
-    # Both hash functions skip nulls and add nothing for an empty list, so a
-    # null list and an empty one would collide; hashing the null mask too
-    # keeps such rows apart.
-    cols.append(F.array(*[c.isNull() for c in cols]))
-    return F.concat_ws(":", F.xxhash64(*cols).cast("string"), F.hash(*cols).cast("string"))
+    times = {f.name for f in CULTIVATION_RECORDS.fields if f.dataType.typeName() == "timestamp"}
+    row = F.struct(*[F.unix_micros(c).alias(c) if c in times else F.col(c) for c in columns])
+    text = F.to_json(row, {"ignoreNullFields": "false"})
+    return F.concat_ws(":", F.xxhash64(text).cast("string"), F.hash(text).cast("string"))
+
+
+# Folders over which seen rows are spread by their id, so a micro-batch reads back only those it touches.
+SEEN_BUCKETS = 64
 
 
 def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -229,7 +232,7 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
     earlier turns into duplicate_id once a conflicting version arrives. The
     statuses are versioned like the other streams, and the accepted table is
     the rows whose latest status is inserted, written with the quarantined
-    rows as a snapshot under ``snapshots/version=<last micro-batch>``. Returns
+    rows as a snapshot under ``snapshots/version=<last micro-batch>/attempt=<id>``. Returns
     (outcome, rows).
     """
     out_dir = _out(spark, "stream_insert_cultivation", out_dir)
@@ -238,6 +241,9 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
     seen_dir = f"{out_dir}/seen"
     status_dir = f"{out_dir}/status"
 
+    seen_schema = StructType(list(CULTIVATION_RECORDS.fields)).add("_h", "string").add("_cid", "string")
+    seen_schema = seen_schema.add("batch_id", "long").add("attempt", "string").add("bucket", "integer")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         # Each seen row keeps its canonical id, so later batches find the rows
@@ -247,24 +253,29 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
             .distinct()
             .withColumn("_h", row_hash(RECORD_COLUMNS))
             .withColumn("_cid", canonical_id("id"))
+            .withColumn("bucket", F.pmod(F.xxhash64("_cid"), F.lit(SEEN_BUCKETS)).cast("int"))
         )
         attempt = uuid.uuid4().hex
         if exists(session, seen_dir):
             # Earlier batches may hold repeated attempts; their rows are the same.
             before = (
-                session.read.parquet(seen_dir).where(F.col("batch_id") < batch_id).drop("batch_id", "attempt").distinct()
+                session.read.schema(seen_schema)
+                .parquet(seen_dir)
+                .where((F.col("batch_id") < batch_id) & F.col("bucket").isin([r[0] for r in rows.select("bucket").distinct().collect()]))
+                .drop("batch_id", "attempt")
+                .distinct()
             )
             new = rows.join(before.select("_h"), "_h", "left_anti")
         else:
             before = None
             new = rows
         new_path = f"{seen_dir}/batch_id={batch_id}/attempt={attempt}"
-        new.write.parquet(new_path)
-        new = session.read.parquet(new_path)
+        new.write.partitionBy("bucket").parquet(new_path)
+        new = session.read.schema(new.schema).parquet(new_path)
         touched = new.select("_cid").where(F.col("_cid").isNotNull()).distinct()
         everything = new if before is None else before.unionByName(new)
         related = everything.join(touched, "_cid", "left_semi").unionByName(new.where(F.col("_cid").isNull()))
-        decided = classify_records(related.drop("_cid", "_h"), None).withColumn("_h", row_hash(RECORD_COLUMNS))
+        decided = classify_records(related.drop("_cid", "_h", "bucket"), None).withColumn("_h", row_hash(RECORD_COLUMNS))
         decided.write.parquet(f"{status_dir}/batch_id={batch_id}/attempt={attempt}")
 
     stream = read_stream(spark, dataset_dir, "cultivation_records")
@@ -277,16 +288,20 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
     query.awaitTermination()
     if not exists(spark, status_dir):
         return spark.createDataFrame([], "outcome string, rows long")
-    status = spark.read.parquet(status_dir).drop("attempt")
+    status_schema = StructType(list(CULTIVATION_RECORDS.fields)).add("outcome", "string").add("_h", "string")
+    status = spark.read.schema(status_schema.add("batch_id", "long").add("attempt", "string")).parquet(status_dir).drop("attempt")
     latest = status.groupBy("_h").agg(F.max_by(F.struct(*RECORD_COLUMNS, "outcome"), F.col("batch_id")).alias("_s"))
     current = latest.select("_h", *[F.col(f"_s.{c}").alias(c) for c in (*RECORD_COLUMNS, "outcome")])
-    # The accepted and quarantined rows are written as a snapshot per last
-    # micro-batch; a rerun that processed nothing new finds its snapshot written.
+    # The accepted and quarantined rows are written as a snapshot per last micro-batch. A snapshot
+    # without its mark was cut short; the next run writes another beside it.
     version = status.agg(F.max("batch_id")).first()[0]
     snapshot = f"{out_dir}/snapshots/version={version}"
-    if not exists(spark, f"{snapshot}/_DONE"):
+    pattern, fs = _hadoop_path(spark, f"{snapshot}/attempt=*/_DONE/_SUCCESS")
+    if version is not None and not fs.globStatus(pattern):
+        attempt = f"{snapshot}/attempt={uuid.uuid4().hex}"
         accepted = current.where(F.col("outcome") == "inserted").drop("_h", "outcome")
-        accepted.withColumn("id", canonical_id("id")).write.parquet(f"{snapshot}/cultivation_records.parquet")
-        current.where(F.col("outcome") != "inserted").write.parquet(f"{snapshot}/quarantine")
-        spark.createDataFrame([(version,)], "version long").write.json(f"{snapshot}/_DONE")
+        accepted = accepted.withColumns({c: canonical_id(c) for c in ("id", "species_id", "environment_id")})
+        accepted.write.parquet(f"{attempt}/cultivation_records.parquet")
+        current.where(F.col("outcome") != "inserted").write.parquet(f"{attempt}/quarantine")
+        spark.createDataFrame([(version,)], "version long").write.json(f"{attempt}/_DONE")
     return current.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))

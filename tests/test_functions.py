@@ -132,3 +132,11 @@ def test_name_matches_agrees_with_a_plain_model_on_random_pairs(spark):
     got = [r["m"] for r in df.select(name_matches("v", F.col("t")).alias("m")).collect()]
     want = [_like_model(v, t) for v, t in pairs]
     assert got == want
+
+
+def test_an_id_followed_by_a_line_feed_is_not_valid(spark):
+    from taxonspark.functions.ids import is_valid_id
+
+    good = "00000000-0000-4000-8000-000000000001"
+    rows = spark.createDataFrame([(good,), (good + "\n",), (good.replace("-", "") + "\n",)], "id string")
+    assert [r[0] for r in rows.select(is_valid_id("id")).collect()] == [True, False, False]

@@ -43,13 +43,14 @@ def test_status_history_on_hand_made_rows(spark):
     assert got == [("s1", 1, None, "LC", True), ("s1", 4, "LC", "VU", False), ("s1", 5, "VU", None, False), ("s2", 3, None, "EN", True)]
 
 
-def test_note_ranking_on_a_global_sort_matches(spark, odd_dir):
-    from taxonspark.operators.care import knowledge_search
+def test_ranges_over_one_crowded_instant_take_few_passes(spark, monkeypatch):
+    from pyspark.sql import functions as F
 
-    requests = read_table(spark, odd_dir, "context_requests")
-    records = read_table(spark, odd_dir, "cultivation_records")
-    got = knowledge_search(requests, records, window_limit=0).collect()
-    assert not differences(got, duckdb_rows(odd_dir, reference_sql()["knowledge_search"]))
+    from taxonspark.operators import scan
+
+    at = F.when(F.col("id") < 9_000, F.lit(10**15)).otherwise(F.col("id") * 10**9)
+    ranges = scan.plan_ranges(spark.range(10_000).select(at.alias("p")), F.col("p"), rows_per_range=100)
+    assert ranges.width > 10**6
 
 
 def test_name_matches_in_broadcast_chunks(spark, odd_dir):

@@ -97,6 +97,7 @@ def test_insert_stream_withdraws_rows_when_a_conflicting_version_arrives(spark,
     second = {r["outcome"]: r["rows"] for r in streams.stream_insert_cultivation(spark, str(folder), out).collect()}
     assert second == {"duplicate_id": 2}
     latest = max(Path(out, "snapshots").glob("version=*"), key=lambda p: int(p.name.split("=")[1]))
+    (latest,) = latest.glob("attempt=*")
     assert spark.read.parquet(str(latest / "cultivation_records.parquet")).count() == 0
     assert spark.read.parquet(str(latest / "quarantine")).count() == 2
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from taxonspark.functions.ids import valid_canonical_id
 from taxonspark.plans import writes
-from taxonspark.sources.tables import read_table
+from taxonspark.schemas import SCHEMAS
+from taxonspark.sources.tables import read_table, write_table
 
 
 def test_insert_cultivation_rerun_adds_nothing_twice(spark, odd_dir, tmp_path):
@@ -26,11 +28,91 @@ def test_insert_cultivation_rerun_adds_nothing_twice(spark, odd_dir, tmp_path):
     assert len(list(Path(out, "runs").iterdir())) == 2
 
 
-def test_a_used_output_folder_is_never_replaced(spark, small_dir, tmp_path):
-    out = str(tmp_path / "specimens")
-    writes.insert_specimens(spark, small_dir, out)
-    with pytest.raises(Exception, match="already exists"):
-        writes.insert_specimens(spark, small_dir, out)
+def _store(spark, folder, **tables):
+    """Write small made-up tables; every domain table exists, empty if not given."""
+    for name in ("families", "genera", "species", "specimens", "environments", "cultivation_records", "taxon_changes"):
+        rows = [tuple(r.get(c) for c in SCHEMAS[name].fieldNames()) for r in tables.get(name, [])]
+        write_table(spark.createDataFrame(rows, SCHEMAS[name]), folder, name)
+
+
+def _id(n: int) -> str:
+    return f"00000000-0000-4000-8000-{n:012d}"
+
+
+def test_a_second_batch_of_specimens_is_appended(spark, tmp_path):
+    species = [{"id": _id(1), "genus_id": _id(9), "specific_epithet": "a"}]
+    batch = [{"id": _id(n), "species_id": _id(1).upper(), "notes": "first"} for n in (10, 11)]
+    later = [batch[0], batch[1] | {"notes": "changed"}, {"id": _id(12), "species_id": _id(1)}]
+    for name, rows in (("one", batch), ("two", later)):
+        _store(spark, str(tmp_path / name), species=species, specimens=rows)
+    out = str(tmp_path / "out")
+    run = lambda name: {r["outcome"]: r["rows"] for r in writes.insert_specimens(spark, str(tmp_path / name), out).collect()}
+    assert run("one") == {"inserted": 2}
+    assert run("two") == {"inserted": 2, "duplicate_id": 1}
+    assert run("two") == {"inserted": 2, "duplicate_id": 1}
+    stored = {(r["id"], r["species_id"], r["notes"]) for r in read_table(spark, out, "specimens").collect()}
+    assert stored == {(_id(10), _id(1), "first"), (_id(11), _id(1), "first"), (_id(12), _id(1), None)}
+    assert read_table(spark, out, "specimens").count() == 3
+
+
+def test_a_reading_with_other_content_for_a_stored_id_is_a_duplicate(spark, tmp_path):
+    at = dt.datetime(2024, 5, 1)
+    for name, humidity in (("one", 40.0), ("two", 41.0)):
+        _store(spark, str(tmp_path / name), environments=[{"id": _id(1), "humidity_percent": humidity, "recorded_at": at}])
+    out = str(tmp_path / "out")
+    outcomes = [writes.insert_cultivation(spark, str(tmp_path / n), out).first()["outcome"] for n in ("one", "two", "one")]
+    assert outcomes == ["inserted", "duplicate_id", "inserted"]
+    assert [r["humidity_percent"] for r in read_table(spark, out, "environments").collect()] == [40.0]
+
+
+def test_subtree_deletes_keep_the_version_under_another_parent(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    _store(
+        spark,
+        source,
+        families=[{"id": _id(1), "name": "A"}, {"id": _id(2), "name": "B"}],
+        genera=[{"id": _id(n), "family_id": _id(f), "name": "g"} for n, f in ((11, 1), (12, 2), (13, 1), (13, 2))],
+        species=[{"id": _id(21), "genus_id": _id(11), "specific_epithet": "s"}, {"id": _id(22), "genus_id": _id(12), "specific_epithet": "s"}],
+        specimens=[{"id": _id(31), "species_id": _id(21)}, {"id": _id(31), "species_id": _id(22)}, {"id": _id(32), "species_id": None}],
+        taxon_changes=[{"seq": 1, "rank": "family", "op": "delete", "id": _id(1), "submitted_at": dt.datetime(2024, 1, 1)}],
+    )
+    removed = {(r["table_name"], r["id"]) for r in writes.delete_subtrees(spark, source, out).collect()}
+    assert removed == {("families", _id(1)), ("genera", _id(11)), ("genera", _id(13)), ("species", _id(21)), ("specimens", _id(31))}
+    left = {t: sorted(map(tuple, read_table(spark, out, t).select("id", c).collect())) for t, c in (("genera", "family_id"), ("specimens", "species_id"))}
+    assert left == {"genera": [(_id(12), _id(2)), (_id(13), _id(2))], "specimens": [(_id(31), _id(22)), (_id(32), None)]}
+    assert [r["id"] for r in read_table(spark, out, "species").collect()] == [_id(22)]
+    assert read_table(spark, out, "cultivation_records").count() == 0
+
+
+def test_jobs_carry_on_from_what_earlier_ones_wrote(spark, tmp_path):
+    base = str(tmp_path / "base")
+    deletes = [("family", 1), ("genus", 11), ("species", 21)]
+    _store(
+        spark,
+        base,
+        families=[{"id": _id(1), "name": "A"}],
+        genera=[{"id": _id(11), "family_id": _id(1), "name": "g"}],
+        species=[{"id": _id(21), "genus_id": _id(11), "specific_epithet": "s"}],
+        taxon_changes=[{"seq": n, "rank": r, "op": "delete", "id": _id(i), "submitted_at": dt.datetime(2024, 1, 1)} for n, (r, i) in enumerate(deletes)],
+    )
+    assert writes.delete_genera(spark, base).first()["outcome"] == "has_children"
+    dataset = [base]
+    for job in (writes.delete_species, writes.delete_genera, writes.delete_families):
+        out = str(tmp_path / job.__name__)
+        assert job(spark, dataset, out).first()["outcome"] == "deleted"
+        dataset = [out, *dataset]
+
+
+def test_new_ids_are_well_formed_distinct_and_stable(spark, odd_dir):
+    changes = read_table(spark, odd_dir, "taxon_changes")
+    taxa = writes.new_taxa(spark, odd_dir)
+    assert taxa.count() == changes.where("op = 'insert'").count()
+    fresh = [r["id"] for r in taxa.where("is_new").collect()]
+    assert len(fresh) == len(set(fresh)) and all(uuid.UUID(i).version == 4 and str(uuid.UUID(i)) == i for i in fresh)
+    assert sorted(fresh) == sorted(r["id"] for r in taxa.where("is_new").collect())
+    records = writes.new_cultivation(spark, odd_dir)
+    assert records.where("id is null or photos is null").count() == 0
+    assert records.exceptAll(records).count() == 0
 
 
 def test_load_taxonomy_writes_clean_canonical_tables_and_quarantine(spark, odd_dir, tmp_path):
@@ -79,9 +161,5 @@ def test_refresh_conservation_rerun_changes_nothing(spark, small_dir, tmp_path):
     refreshed = read_table(spark, first_dir, "species")
     assert updates.count() > 0
     # Applying the same assessments to the refreshed table leaves it as it is.
-    import shutil
-
-    shutil.copytree(small_dir, str(tmp_path / "copy"), ignore=shutil.ignore_patterns("species.parquet"))
-    refreshed.write.parquet(str(tmp_path / "copy" / "species.parquet"))
-    writes.refresh_conservation(spark, str(tmp_path / "copy"), second_dir)
+    writes.refresh_conservation(spark, [first_dir, small_dir], second_dir)
     assert refreshed.exceptAll(read_table(spark, second_dir, "species")).count() == 0
