@@ -22,7 +22,7 @@ BLOCK_WORDS = 128
 SHARD_SLOTS = 8192
 
 _GROUPS = 4096  # documents of a source are numbered in so many groups at once
-_RUN = 1 << 16  # slots made from one row
+_RUN = 1 << 14  # slots made from one row
 
 
 def source_targets(measured: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
@@ -73,7 +73,9 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int, seed: int) ->
     ranges = ranges.withColumn("all", F.sum("slots").over(Window.partitionBy())).where("slots > 0")
     runs = ranges.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_RUN).cast("long"))))
     last = F.least(F.col("run") + _RUN, "slots") - 1
-    draws = runs.repartition("source_no", "run").withColumn("draw", F.explode(F.sequence("run", last)))
+    # A fixed number of partitions: by their size, the few rows to explode would all go to one task.
+    parts = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = runs.repartition(parts, "source_no", "run").withColumn("draw", F.explode(F.sequence("run", last)))
     turn = F.floor(F.col("draw") / F.col("blocks"))
     place = permuted(F.col("first") + F.col("draw"), F.col("all"), F.lit(seed))
     return draws.select(
@@ -126,7 +128,8 @@ def mix_sources(
         (F.greatest(F.col("block") * block_words, "start") - F.col("start")).alias("from_word"),
         (F.least((F.col("block") + 1) * block_words, end) - F.col("start")).alias("to_word"),
     )
-    spans = pieces.join(_slots(sources, block_words, shard_slots, seed), ["source_no", "block"])
+    # Slots grow with the corpus, though the rows that they are made from are few: never broadcast them.
+    spans = pieces.join(_slots(sources, block_words, shard_slots, seed).hint("merge"), ["source_no", "block"])
     return (
         spans.select("shard", "slot", "pass", "doc_id", "from_word", "to_word"),
         numbered.select("doc_id", "size", "source_size", "target"),
