@@ -75,7 +75,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     for k in reversed(range(len(levels))):
         links = levels[k].where("up is not null").select("tree_id", "node", "up")
         higher = path.join(links, ["tree_id", "node"])
-        path = path.unionAll(higher.select("tree_id", "branch", F.col("up").alias("node"), F.col("above") + 2**k))
+        # Stored each time, as a plan that holds the one before it twice would double with every step.
+        path = materialize(path.unionAll(higher.select("tree_id", "branch", F.col("up").alias("node"), F.col("above") + 2**k)), "replies", made)
     texts = messages.select("tree_id", F.col("message_id").alias("node"), "role", "text")
     out = materialize(path.join(texts, ["tree_id", "node"]).select("tree_id", "branch", "above", "role", "text"), "branches")
     remove_own_outputs(spark, made)
