@@ -57,24 +57,27 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     made: list[str] = []
     nodes = messages.select("tree_id", F.col("message_id").alias("node"), "parent_id", F.coalesce("score", F.lit(0.0)).alias("total"))
     stored = nodes.select("tree_id", F.col("node").alias("parent_id"), F.col("node").alias("up"))
-    level = materialize(nodes.join(stored, ["tree_id", "parent_id"], "left").select("tree_id", "node", "up", "total", F.lit(1).cast("long").alias("steps")), "replies", made)
-    levels = [level]
-    count = level.count()
-    leaves = level.join(level.select("tree_id", F.col("up").alias("node")), ["tree_id", "node"], "left_anti").select("tree_id", "node")
-    while 2 ** (len(levels) - 1) <= count and not level.where("up is not null").isEmpty():
-        higher = level.select("tree_id", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("total").alias("total2"), F.col("steps").alias("steps2"))
-        joined = level.join(higher, ["tree_id", "up"], "left")
-        total, steps = (F.col(c) + F.coalesce(F.col(f"{c}2"), F.lit(0)) for c in ("total", "steps"))
-        level = materialize(joined.select("tree_id", "node", F.col("up2").alias("up"), total.alias("total"), steps.alias("steps")), "replies", made)
-        levels.append(level)
+    first = nodes.join(stored, ["tree_id", "parent_id"], "left")
+    first = materialize(first.select("tree_id", "node", "up", "total", F.lit(1).cast("long").alias("steps")), "replies", made)
+    count = first.count()
+    leaves = first.join(first.select("tree_id", F.col("up").alias("node")), ["tree_id", "node"], "left_anti").select("tree_id", "node")
+    # A message whose sums reach its root is finished; only the others are joined again.
+    finished, links = first.where("up is null"), [first.where("up is not null")]
+    while 2 ** (len(links) - 1) <= count and not links[-1].isEmpty():
+        known = finished.unionAll(links[-1])
+        higher = known.select("tree_id", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("total").alias("total2"), F.col("steps").alias("steps2"))
+        total, steps = (F.col(c) + F.col(f"{c}2") for c in ("total", "steps"))
+        joined = links[-1].join(higher, ["tree_id", "up"]).select("tree_id", "node", F.col("up2").alias("up"), total.alias("total"), steps.alias("steps"))
+        joined = materialize(joined, "replies", made)
+        finished = finished.unionAll(joined.where("up is null"))
+        links.append(joined.where("up is not null"))
 
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("total"), F.desc("steps"), "node"))
-    ends = level.where("up is null").join(leaves, ["tree_id", "node"])
+    ends = finished.join(leaves, ["tree_id", "node"])
     path = ends.withColumn("branch", rank).where(F.col("branch") <= branches)
     path = path.select("tree_id", "branch", "node", F.lit(1).cast("long").alias("above"))
-    for k in reversed(range(len(levels))):
-        links = levels[k].where("up is not null").select("tree_id", "node", "up")
-        higher = path.join(links, ["tree_id", "node"])
+    for k in reversed(range(len(links))):
+        higher = path.join(links[k].select("tree_id", "node", "up"), ["tree_id", "node"])
         # Stored each time, as a plan that holds the one before it twice would double with every step.
         path = materialize(path.unionAll(higher.select("tree_id", "branch", F.col("up").alias("node"), F.col("above") + 2**k)), "replies", made)
     texts = messages.select("tree_id", F.col("message_id").alias("node"), "role", "text")
