@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from taxonspark.llm import bitmaps
 from taxonspark.llm.words import ALPHANUMERIC, hash_runs, hash_words, text_slices
+from taxonspark.session import materialize
 
 #: Words of the shortest tile.
 MIN_TILE = 5
@@ -128,14 +129,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_tile: int = MIN_TILE,
     words or more cover ``min_coverage`` of its words. Null and empty texts, and items of fewer than
     ``min_tile`` words, match nothing. Repeated items each have their own row.
 
-    Documents are read once. Only their passages that may occur in an item are shuffled.
+    Documents are read once, while this function runs. Only their passages that may occur in an item are
+    stored and shuffled.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
     tests = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text"))
     items = tests.mapInArrow(_items(min_tile), "item_id long, item_words binary, seeds array<long>")
     item_seeds = items.select("item_id", F.explode("seeds").alias("seed"))
     known = bitmaps.build(item_seeds, "seed")
-    passages = texts.mapInArrow(_passages(known, min_tile), "doc_id long, passages binary, seeds array<long>")
+    # Stored, as both joins below need it and it takes a pass over all texts.
+    passages = materialize(texts.mapInArrow(_passages(known, min_tile), "doc_id long, passages binary, seeds array<long>"), "passages")
     pairs = passages.select("doc_id", F.explode("seeds").alias("seed")).join(item_seeds, "seed").select("doc_id", "item_id").distinct()
     both = pairs.join(passages.drop("seeds"), "doc_id").join(items.drop("seeds"), "item_id")
     tiled = both.mapInArrow(_tile_pairs(min_tile), "doc_id long, item_id long, covered_words long, item_words long")
