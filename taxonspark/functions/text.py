@@ -48,3 +48,8 @@ def words(c: Column | str) -> Column:
     letter whose lower case is not a single letter never splits a word.
     """
     return F.transform(F.regexp_extract_all(_col(c), F.lit(WORD_PATTERN), 0), lambda w: F.lower(w))
+
+
+def is_blank(c: Column | str) -> Column:
+    """True for null, empty text and text of white space only (Unicode spaces included)."""
+    return _col(c).isNull() | _col(c).rlike(r"^[\s\p{Z}]*$")

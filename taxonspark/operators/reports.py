@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from taxonspark.functions.dates import readable_date, utc_day
+from taxonspark.functions.text import is_blank
 from taxonspark.operators.hierarchy import species_family
 from taxonspark.operators.integrity import is_valid_stage
 
@@ -174,14 +175,6 @@ def top_species_by_records(records: DataFrame, species: DataFrame, k: int = 20)
 # publication years cannot be valid for a species name.
 FIRST_VALID_YEAR = 1753
 
-# Text that is empty or only white space (Unicode spaces included).
-_BLANK = r"^[\s\p{Z}]*$"
-
-
-def _blank(c: str):
-    return F.col(c).isNull() | F.col(c).rlike(_BLANK)
-
-
 def nomenclature_audit(families: DataFrame, genera: DataFrame, species: DataFrame) -> DataFrame:
     """Naming findings per (rank, id): empty_name, empty_authority, repeated_name, early_year.
 
@@ -203,8 +196,8 @@ def nomenclature_audit(families: DataFrame, genera: DataFrame, species: DataFram
     for rank, rows in ranks:
         findings = F.array_compact(
             F.array(
-                F.when(_blank("_name"), F.lit("empty_name")),
-                F.when(_blank("authority"), F.lit("empty_authority")),
+                F.when(is_blank("_name"), F.lit("empty_name")),
+                F.when(is_blank("authority"), F.lit("empty_authority")),
                 F.when(F.col("_year") < FIRST_VALID_YEAR, F.lit("early_year")),
             )
         )

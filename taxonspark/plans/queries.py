@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxonspark.operators import care, cultivation, hierarchy, lookup, records, reports
+from taxonspark.operators import care, cultivation, hierarchy, lookup, records, reports, spelling, trends
 from taxonspark.plans.common import load
 
 
@@ -227,3 +227,29 @@ def sensor_faults(spark: SparkSession, dataset_dir: str) -> DataFrame:
 def status_history(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Changes of conservation status per species across its assessments, oldest first."""
     return reports.status_history(_t(spark, dataset_dir, "conservation_assessments"))
+
+
+def closest_names(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The stored name closest to each new taxon's, to catch misspellings and taxa that are stored already."""
+    t = load(spark, dataset_dir, "taxon_changes", "families", "genera", "species")
+    return spelling.closest_names(t["taxon_changes"], t["families"], t["genera"], t["species"])
+
+
+# Trends
+
+
+def phenology_shift(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Whether each species reaches its growth stages earlier or later as the years go by."""
+    return trends.phenology_shift(_t(spark, dataset_dir, "cultivation_records"))
+
+
+def red_list_index(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """How close each family's assessed species are to extinction, year by year."""
+    t = load(spark, dataset_dir, "conservation_assessments", "species", "genera", "families")
+    return trends.red_list_index(t["conservation_assessments"], t["species"], t["genera"], t["families"])
+
+
+def backfilled_readings(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Readings and cultivation records that reached the store over a week after they were recorded, per day."""
+    t = load(spark, dataset_dir, "arrivals", "environments", "cultivation_records")
+    return trends.backfilled(t.pop("arrivals"), t)

@@ -105,6 +105,13 @@ CONTEXT_REQUESTS = _schema(
     ("max_tokens", LongType()),
 )
 
+ARRIVALS = _schema(
+    ("arrival_id", LongType()),
+    ("table_name", StringType()),
+    ("row_id", StringType()),
+    ("received_at", TimestampType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "families": FAMILIES,
     "genera": GENERA,
@@ -115,6 +122,7 @@ SCHEMAS: dict[str, StructType] = {
     "taxon_changes": TAXON_CHANGES,
     "conservation_assessments": CONSERVATION_ASSESSMENTS,
     "context_requests": CONTEXT_REQUESTS,
+    "arrivals": ARRIVALS,
 }
 
 # The six stored domain tables, parents before children.

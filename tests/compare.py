@@ -21,6 +21,7 @@ TABLES = (
     "taxon_changes",
     "conservation_assessments",
     "context_requests",
+    "arrivals",
 )
 
 
