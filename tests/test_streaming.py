@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from taxonspark.operators.cultivation import latest_record
@@ -113,3 +115,31 @@ def test_a_replayed_micro_batch_counts_once(spark, odd_dir, tmp_path):
     spark.read.parquet(str(first)).write.parquet(f"{out}/updates/batch_id=0/attempt=replayed")
     again = streams.stream_daily_stage_counts(spark, str(folder), out)
     assert {(r["day"], r["growth_stage"]): (r["records"], r["species"]) for r in again.collect()} == want
+
+
+@pytest.mark.parametrize("stop_at", ["/seen/", "/status/", "/snapshots/"])
+def test_insert_stream_survives_a_stop_at_any_write(spark, tmp_path, monkeypatch, stop_at):
+    # Made-up records: two differ only in their photo lists, and one has its ids in braces.
+    when, uids = dt.datetime(2024, 1, 1), [f"00000000-0000-4000-8000-{n:012x}" for n in range(3)]
+    given = [(uids[0], []), (uids[0], [None]), ("{" + uids[1].upper() + "}", [])]
+    rows = [(i, "{" + uids[2] + "}", "Seed", None, None, photos, when, "ann") for i, photos in given]
+    folder, out = tmp_path / "given", str(tmp_path / "out")
+    table = spark.createDataFrame(rows, SCHEMAS["cultivation_records"]).coalesce(1)
+    table.write.parquet(str(folder / "cultivation_records.parquet"))
+    write = DataFrameWriter.parquet
+
+    def stopped(self, path, *args, **kwargs):
+        if stop_at in path:
+            Path(path, "_temporary").mkdir(parents=True)  # what a write leaves behind when it is cut short
+            raise RuntimeError("stopped")
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        streams.stream_insert_cultivation(spark, str(folder), out)
+    monkeypatch.undo()
+    for _ in range(2):
+        found = {r["outcome"]: r["rows"] for r in streams.stream_insert_cultivation(spark, str(folder), out).collect()}
+        assert found == {"duplicate_id": 2, "inserted": 1}
+    (accepted,) = [p for p in Path(out, "snapshots").glob("version=*/attempt=*/cultivation_records.parquet") if (p / "_SUCCESS").exists()]
+    assert [(r["id"], r["species_id"]) for r in spark.read.parquet(str(accepted)).collect()] == [(uids[1], uids[2])]
