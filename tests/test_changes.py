@@ -229,3 +229,15 @@ def test_whole_change_tables_match_row_by_row_model(spark, data_root, folder, tm
     want = sequential_model.run(inserts, *stored, order=lambda c: (order[c["rank"]], c["seq"]))
     got = {r["seq"]: r["outcome"] for r in writes.load_hierarchy(spark, d, str(tmp_path / "load")).collect()}
     assert got == want
+
+
+def dependent_chain(times: int) -> list[dict]:
+    """Each genus insert needs the family that the last delete left, and each family delete is refused because of that genus."""
+    steps = [("genus", "delete", GEN[0]), ("genus", "insert", GEN[0]), ("family", "insert", FAM[0]), ("family", "delete", FAM[0])]
+    steps = [("family", "insert", FAM[0]), *steps * times]
+    return [change(i, rank, op, uid, FAM[0] if rank == "genus" else None) for i, (rank, op, uid) in enumerate(steps)]
+
+
+def test_long_chains_of_dependent_changes_settle(spark):
+    batch = dependent_chain(4)
+    assert outcomes(spark, batch, tables(spark)) == sequential_model.run(batch, [], [], [], [])
