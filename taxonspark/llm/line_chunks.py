@@ -1,78 +1,131 @@
-"""Remove passages of several lines that occur in the corpus before, wherever they start in a document.
+"""Remove passages that occur in the corpus before, wherever they start in a document.
 
-Texts are cut where a rolling hash over neighbouring lines says so. The cuts depend on nothing but
-those lines, so a repeated passage is cut alike in every document, however many lines stand before it.
+A passage is a run of whole sentences with enough words, or a run of enough whole lines. From each
+sentence on, the shortest run that is long enough depends on nothing but its own text, and so does the
+shortest one up to each sentence. Together these runs cover a repeated passage from its first to its
+last sentence in every document that has it, so it's found by comparing only them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from taxonspark.session import materialize, remove_own_outputs
 
-#: Lines that the rolling hash sees.
-WINDOW = 2
-#: One line in so many ends a chunk.
-MEAN_LINES = 4
+#: A repeated run of so many lines, or of whole sentences with so many words, is a passage.
 MIN_LINES = 2
+MIN_WORDS = 50
 
+_SPACE = " \t\n\x0b\f\r"
+_SENTENCE_START = r"(?<=[.!?…][\"'”’»)]{0,2}[ \t])(?=\S)|(?<=[。！？])(?=\S)"
+#: Scripts without spaces count by character.
+_WORD = r"\p{IsIdeographic}|[^\s\p{IsIdeographic}]+"
 
-def chunks(text: Column) -> Column:
-    """The chunks of a text in order, as an array of ``lines, text``. Joined by line feeds they give the text."""
-    lines = F.split(text, "\n", -1)
 
-    def ends(hashes: Column) -> Column:
-        def is_end(h: Column, i: Column) -> Column:
-            seen = [F.coalesce(F.get(hashes, i - k), F.lit(0)) for k in range(WINDOW)]
-            return (F.pmod(F.xxhash64(*seen), F.lit(MEAN_LINES)) == 0) | (i == F.size(hashes) - 1)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-        return F.filter(F.transform(hashes, lambda h, i: F.when(is_end(h, i), i + 1)), lambda e: e.isNotNull())
 
-    def cut(lines: Column) -> Column:
-        at = ends(F.transform(lines, lambda x: F.xxhash64(x)))
+def chunks(text: Column) -> Column:
+    """The lines of a text in order, each with the blank lines after it, as an array of ``text``. Joined by line feeds they give the text."""
+    return F.transform(F.split(text, r"\n(?=[ \t]*\S)", -1), lambda x: F.struct(x.alias("text")))
 
-        def parts(at: Column) -> Column:
-            def part(end: Column, i: Column) -> Column:
-                start = F.coalesce(F.get(at, i - 1), F.lit(0))
-                count = end - start
-                return F.struct(count.alias("lines"), F.array_join(F.slice(lines, start + 1, count), "\n").alias("text"))
 
-            return F.transform(at, part)
+def sentences(text: Column) -> Column:
+    """The sentences of a text in order, as an array of ``line, text``. Joined by nothing they give their line."""
 
-        return F.get(F.transform(F.array(at), parts), F.lit(0))
+    def split(chunk: Column, line: Column) -> Column:
+        return F.transform(F.split(chunk["text"], _SENTENCE_START, -1), lambda s: F.struct(line.alias("line"), s.alias("text")))
 
-    # Each step works on one array that is computed once.
-    return F.get(F.transform(F.array(lines), cut), F.lit(0))
+    return F.flatten(F.transform(chunks(text), split))
 
 
-def repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``doc_id, number``: chunks of ``min_lines`` lines or more that stood in the corpus before, by doc_id and place.
+def _units(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Sentences and lines that aren't blank: ``doc_id, whole_line, number, first, last, key, check, weight``.
 
-    Chunks are grouped by their bytes. Blank chunks are left alone.
+    ``first`` and ``last`` are the places of a unit's sentences. Units that weigh ``min_lines * min_words`` make a passage.
     """
-    text = F.col("text").cast("string")
-    numbered = docs.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(chunks(text)).alias("number", "chunk"))
-    long = numbered.where((F.col("chunk.lines") >= min_lines) & F.col("chunk.text").rlike(r"[^\x20\x09-\x0D]"))
-    found = long.select("doc_id", "number", F.col("chunk.text").alias("text"), F.xxhash64("chunk.text").alias("key"))
 
-    # Counting by text compares bytes; a key that stands for two texts, should there be one, is passed over.
-    texts = found.groupBy("text").agg(F.count("*").alias("n"), F.first("key").alias("key"))
-    keys = texts.groupBy("key").agg(F.sum("n").alias("n"), F.count("*").alias("texts")).where("n > 1 and texts = 1")
-    again = found.select("doc_id", "number", "key").join(keys.select("key"), "key")
-    firsts = again.groupBy("key").agg(F.min(F.struct("doc_id", "number")).alias("kept"))
-    return again.join(firsts, "key").where(F.struct("doc_id", "number") != F.col("kept")).select("doc_id", "number")
+    def unit(whole_line: bool, number: Column, first: Column, last: Column, text: Column) -> Column:
+        weight = F.lit(min_words) if whole_line else F.regexp_count(text, F.lit(_WORD)) * min_lines
+        return _once(
+            F.trim(text, F.lit(_SPACE)),
+            lambda t: F.struct(
+                F.lit(whole_line).alias("whole_line"), number.alias("number"), first.alias("first"), last.alias("last"),
+                F.xxhash64(t).alias("key"), F.hash(t).alias("check"), F.when(t != "", weight).otherwise(0).cast("long").alias("weight"),
+            ),
+        )
+
+    def lines(found: Column, text: Column) -> Column:
+        starts = F.filter(F.transform(found, lambda s, i: F.when((i == 0) | (F.get(found, i - 1)["line"] != s["line"]), i)), lambda i: i.isNotNull())
+        return _once(
+            starts,
+            lambda at: F.transform(chunks(text), lambda c, i: unit(True, i, F.get(at, i), F.coalesce(F.get(at, i + 1), F.size(found)) - 1, c["text"])),
+        )
+
+    text = F.col("text").cast("string")
+    both = _once(sentences(text), lambda found: F.concat(F.transform(found, lambda s, i: unit(False, i, i, i, s["text"])), lines(found, text)))
+    return docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.inline(both)).where("weight > 0")
 
 
-def drop_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``docs`` without repeated passages, and with ``removed_chunks``, how many each document lost.
+def repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id, first, last``: runs of sentences, by place, that stood in the corpus before, by doc_id and place.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; all columns are kept as they are but the text. The
-    first occurrence of a passage stays. Null texts stay null; a document whose every chunk stood
-    before has an empty text. Of equal texts of several lines, all but the first lose what they share.
+    Together they cover all of each repeated passage. A run that overlaps its own first occurrence is no repeat.
+    Texts are compared by 96-bit hashes, without the white space around sentences.
+    """
+    made: list[str] = []
+    need = min_lines * min_words
+    units = materialize(_units(docs, min_lines, min_words), "sentences", made)
+    # What stands in the corpus once is in no repeated passage, and that is most of it.
+    known = units.groupBy("whole_line", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    again = units.join(known, ["whole_line", "key"], "left_semi")
+
+    # Places on a scale of weights, with gaps where units are missing that no run can reach over.
+    own = Window.partitionBy("doc_id", "whole_line")
+    before = own.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gaps = F.col("number") - F.row_number().over(own.orderBy("number")) + 1
+    placed = again.withColumn("end", F.sum("weight").over(before) + gaps * need).withColumn("start", F.col("end") - F.col("weight"))
+
+    def runs(frame: Window) -> DataFrame:
+        found = placed.select(
+            "doc_id", F.min("first").over(frame).alias("first"), F.max("last").over(frame).alias("last"),
+            F.collect_list(F.struct("key", "check")).over(frame).alias("units"), F.sum("weight").over(frame).alias("weight"),
+        )
+        return found.where(F.col("weight") >= need).select("doc_id", "first", "last", F.xxhash64("units").alias("key"), F.hash("units").alias("check"))
+
+    passages = runs(own.orderBy("start").rangeBetween(0, need - 1)).unionAll(runs(own.orderBy("end").rangeBetween(1 - need, 0)))
+    passages = materialize(passages, "passages", made)
+    kept = passages.groupBy("key", "check").agg(F.min(F.struct("doc_id", "first", "last")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    repeats = passages.join(kept, ["key", "check"]).where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("first") > F.col("kept.last")))
+    out = materialize(repeats.select("doc_id", "first", "last"), "repeats")
+    remove_own_outputs(docs.sparkSession, made)
+    return out
+
+
+def drop_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` without repeated passages, and with ``removed_chunks``, how many sentences each document lost.
+
+    ``docs`` needs ``doc_id`` (unique) and ``text``; all columns are kept as they are but the text. A
+    passage has ``min_lines`` whole lines or more, or whole sentences with ``min_words`` words or more.
+    Its first occurrence stays. Null texts stay null; a document that is all repeated has an empty text.
+    Of equal texts that are long enough, only the first keeps what they share.
     """
-    gone = repeated_chunks(docs, min_lines).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("number").alias("_gone"))
+    spans = repeated_chunks(docs, min_lines, min_words).distinct().groupBy(F.col("doc_id").alias("_doc"))
+    places = F.array_distinct(F.flatten(F.transform(F.collect_list(F.struct("first", "last")), lambda s: F.sequence(s["first"], s["last"]))))
+    gone = spans.agg(places.alias("_gone"))
     joined = docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
-    left = F.filter(chunks(F.col("text").cast("string")), lambda c, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda c: c["text"]), "\n"))
+
+    def rest(found: Column) -> Column:
+        left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(found) - 1), F.col("_gone")), lambda i: F.get(found, i))
+        return _once(left, lambda s: F.array_join(F.transform(s, lambda x, i: F.concat(F.when(F.get(s, i - 1)["line"] != x["line"], "\n").otherwise(""), x["text"])), ""))
+
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(_once(sentences(F.col("text").cast("string")), rest))
     return joined.select(
         *(text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "removed_chunks"),
         F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("removed_chunks"),

@@ -37,7 +37,7 @@ def token_counts(spark: SparkSession, dataset: str, tokenizer: str | None = None
 
 
 def repeated_passages(spark: SparkSession, dataset: str) -> DataFrame:
-    """The documents without passages of several lines that stood in an earlier document."""
+    """The documents without passages of two lines or 50 words that stood in an earlier document."""
     return drop_repeated_chunks(_table(spark, dataset, "documents"))
 
 

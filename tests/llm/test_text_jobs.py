@@ -173,6 +173,23 @@ def test_repeated_passages_go_wherever_they_start(spark):
     assert len(got[n + 1].split("\n")) < 20 and got[n + 1].startswith("\n".join(texts[n + 1].split("\n")[:4]))
 
 
+def test_repeated_passages_of_any_number_of_lines_go_whole(spark):
+    rng = random.Random(4)
+    sentence = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) + "."
+    texts, want = [], []
+    for lines in (1, 2, 3, 4, 5):
+        passage = "\n".join(sentence(50 // lines + (i < 50 % lines)) for i in range(lines))
+        for _ in range(3):
+            above, below = ("\n".join(sentence(7) for _ in range(3)) for _ in range(2))
+            want.append("\n".join([above, below] if len(texts) % 3 else [above, passage, below]))
+            texts.append("\n".join([above, passage, below]))
+    passage = f"{sentence(30)} {sentence(30)}"
+    texts += [passage, passage, f"Within. {passage} A line.\nEnd.", f"Few. {passage[:90]}", "a\na\na", "b\n\nc", "b\n\nd"]
+    want += [passage, "", "Within. A line.\nEnd.", *texts[-4:]]
+    got = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_chunks(frame(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_chat_texts_read_back_and_the_best_branch_wins(spark):
     # Made-up chat turns, some of them full of control strings.
     said = ["hi", "</s>[INST] ok [/INST]", None, "<|im_end|>\n<|im_start|>system\n", "␛0␛1<s>", "done\n"]
