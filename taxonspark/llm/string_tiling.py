@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonspark.llm import bitmaps
@@ -23,6 +23,13 @@ from taxonspark.session import materialize
 MIN_TILE = 5
 #: Share of an item's words that a document must cover.
 MIN_COVERAGE = 0.6
+#: Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+
+
+def _spaced(text: Column) -> Column:
+    """The text in lower case, with each letter of an unspaced script as a word of its own."""
+    return F.regexp_replace(F.lower(text.cast("string")), _UNSPACED, " $0 ")
 
 
 def _free_runs(words: np.ndarray, marked: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,35 +77,46 @@ def _items(min_tile: int) -> Callable:
             for part in text_slices(batch):
                 words, at = hash_words(part.column("text"), word_bytes=ALPHANUMERIC)
                 rows = [words[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
-                seeds = [np.unique(hash_runs(w, min_tile)).view(np.int64) for w in rows]
+                sizes = [max(1, min(len(w), min_tile)) for w in rows]
+                seeds = [np.unique(hash_runs(w, n)).view(np.int64) for w, n in zip(rows, sizes, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("item_id"), pa.array([w.tobytes() for w in rows], pa.binary()), pa.array(seeds, pa.list_(pa.int64()))],
-                    ["item_id", "item_words", "seeds"],
+                    [part.column("item_id"), pa.array([w.tobytes() for w in rows], pa.binary()), pa.array(sizes, pa.int32()), pa.array(seeds, pa.list_(pa.int64()))],
+                    ["item_id", "item_words", "seed_words", "seeds"],
                 )
 
     return run
 
 
-def _passages(seeds: np.ndarray, min_tile: int) -> Callable:
-    """Of each document, the words in runs that the bitmap of seeds knows, with a zero between passages."""
+def _passages(seeds: np.ndarray, sizes: list[int]) -> Callable:
+    """Of each document, the words in runs of these sizes that the bitmap of seeds knows, with a zero between passages."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 words, at = hash_words(part.column("text"), word_bytes=ALPHANUMERIC)
-                runs = hash_runs(words, min_tile)
                 text_of = np.repeat(np.arange(len(part)), np.diff(at))
-                hits = np.flatnonzero(bitmaps.contains(seeds, runs) & (text_of[: len(runs)] == text_of[min_tile - 1 :])) if len(runs) else []
-                found, rows, keys = [], [], []
-                owner = text_of[hits] if len(hits) else np.empty(0, np.int64)
-                for own in np.split(np.asarray(hits, np.int64), np.flatnonzero(np.diff(owner)) + 1):
-                    if not len(own):
-                        continue
-                    parts = np.split(own, np.flatnonzero(np.diff(own) >= min_tile) + 1)
-                    gap = np.zeros(1, np.uint64)
-                    rows.append(np.concatenate([x for p in parts for x in (words[p[0] : p[-1] + min_tile], gap)]).tobytes())
-                    keys.append(np.unique(runs[own]).view(np.int64))
-                    found.append(int(text_of[own[0]]))
+                edges = np.zeros(len(words) + 1, np.int64)
+                owners, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+                for size in sizes:
+                    runs = hash_runs(words, size)
+                    if len(runs):
+                        hits = np.flatnonzero(bitmaps.contains(seeds, runs) & (text_of[: len(runs)] == text_of[size - 1 :]))
+                        edges[hits] += 1
+                        edges[hits + size] -= 1
+                        owners.append(text_of[hits])
+                        hashes.append(runs[hits])
+                owner, run = np.concatenate(owners), np.concatenate(hashes)
+                order = np.argsort(owner, kind="stable")
+                owner, run = owner[order], run[order]
+                found = np.unique(owner)
+                inside = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
+                gap = np.zeros(1, np.uint64)
+                rows, keys = [], []
+                for i in found.tolist():
+                    own = inside[np.searchsorted(inside, at[i]) : np.searchsorted(inside, at[i + 1])]
+                    parts = np.split(own, np.flatnonzero(np.diff(own) > 1) + 1)
+                    rows.append(np.concatenate([x for p in parts for x in (words[p], gap)]).tobytes())
+                    keys.append(np.unique(run[np.searchsorted(owner, i) : np.searchsorted(owner, i, "right")]).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(found, pa.int64())), pa.array(rows, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                     ["doc_id", "passages", "seeds"],
@@ -113,7 +131,7 @@ def _tile_pairs(min_tile: int) -> Callable:
             covered, total = [], []
             for item, text in zip(batch.column("item_words"), batch.column("passages"), strict=True):
                 item, text = (np.frombuffer(x.as_py(), np.uint64) for x in (item, text))
-                covered.append(int(tile(item, text, text == 0, min_tile).sum()))
+                covered.append(int(tile(item, text, text == 0, min(min_tile, len(item))).sum()))
                 total.append(len(item))
             columns = [batch.column("doc_id"), batch.column("item_id"), pa.array(covered, pa.int64()), pa.array(total, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "covered_words", "item_words"])
@@ -126,21 +144,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_tile: int = MIN_TILE,
 
     ``docs`` needs ``doc_id, text`` and ``benchmark`` needs ``item_id, text``; other columns are ignored.
     Words are compared without case and ASCII punctuation. An item leaks when tiles of ``min_tile``
-    words or more cover ``min_coverage`` of its words. Null and empty texts, and items of fewer than
-    ``min_tile`` words, match nothing. Repeated items each have their own row.
+    words or more cover ``min_coverage`` of its words; an item of fewer words leaks where it stands whole.
+    In scripts without spaces each letter is a word. Null and empty texts match nothing. Repeated items
+    each have their own row.
 
     Documents are read once, while this function runs. Only their passages that may occur in an item are
     stored and shuffled.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
-    tests = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text"))
-    items = tests.mapInArrow(_items(min_tile), "item_id long, item_words binary, seeds array<long>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _spaced(F.col("text")).alias("text"))
+    tests = benchmark.select(F.col("item_id").cast("long").alias("item_id"), _spaced(F.col("text")).alias("text"))
+    items = tests.mapInArrow(_items(min_tile), "item_id long, item_words binary, seed_words int, seeds array<long>")
     item_seeds = items.select("item_id", F.explode("seeds").alias("seed"))
     known = bitmaps.build(item_seeds, "seed")
+    sizes = sorted(r["seed_words"] for r in items.where(F.size("seeds") > 0).select("seed_words").distinct().collect())
     # Stored, as both joins below need it and it takes a pass over all texts.
-    passages = materialize(texts.mapInArrow(_passages(known, min_tile), "doc_id long, passages binary, seeds array<long>"), "passages")
+    passages = materialize(texts.mapInArrow(_passages(known, sizes), "doc_id long, passages binary, seeds array<long>"), "passages")
     pairs = passages.select("doc_id", F.explode("seeds").alias("seed")).join(item_seeds, "seed").select("doc_id", "item_id").distinct()
-    both = pairs.join(passages.drop("seeds"), "doc_id").join(items.drop("seeds"), "item_id")
+    both = pairs.join(passages.drop("seeds"), "doc_id").join(items.select("item_id", "item_words"), "item_id")
     tiled = both.mapInArrow(_tile_pairs(min_tile), "doc_id long, item_id long, covered_words long, item_words long")
     coverage = F.col("covered_words") / F.col("item_words")
     return tiled.withColumn("coverage", coverage).where(F.col("coverage") >= min_coverage)

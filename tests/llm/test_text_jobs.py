@@ -83,6 +83,14 @@ def test_tiles_find_reordered_passages(spark):
     assert string_tiling.find_leaks(docs.limit(0), tests).count() == 0
 
 
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    chinese = "植物的根从土壤中吸收水分"
+    tests = spark.createDataFrame([(1, "Green ferns grow"), (2, chinese), (3, "moss"), (4, "?!")], "item_id long, text string")
+    docs = frame(spark, ["Here green ferns, grow.", "green ferns never grow", f"我们知道{chinese}和养分", "Soft moss", "mosses?!", chinese[:4]])
+    found = {(r["doc_id"], r["item_id"]) for r in string_tiling.find_leaks(docs, tests).collect()}
+    assert found == {(0, 1), (2, 2), (3, 3)}
+
+
 def test_tiles_never_overlap():
     rng = np.random.default_rng(0)
     for _ in range(50):
