@@ -33,7 +33,7 @@ def replies(conversations: DataFrame) -> DataFrame:
     """Linear conversations (``conv_id, turn, role, text``) as reply trees of one branch each.
 
     Rows with the same turn follow each other by role and text, and those without a turn come last.
-    Repeated rows are turns of their own.
+    Repeated rows are turns of their own, and rows without a ``conv_id`` are one conversation.
     """
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     number = F.row_number().over(order).cast("long")
@@ -52,8 +52,11 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     Each self-join doubles the steps that a link covers, so the number of joins is the logarithm of the
     deepest tree's depth, and a path is put together from those links without carrying lists of ids.
+    Messages with a null ``tree_id`` are one tree.
     """
     spark = messages.sparkSession
+    # A null within a struct equals another in joins.
+    messages = messages.withColumn("tree_id", F.struct(F.col("tree_id").alias("id")))
     made: list[str] = []
     nodes = messages.select("tree_id", F.col("message_id").alias("node"), "parent_id", F.coalesce("score", F.lit(0.0)).alias("total"))
     stored = nodes.select("tree_id", F.col("node").alias("parent_id"), F.col("node").alias("up"))
@@ -81,7 +84,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         # Stored each time, as a plan that holds the one before it twice would double with every step.
         path = materialize(path.unionAll(higher.select("tree_id", "branch", F.col("up").alias("node"), F.col("above") + 2**k)), "replies", made)
     texts = messages.select("tree_id", F.col("message_id").alias("node"), "role", "text")
-    out = materialize(path.join(texts, ["tree_id", "node"]).select("tree_id", "branch", "above", "role", "text"), "branches")
+    out = materialize(path.join(texts, ["tree_id", "node"]).select(F.col("tree_id.id").alias("tree_id"), "branch", "above", "role", "text"), "branches")
     remove_own_outputs(spark, made)
     return out
 

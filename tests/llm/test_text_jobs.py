@@ -216,6 +216,14 @@ def test_chat_texts_read_back_and_the_best_branch_wins(spark):
     assert path(1) == ["1", "2", "4"] and path(2) == ["1", "3", "5"]
 
 
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    # Made-up chat turns.
+    rows = [(None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (1, 0, "user", "bye")]
+    spoken = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {r["tree_id"]: r["text"].count(chat.END) for r in chat.format_branches(chat.replies(spoken)).collect()}
+    assert got == {None: 2, 1: 1}
+
+
 def test_models_hold_on_labels_they_never_saw(spark):
     rng = random.Random(3)
     vocabulary = [f"{a}{b}" for a in ("lor", "dol", "sit", "am", "con") for b in ("em", "or", "et", "is", "ur")]
