@@ -295,7 +295,8 @@ def similar_groups(
     ``ngram``-word shingles; a text with fewer words has its whole word sequence as its one shingle.
     Returns ``doc_id, n_shingles, component_id``, the smallest doc_id that links lead to. Null and
     empty texts, and texts of white space only, have no shingles and are groups of their own. Equal
-    texts form one group; an empty table gives an empty result.
+    texts form one group; an empty table gives an empty result. A row without a ``doc_id`` is in the
+    group of an equal text that has one; without such a text its ``component_id`` is null and it links nothing.
 
     Sets are compared by 64-bit hashes of their shingles. The texts are read five times; no text is shuffled.
     """
@@ -307,7 +308,8 @@ def similar_groups(
     described = materialize(
         texts.mapInArrow(_describe(ngram), "doc_id long, n_shingles long, set_id long, sketch binary"), "sketches", made
     )
-    first = F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")
+    # Texts are looked up by the doc_id that stands for their set, so it can't be null.
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "n_shingles", "sketch"))).alias("first")
     sets = materialize(described.where("set_id is not null").groupBy("set_id").agg(first).select("set_id", "first.*"), "sets", made)
 
     cells = texts.select("text").mapInArrow(_find_cells(frequent, ngram, percent), "set_id long, cell long").repartition("cell")

@@ -66,6 +66,14 @@ def test_similar_groups_match_brute_force(spark, texts):
         assert got == {i: (len(sets[i]), group[i]) for i in range(len(sets))}
 
 
+def test_a_copy_without_an_id_keeps_the_links_of_its_equals(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "x"]), " ".join(words[::-1])
+    docs = spark.createDataFrame([(None, text), (4, text), (2, near), (None, other)], "doc_id long, text string")
+    got = {(r["doc_id"], r["component_id"]) for r in similar_groups(docs).collect()}
+    assert got == {(None, 2), (4, 2), (2, 2), (None, None)}
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(20, 60)] + [(5, 5)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
