@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonspark.llm import bitmaps
-from taxonspark.llm.words import mix, text_bytes, text_slices
+from taxonspark.llm.rolling import hash_spans
+from taxonspark.llm.words import text_bytes, text_slices
 from taxonspark.session import materialize, remove_own_outputs
 
 MIN_COUNT = 10
@@ -38,14 +39,6 @@ _ascii = np.arange(256)
 _BREAK = np.isin(_ascii, [ord(c) for c in ".,;:!?\n\v\f\r"])
 _WORD = ~(_BREAK | np.isin(_ascii, [ord(" "), ord("\t")]))
 _UPPER = (_ascii >= ord("A")) & (_ascii <= ord("Z"))
-_FACTOR = 0x9E3779B97F4A7C15
-_INVERSE = pow(_FACTOR, -1, 1 << 64)
-
-
-def _powers(factor: int, n: int) -> np.ndarray:
-    out = np.full(n, factor, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -60,8 +53,7 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
     breaks = np.concatenate(([0], np.cumsum(_BREAK[data], dtype=np.int64))) + np.cumsum(edge)
     piece = breaks[starts]
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * _powers(_FACTOR, len(data)), dtype=np.uint64)))
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts])
+    hashes = hash_spans(data + np.uint64(1), starts, ends)
     hashes[hashes == END] = 1
     return data, starts, ends, hashes, np.append(piece[1:] != piece[:-1], True)[: len(piece)]
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonspark.llm import sharding
+from taxonspark.llm.collocations import mine_phrases
 from taxonspark.llm.jaccard_join import similar_groups
 from taxonspark.llm.line_chunks import drop_repeated_chunks
 from taxonspark.llm.mixing import mix_sources, words_taken
+from taxonspark.llm.previous_factors import drop_repeated_strings
 from taxonspark.llm.quality_classifier import fit_quality, score_quality
 from taxonspark.llm.quality_rules import apply_quality_rules, fit_content_lines
 from taxonspark.llm.string_tiling import find_leaks
@@ -83,3 +85,21 @@ def toxicity_scores(spark: SparkSession, dataset: str) -> DataFrame:
     """Each document's probability of being toxic, learned from the labelled ones."""
     docs = _table(spark, dataset, "documents")
     return score_toxicity(docs, fit_toxicity(docs, _table(spark, dataset, "labels")))
+
+
+def repeated_strings(spark: SparkSession, dataset: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that the corpus holds more than once."""
+    docs = _table(spark, dataset, "documents").select("doc_id", "text")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return drop_repeated_strings(docs, keep_first=False).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def phrases(spark: SparkSession, dataset: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(_table(spark, dataset, "documents"))
