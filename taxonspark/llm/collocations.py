@@ -11,6 +11,7 @@ The stripe of a frequent word is dealt out over ``SLICES`` by the following word
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from taxonspark.llm import bitmaps
 from taxonspark.llm.rolling import hash_spans
-from taxonspark.llm.words import text_bytes, text_slices
+from taxonspark.llm.words import mix, text_bytes, text_slices
 from taxonspark.session import materialize, remove_own_outputs
 
 MIN_COUNT = 10
@@ -31,8 +32,8 @@ SCALE = 1_000_000
 
 SLICES = 16
 #: Entries that a task counts before it passes its stripes on.
-ENTRIES = 1 << 22
-#: Stands for the following word where a piece of text ends. No word has this hash.
+ENTRIES = 1 << 20
+#: Stands for no word: the entry under it in a stripe is the prefix's own count. No word has this hash.
 END = 0
 
 _ascii = np.arange(256)
@@ -58,14 +59,29 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return data, starts, ends, hashes, np.append(piece[1:] != piece[:-1], True)[: len(piece)]
 
 
-def _counted(keys: list[np.ndarray], counts: np.ndarray, more: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Distinct keys in order with their summed counts, and any one value of ``more`` for each."""
-    order = np.lexsort(keys[::-1])
-    keys = [k[order] for k in keys]
-    new = np.ones(len(order), bool)
-    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
-    first = np.flatnonzero(new)
-    return [k[first] for k in keys], np.add.reduceat(counts[order], first) if len(first) else counts[:0], more[order][first]
+def _counted(first: np.ndarray, second: np.ndarray, following: np.ndarray, counts: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Add up equal entries. Those of one stripe stand together, the prefix's own count first.
+
+    The order is that of two half hashes; should they mix two stripes up, these just travel in several parts.
+    """
+    stripe = mix(mix(first + _slice(following)) + second)
+    within = np.maximum(mix(following) >> np.uint64(32), (following != END).astype(np.uint64))
+    order = np.argsort((stripe & np.uint64(0xFFFFFFFF00000000)) | within)
+    first, second, following = first[order], second[order], following[order]
+    at = np.flatnonzero(_changes(first, second, following))
+    counts = np.add.reduceat(counts[order], at) if len(at) else counts
+    return first[at], second[at], following[at], counts, text[order[at]]
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
+
+
+def _slice(following: np.ndarray) -> np.ndarray:
+    return following % np.uint64(SLICES)
 
 
 _STRIPES = pa.schema(
@@ -75,17 +91,15 @@ _STRIPES = pa.schema(
 _STRIPES_SQL = "lang string, first long, second long, slice int, word string, following array<long>, counts array<long>"
 
 
-def _stripes(lang: str | None, keys: list[np.ndarray], counts: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
-    """Stripes from the counts of ``first, second, slice, following`` in order; ``words`` has the text of ``first`` or nothing."""
-    new = np.ones(len(counts), bool)
-    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys[:3]])
-    at = np.flatnonzero(new)
+def _stripes(lang: str, first: np.ndarray, second: np.ndarray, following: np.ndarray, counts: np.ndarray, text: np.ndarray) -> pa.RecordBatch:
+    """Entries in the order of ``_counted`` as one row per stripe."""
+    part = _slice(following)
+    at = np.flatnonzero(_changes(first, second, part))
     offsets = pa.array(np.append(at, len(counts)), pa.int32())
-    first, second, part = (k[at] for k in keys[:3])
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([lang] * len(at), pa.string()), pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), pa.array(part.astype(np.int32)),
-            pa.array(words[at], pa.string()), pa.ListArray.from_arrays(offsets, pa.array(keys[3].view(np.int64))), pa.ListArray.from_arrays(offsets, pa.array(counts)),
+            pa.array([lang] * len(at), pa.string()), pa.array(first[at].view(np.int64)), pa.array(second[at].view(np.int64)), pa.array(part[at].astype(np.int32)),
+            pa.array(text[at], pa.string()), pa.ListArray.from_arrays(offsets, pa.array(following.view(np.int64))), pa.ListArray.from_arrays(offsets, pa.array(counts)),
         ],
         schema=_STRIPES,
     )
@@ -96,66 +110,65 @@ def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first << np.uint64(1)) ^ second
 
 
-def _counter(known: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count what follows each word, or each pair of words if ``known`` has the pairs that may begin and end a phrase."""
+def _word_entries(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """What follows each word; each word's own count, with its text; and the count of all words, under no word."""
+    data, starts, ends, words, last = split_words(texts)
+    known, at, own = np.unique(words, return_index=True, return_counts=True)
+    text = [data[a:b].tobytes().decode() for a, b in zip(starts[at], ends[at], strict=True)]
+    inner = np.flatnonzero(~last)
+    first = np.concatenate((words[inner], known, [np.uint64(END)]))
+    following = np.concatenate((words[inner + 1], np.full(len(known) + 1, END, np.uint64)))
+    counts = np.concatenate((np.ones(len(inner), np.int64), own, [len(words)]))
+    return first, np.zeros_like(first), following, counts, np.array([None] * len(inner) + text + [None], object)
 
-    def entries(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-        data, starts, ends, words, last = split_words(texts)
-        after = np.where(last, np.uint64(END), np.append(words[1:], np.uint64(END))[: len(words)])
-        if known is None:
-            # The text of each distinct word, once.
-            _, one, same = np.unique(words, return_index=True, return_inverse=True)
-            text = np.array([data[a:b].tobytes().decode() for a, b in zip(starts[one], ends[one], strict=True)], object)
-            return [words, np.zeros_like(words), after % np.uint64(SLICES), after], text[same]
-        pair = (after != END) & bitmaps.contains(known, pair_key(words, after))
-        at = np.flatnonzero(pair[:-1] & pair[1:])
-        third = after[at + 1]
-        return [words[at], after[at], third % np.uint64(SLICES), third], np.full(len(at), None, object)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str | None, list] = {}
-        n = 0
+def _pair_entries(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What follows each pair of words, if both it and the pair after it are known."""
+    _, _, _, words, last = split_words(texts)
+    pair = ~last[:-1] & bitmaps.contains(known, pair_key(words[:-1], words[1:]))
+    at = np.flatnonzero(pair[:-1] & pair[1:])
+    return words[at], words[at + 1], words[at + 2], np.ones(len(at), np.int64), np.full(len(at), None, object)
+
+
+def _counter(entries: Callable[[pa.Array], tuple[np.ndarray, ...]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the entries of each task's texts, and pass them on as stripes."""
 
-        def merged(parts: list) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-            keys = [np.concatenate(k) for k in zip(*[p[0] for p in parts], strict=True)]
-            return _counted(keys, np.concatenate([p[1] for p in parts]), np.concatenate([p[2] for p in parts]))
+    def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        return _counted(*[np.concatenate(column) for column in zip(*parts, strict=True)])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list] = {}
+        n = 0
         for batch in batches:
             for part in text_slices(batch):
                 langs = part.column("lang")
                 for lang in langs.unique().to_pylist():
-                    keys, text = entries(part.filter(pc.equal(langs, lang)).column("text"))
-                    found = _counted(keys, np.ones(len(keys[0]), np.int64), text)
+                    found = _counted(*entries(part.filter(pc.equal(langs, lang)).column("text")))
                     held.setdefault(lang, []).append(found)
-                    n += len(found[1])
-            if n > ENTRIES:
-                held = {lang: [merged(parts)] for lang, parts in held.items()}
-                n = sum(len(parts[0][1]) for parts in held.values())
+                    n += len(found[0])
+                if n > ENTRIES:
+                    held = {lang: [merged(parts)] for lang, parts in held.items()}
+                    n = sum(len(parts[0][0]) for parts in held.values())
                 if n > ENTRIES // 2:
-                    yield from (_stripes(lang, *parts[0]) for lang, parts in held.items())
+                    yield from (_stripes(lang, *merged(parts)) for lang, parts in held.items())
                     held, n = {}, 0
         yield from (_stripes(lang, *merged(parts)) for lang, parts in held.items())
 
     return count
 
 
-def count_stripes(docs: DataFrame, min_count: int, known: np.ndarray | None = None) -> DataFrame:
-    """Merged stripes: ``lang, first, second, slice, word, total, most, following``.
+def merge_stripes(docs: DataFrame, entries: Callable[[pa.Array], tuple[np.ndarray, ...]]) -> DataFrame:
+    """The merged stripes of all texts, laid out flat: ``lang, first, second, following, word, n``.
 
-    ``total`` counts the prefix as far as its slice goes, and ``most`` is the slice's greatest count. ``following``
-    has the words and counts of those phrases that occur ``min_count`` times or more.
+    Where ``following`` is ``END``, ``n`` is the prefix's own count and ``word`` its text.
     """
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    prefix = ["lang", "first", "second", "slice"]
-    parts = rows.mapInArrow(_counter(known), _STRIPES_SQL).repartition(*prefix)
-    entries = parts.select(*prefix, "word", F.inline(F.arrays_zip("following", "counts")))
-    # Stripes of one prefix and slice lie in one partition already, so nothing moves in these two steps.
-    summed = entries.groupBy(*prefix, "following").agg(F.sum("counts").alias("n"), F.min("word").alias("word"))
-    phrase = (F.col("n") >= min_count) & (F.col("following") != END)
-    return summed.groupBy(*prefix).agg(
-        F.min("word").alias("word"), F.sum("n").alias("total"), F.max(F.when(phrase, F.col("n"))).alias("most"),
-        F.collect_list(F.when(phrase, F.struct(F.col("following").alias("next"), F.col("n").alias("a")))).alias("following"),
-    )
+    prefix = ["lang", "first", "second"]
+    stripes = rows.mapInArrow(_counter(entries), _STRIPES_SQL).repartition(*prefix, "slice")
+    text = F.when(F.col("following") == END, F.col("word")).alias("word")
+    flat = stripes.select(*prefix, "slice", "word", F.inline(F.arrays_zip("following", "counts"))).select(*prefix, "slice", "following", text, "counts")
+    # A stripe's parts lie in one partition already, so nothing moves here.
+    return flat.groupBy(*prefix, "slice", "following", "word").agg(F.sum("counts").alias("n")).drop("slice")
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -177,18 +190,18 @@ def mine_phrases(
     of its occurrences. Ranks go by score, then ``a``, then the phrase, so equal inputs give equal lists.
     """
     made: list[str] = []
-    stripes = materialize(count_stripes(docs, min_count), "word-stripes", made)
-    words = stripes.groupBy("lang", "first").agg(F.sum("total").alias("f"), F.min("word").alias("word"))
-    sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    words = materialize(words.where(F.col("f") >= min_count), "frequent-words", made)
-    pairs = materialize(stripes.select("lang", "first", F.inline("following")).withColumnRenamed("next", "second"), "pairs", made)
+    stripes = merge_stripes(docs, _word_entries).where((F.col("n") >= min_count) | (F.col("first") == END))
+    stripes = materialize(stripes.drop("second"), "word-stripes", made)
+    sizes = stripes.where(F.col("first") == END).select("lang", "n")
+    words = stripes.where((F.col("first") != END) & (F.col("following") == END)).select("lang", "first", "word", F.col("n").alias("f"))
+    pairs = stripes.where(F.col("following") != END).select("lang", "first", F.col("following").alias("second"), F.col("n").alias("a"))
 
-    keys = pairs.select(F.shiftleft("first", 1).bitwiseXOR(F.col("second")).alias("key"))
-    longer = materialize(count_stripes(docs, min_count, bitmaps.build(keys, "key")), "pair-stripes", made)
-    triples = longer.select("lang", "first", "second", F.inline("following")).withColumnRenamed("next", "third")
+    known = bitmaps.build(pairs.select(F.shiftleft("first", 1).bitwiseXOR(F.col("second")).alias("key")), "key")
+    longer = merge_stripes(docs, partial(_pair_entries, known=known)).where(F.col("n") >= min_count)
+    triples = materialize(longer.select("lang", "first", "second", F.col("following").alias("third"), F.col("n").alias("a")), "pair-stripes", made)
 
     # The most frequent longer phrase that a pair begins, and the one that it ends.
-    begins = longer.where(F.col("most").isNotNull()).select("lang", "first", "second", "most")
+    begins = triples.groupBy("lang", "first", "second").agg(F.max("a").alias("most"))
     ends = triples.groupBy("lang", F.col("second").alias("first"), F.col("third").alias("second")).agg(F.max("a").alias("most"))
     most = begins.unionByName(ends).groupBy("lang", "first", "second").agg(F.max("most").alias("most"))
     free = pairs.join(most, ["lang", "first", "second"], "left").where(F.col("most").isNull() | (100 * F.col("most") < subsumed_percent * F.col("a")))
