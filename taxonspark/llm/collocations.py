@@ -30,7 +30,7 @@ SUBSUMED_PERCENT = 50
 TOP = 2000
 SCALE = 1_000_000
 
-SLICES = 16
+SLICES = 4
 #: Entries that a task counts before it passes its stripes on.
 ENTRIES = 1 << 20
 #: Stands for no word: the entry under it in a stripe is the prefix's own count. No word has this hash.
