@@ -1,9 +1,10 @@
-"""Remove passages that occur in the corpus before, wherever they start in a document.
+"""Remove passages that stand in the corpus before, wherever in a line they begin and end.
 
-A passage is a run of whole sentences with enough words, or a run of enough whole lines. From each
-sentence on, the shortest run that is long enough depends on nothing but its own text, and so does the
-shortest one up to each sentence. Together these runs cover a repeated passage from its first to its
-last sentence in every document that has it, so it's found by comparing only them.
+Texts are cut into lines, at punctuation as well as at line feeds. A rolling hash over two neighbouring lines
+decides where chunks of two lines begin: everywhere but where it's higher than both beside it. So equal passages
+have equal chunks wherever they start, and each begins in or right after the one before. Only chunks are compared
+across the corpus. Chunks that repeat those of one earlier text side by side are joined, and the texts themselves
+are compared there, first as a whole and then word by word beyond both ends.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from pyspark.sql.window import Window
 
 from taxonspark.session import materialize, remove_own_outputs
 
-#: A repeated run of so many lines, or of whole sentences with so many words, is a passage.
-MIN_LINES = 2
+#: A repeated run of so many words is a passage.
 MIN_WORDS = 50
 
 _SPACE = " \t\n\x0b\f\r"
-_SENTENCE_START = r"(?<=[.!?…][\"'”’»)]{0,2}[ \t])(?=\S)|(?<=[。！？])(?=\S)"
-#: Scripts without spaces count by character.
-_WORD = r"\p{IsIdeographic}|[^\s\p{IsIdeographic}]+"
+_LINE_END = r"(?<=[.,;:!?][ \n])|(?<=\n)"
+_WORD_START = r"(?<=\s)(?=\S)"
+#: A line with more characters is cut further, after every eight words.
+_LONG_LINE = 120
+_EIGHT_WORDS = r"\s*+(?:\S++\s*+){1,8}+"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -31,102 +33,163 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def chunks(text: Column) -> Column:
-    """The lines of a text in order, each with the blank lines after it, as an array of ``text``. Joined by line feeds they give the text."""
-    return F.transform(F.split(text, r"\n(?=[ \t]*\S)", -1), lambda x: F.struct(x.alias("text")))
+def lines(text: Column) -> Column:
+    """The lines of a text, each with the white space after it. Joined by nothing they give the text."""
 
+    def cut(line: Column) -> Column:
+        long = (F.length(line) > _LONG_LINE) & line.rlike(r"\S")
+        return F.when(long, F.regexp_extract_all(line, F.lit(_EIGHT_WORDS), F.lit(0))).otherwise(F.array(line))
 
-def sentences(text: Column) -> Column:
-    """The sentences of a text in order, as an array of ``line, text``. Joined by nothing they give their line."""
+    return F.flatten(F.transform(F.split(text, _LINE_END, -1), cut))
 
-    def split(chunk: Column, line: Column) -> Column:
-        return F.transform(F.split(chunk["text"], _SENTENCE_START, -1), lambda s: F.struct(line.alias("line"), s.alias("text")))
 
-    return F.flatten(F.transform(chunks(text), split))
+def _words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"\S+"))
 
 
-def _units(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Sentences and lines that aren't blank: ``doc_id, whole_line, number, first, last, key, check, weight``.
+def _plain(text: str) -> Column:
+    """A text with single spaces for all white space between its words, and none after it."""
+    return F.regexp_replace(F.rtrim(F.col(text), F.lit(_SPACE)), r"\s+", " ")
+
+
+def _chunks(docs: DataFrame) -> DataFrame:
+    """``doc_id, at, key``: where chunks begin, and the hash of their two lines. The last line is a chunk by itself."""
+
+    def begins(rolling: Column) -> Column:
+        def chunk(key: Column, i: Column) -> Column:
+            highest = (key > F.get(rolling, i - 1)) & (key > F.get(rolling, i + 1))
+            return F.when(~F.coalesce(highest, F.lit(False)), F.struct(i.alias("at"), key.alias("key")))
+
+        return F.filter(F.transform(rolling, chunk), lambda c: c.isNotNull())
+
+    hashes = F.transform(lines(F.col("text")), lambda line: F.xxhash64(F.rtrim(line, F.lit(_SPACE))))
+    rolling = _once(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1))))
+    return docs.select("doc_id", F.inline(_once(rolling, begins)))
 
-    ``first`` and ``last`` are the places of a unit's sentences. Units that weigh ``min_lines * min_words`` make a passage.
-    """
 
-    def unit(whole_line: bool, number: Column, first: Column, last: Column, text: Column) -> Column:
-        weight = F.lit(min_words) if whole_line else F.regexp_count(text, F.lit(_WORD)) * min_lines
-        return _once(
-            F.trim(text, F.lit(_SPACE)),
-            lambda t: F.struct(
-                F.lit(whole_line).alias("whole_line"), number.alias("number"), first.alias("first"), last.alias("last"),
-                F.xxhash64(t).alias("key"), F.hash(t).alias("check"), F.when(t != "", weight).otherwise(0).cast("long").alias("weight"),
-            ),
-        )
-
-    def lines(found: Column, text: Column) -> Column:
-        starts = F.filter(F.transform(found, lambda s, i: F.when((i == 0) | (F.get(found, i - 1)["line"] != s["line"]), i)), lambda i: i.isNotNull())
-        return _once(
-            starts,
-            lambda at: F.transform(chunks(text), lambda c, i: unit(True, i, F.get(at, i), F.coalesce(F.get(at, i + 1), F.size(found)) - 1, c["text"])),
-        )
-
-    text = F.col("text").cast("string")
-    both = _once(sentences(text), lambda found: F.concat(F.transform(found, lambda s, i: unit(False, i, i, i, s["text"])), lines(found, text)))
-    return docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.inline(both)).where("weight > 0")
-
-
-def repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, first, last``: runs of sentences, by place, that stood in the corpus before, by doc_id and place.
-
-    Together they cover all of each repeated passage. A run that overlaps its own first occurrence is no repeat.
-    Texts are compared by 96-bit hashes, without the white space around sentences.
+def _runs(chunks: DataFrame) -> DataFrame:
+    """``doc_id, first, size, source, source_first``: runs of lines whose chunks all stand side by side in one earlier place.
+
+    A chunk is compared with its first copy in the corpus and, if its own text has it before, with the last one there. So
+    a text that says the same over and over is one run.
+    """
+    several = chunks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    again = chunks.join(several, "key", "left_semi")
+    earliest = again.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("source"))
+    copies = again.join(earliest, "key").where(F.col("doc_id") != F.col("source.doc_id"))
+    copies = copies.select("doc_id", "at", F.col("source.doc_id").alias("source"), (F.col("at") - F.col("source.at")).alias("shift"))
+    before = F.lag("at").over(Window.partitionBy("key", "doc_id").orderBy("at"))
+    own = again.select("doc_id", "at", F.col("doc_id").alias("source"), (F.col("at") - before).alias("shift")).where(F.col("shift").isNotNull())
+    copies = copies.unionByName(own)
+    along = Window.partitionBy("doc_id", "source", "shift").orderBy("at")
+    opens = F.coalesce(F.col("at") > F.lag("at").over(along) + 2, F.lit(True)).cast("int")
+    runs = copies.withColumn("opens", opens).withColumn("run", F.sum("opens").over(along)).groupBy("doc_id", "source", "shift", "run")
+    found = runs.agg(F.min("at").alias("first"), (F.max("at") + 2 - F.min("at")).alias("size"))
+    return found.select("doc_id", "first", "size", "source", (F.col("first") - F.col("shift")).alias("source_first"))
+
+
+def _excerpts(docs: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
+    """The text of each run, and of as many lines on either side as have ``min_words`` words, here and in its source."""
+    here = runs.select("doc_id", "first", "size")
+    there = runs.select(F.col("source").alias("doc_id"), F.col("source_first").alias("first"), "size")
+    wanted = here.unionAll(there).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "size")).alias("runs"))
+
+    def cut(found: Column) -> Column:
+        def part(start: Column, size: Column) -> Column:
+            return F.array_join(F.slice(found, start + 1, F.greatest(size, F.lit(0))), "")
+
+        def enough(counts: Column) -> Column:
+            """How many of these lines have ``min_words`` words."""
+            start = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words"))
+            more = F.aggregate(counts, start, lambda n, c: F.when(n["words"] >= min_words, n).otherwise(F.struct((n["lines"] + 1).alias("lines"), (n["words"] + c).alias("words"))))
+            return more["lines"]
+
+        def excerpt(counts: Column) -> Column:
+            def one(run: Column) -> Column:
+                first, size = run["first"], run["size"]
+                near = F.least(first, F.lit(min_words))
+                before = enough(F.reverse(F.slice(counts, first - near + 1, near)))
+                return F.struct(
+                    first.alias("first"), size.alias("size"), part(first - before, before).alias("before"), part(first, size).alias("text"),
+                    part(first + size, enough(F.slice(counts, first + size + 1, F.lit(min_words)))).alias("after"),
+                    F.aggregate(F.slice(counts, 1, first), F.lit(0), lambda n, c: n + c).alias("word"),
+                )
+
+            return F.transform("runs", one)
+
+        return _once(F.transform(found, _words), excerpt)
+
+    return docs.join(wanted, "doc_id").select("doc_id", F.inline(_once(lines(F.col("text")), cut)))
+
+
+def _equal_words(a: Column, b: Column, from_end: bool) -> Column:
+    """How many words two texts share at their start, or at their end."""
+
+    def words(text: Column) -> Column:
+        found = F.filter(F.split(text, r"\s+"), lambda w: w != "")
+        return F.reverse(found) if from_end else found
+
+    same = F.zip_with(words(a), words(b), lambda x, y: x.eqNullSafe(y))
+    return _once(same, lambda s: F.when(F.array_position(s, False) > 0, F.array_position(s, False) - 1).otherwise(F.size(s)))
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id, first, last``: runs of ``min_words`` words or more, by place, that stand in the corpus before.
+
+    That is in a lower ``doc_id``, or further up in the same text without overlapping the run.
     """
     made: list[str] = []
-    need = min_lines * min_words
-    units = materialize(_units(docs, min_lines, min_words), "sentences", made)
-    # What stands in the corpus once is in no repeated passage, and that is most of it.
-    known = units.groupBy("whole_line", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    again = units.join(known, ["whole_line", "key"], "left_semi")
-
-    # Places on a scale of weights, with gaps where units are missing that no run can reach over.
-    own = Window.partitionBy("doc_id", "whole_line")
-    before = own.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gaps = F.col("number") - F.row_number().over(own.orderBy("number")) + 1
-    placed = again.withColumn("end", F.sum("weight").over(before) + gaps * need).withColumn("start", F.col("end") - F.col("weight"))
-
-    def runs(frame: Window) -> DataFrame:
-        found = placed.select(
-            "doc_id", F.min("first").over(frame).alias("first"), F.max("last").over(frame).alias("last"),
-            F.collect_list(F.struct("key", "check")).over(frame).alias("units"), F.sum("weight").over(frame).alias("weight"),
-        )
-        return found.where(F.col("weight") >= need).select("doc_id", "first", "last", F.xxhash64("units").alias("key"), F.hash("units").alias("check"))
-
-    passages = runs(own.orderBy("start").rangeBetween(0, need - 1)).unionAll(runs(own.orderBy("end").rangeBetween(1 - need, 0)))
-    passages = materialize(passages, "passages", made)
-    kept = passages.groupBy("key", "check").agg(F.min(F.struct("doc_id", "first", "last")).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    repeats = passages.join(kept, ["key", "check"]).where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("first") > F.col("kept.last")))
-    out = materialize(repeats.select("doc_id", "first", "last"), "repeats")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
+    chunks = materialize(_chunks(texts), "chunks", made)
+    runs = materialize(_runs(chunks), "chunk-runs", made)
+    excerpts = materialize(_excerpts(texts, runs, min_words), "excerpts", made)
+    here = excerpts.select(*[F.col(c).alias(c) for c in excerpts.columns])
+    there = excerpts.select(F.col("doc_id").alias("source"), F.col("first").alias("source_first"), "size", *[F.col(c).alias(f"source_{c}") for c in ("before", "text", "after", "word")])
+    both = runs.join(here, ["doc_id", "first", "size"]).join(there, ["source", "source_first", "size"])
+    both = both.where((F.col("text") == F.col("source_text")) | (_plain("text") == _plain("source_text")))
+    before = _equal_words(F.col("before"), F.col("source_before"), True)
+    after = _equal_words(F.col("after"), F.col("source_after"), False)
+    found = both.select(
+        "doc_id", "source", (F.col("word") - F.col("source_word")).cast("long").alias("shift"), (F.col("word") - before).alias("first"), (F.col("word") + _words(F.col("text")) + after).alias("last")
+    )
+    # In a text that repeats itself at once, only what comes a whole passage later is no part of its own source.
+    own = (F.col("doc_id") == F.col("source")) & (F.col("shift") < min_words)
+    later = F.col("first") - F.col("shift") + F.ceil(F.try_divide(F.lit(min_words), F.col("shift"))) * F.col("shift")
+    found = found.withColumn("first", F.when(own, F.greatest("first", later)).otherwise(F.col("first")))
+    out = materialize(found.where(F.col("last") - F.col("first") >= min_words).select("doc_id", "first", "last").distinct(), "passages")
     remove_own_outputs(docs.sparkSession, made)
     return out
 
 
-def drop_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` without repeated passages, and with ``removed_chunks``, how many sentences each document lost.
+def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` without repeated passages, and with ``words_removed``.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; all columns are kept as they are but the text. A
-    passage has ``min_lines`` whole lines or more, or whole sentences with ``min_words`` words or more.
-    Its first occurrence stays. Null texts stay null; a document that is all repeated has an empty text.
-    Of equal texts that are long enough, only the first keeps what they share.
+    ``docs`` needs ``doc_id`` (unique) and ``text``. Words are separated by white space and compared exactly. Of a
+    passage with ``min_words`` words or more, the first copy stays. All columns stay as they are but the text; one
+    named ``words_removed`` is replaced. Null texts stay null, and rows without a ``doc_id`` stay whole. A document
+    that is all repeated has an empty text.
     """
-    spans = repeated_chunks(docs, min_lines, min_words).distinct().groupBy(F.col("doc_id").alias("_doc"))
-    places = F.array_distinct(F.flatten(F.transform(F.collect_list(F.struct("first", "last")), lambda s: F.sequence(s["first"], s["last"]))))
-    gone = spans.agg(places.alias("_gone"))
-    joined = docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
-
-    def rest(found: Column) -> Column:
-        left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(found) - 1), F.col("_gone")), lambda i: F.get(found, i))
-        return _once(left, lambda s: F.array_join(F.transform(s, lambda x, i: F.concat(F.when(F.get(s, i - 1)["line"] != x["line"], "\n").otherwise(""), x["text"])), ""))
-
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(_once(sentences(F.col("text").cast("string")), rest))
+    spans = repeated_passages(docs, min_words)
+    own = Window.partitionBy("doc_id").orderBy("first", "last")
+    reached = F.max("last").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    # What an earlier span covers doesn't count again.
+    fresh = spans.select("doc_id", F.greatest("first", F.coalesce(reached, F.lit(0))).alias("first"), "last").where("first < last")
+    gone = fresh.groupBy(F.col("doc_id").alias("_of")).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_spans"))
+    joined = docs.join(gone, docs["doc_id"] == gone["_of"], "left")
+
+    def rest(words: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0).cast("long")), F.transform("_spans", lambda s: s["last"].cast("long")))
+        ends = F.concat(F.transform("_spans", lambda s: s["first"].cast("long")), F.array(F.size(words).cast("long")))
+        kept = F.zip_with(starts, ends, lambda a, b: F.array_join(F.slice(words, (a + 1).cast("int"), (b - a).cast("int")), ""))
+        return F.array_join(kept, "")
+
+    text = docs["text"].cast("string")
+    indent = F.regexp_extract(text, r"^\s*", 0)
+    left = F.concat(indent, _once(F.split(F.substring(text, F.length(indent) + 1, F.length(text)), _WORD_START, -1), rest))
+    # A text without words left is empty.
+    left = F.when(left.rlike(r"\S"), left).otherwise("")
+    removed = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
     return joined.select(
-        *(text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "removed_chunks"),
-        F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("removed_chunks"),
+        *[F.when(F.col("_spans").isNull(), docs[c]).otherwise(left).alias(c) if c == "text" else docs[c] for c in docs.columns if c != "words_removed"],
+        F.coalesce(removed, F.lit(0)).cast("long").alias("words_removed"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from taxonspark.llm import sharding
 from taxonspark.llm.collocations import mine_phrases
 from taxonspark.llm.jaccard_join import similar_groups
-from taxonspark.llm.line_chunks import drop_repeated_chunks
+from taxonspark.llm.line_chunks import drop_repeated_passages
 from taxonspark.llm.mixing import mix_sources, words_taken
 from taxonspark.llm.previous_factors import drop_repeated_strings
 from taxonspark.llm.quality_classifier import fit_quality, score_quality
@@ -39,8 +39,8 @@ def token_counts(spark: SparkSession, dataset: str, tokenizer: str | None = None
 
 
 def repeated_passages(spark: SparkSession, dataset: str) -> DataFrame:
-    """The documents without passages of two lines or 50 words that stood in an earlier document."""
-    return drop_repeated_chunks(_table(spark, dataset, "documents"))
+    """The documents without passages of 50 words that the corpus holds before, and how many words each lost."""
+    return drop_repeated_passages(_table(spark, dataset, "documents").select("doc_id", "text"))
 
 
 def benchmark_leaks(spark: SparkSession, dataset: str) -> DataFrame:

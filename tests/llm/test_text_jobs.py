@@ -181,11 +181,14 @@ def test_repeated_passages_go_wherever_they_start(spark):
     passage = [line() for _ in range(40)]
     texts = [*ODD_TEXTS, "\n".join([line(), *passage, line()]), "\n".join([line() for _ in range(5)] + passage), "\n".join(line() for _ in range(30))]
     docs = frame(spark, texts)
-    parts = docs.select("text", F.array_join(F.transform(line_chunks.chunks(F.col("text")), lambda c: c["text"]), "\n").alias("again"))
+    parts = docs.select("text", F.array_join(line_chunks.lines(F.col("text")), "").alias("again"))
     assert all(r["text"] == r["again"] for r in parts.collect())
-    got = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    got = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_passages(docs).collect()}
     n = len(ODD_TEXTS)
-    assert [got[i] for i in range(n)] == ODD_TEXTS and got[n] == texts[n] and got[n + 2] == texts[n + 2]
+    # One of them says the same word 3,000 times. What comes a whole passage after its start is a repeat.
+    assert [got[i] for i in range(n) if i != 8] == [t for i, t in enumerate(ODD_TEXTS) if i != 8]
+    assert 50 <= len(got[8].split()) < 60
+    assert got[n] == texts[n] and got[n + 2] == texts[n + 2]
     assert len(got[n + 1].split("\n")) < 20 and got[n + 1].startswith("\n".join(texts[n + 1].split("\n")[:4]))
 
 
@@ -202,7 +205,7 @@ def test_repeated_passages_of_any_number_of_lines_go_whole(spark):
     passage = f"{sentence(30)} {sentence(30)}"
     texts += [passage, passage, f"Within. {passage} A line.\nEnd.", f"Few. {passage[:90]}", "a\na\na", "b\n\nc", "b\n\nd"]
     want += [passage, "", "Within. A line.\nEnd.", *texts[-4:]]
-    got = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_chunks(frame(spark, texts)).collect()}
+    got = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_passages(frame(spark, texts)).collect()}
     assert [got[i] for i in range(len(texts))] == want
 
 
