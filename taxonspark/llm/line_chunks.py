@@ -20,6 +20,9 @@ from taxonspark.session import materialize, remove_own_outputs
 #: A repeated run of so many words is a passage.
 MIN_WORDS = 50
 
+#: Characters in a run's lines for each word that a passage needs.
+LEAST = 2
+
 _SPACE = " \t\n\x0b\f\r"
 _LINE_END = r"(?<=[.,;:!?][ \n])|(?<=\n)"
 _WORD_START = r"(?<=\s)(?=\S)"
@@ -53,21 +56,27 @@ def _plain(text: str) -> Column:
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, key``: where chunks begin, and the hash of their two lines. The last line is a chunk by itself."""
+    """``doc_id, at, key, chars``: where chunks begin, the hash of their two lines and their length. The last line is a chunk by itself."""
 
     def begins(rolling: Column) -> Column:
-        def chunk(key: Column, i: Column) -> Column:
-            highest = (key > F.get(rolling, i - 1)) & (key > F.get(rolling, i + 1))
-            return F.when(~F.coalesce(highest, F.lit(False)), F.struct(i.alias("at"), key.alias("key")))
+        def chunk(x: Column, i: Column) -> Column:
+            highest = (x["key"] > F.get(rolling, i - 1)["key"]) & (x["key"] > F.get(rolling, i + 1)["key"])
+            return F.when(~F.coalesce(highest, F.lit(False)), F.struct(i.alias("at"), x["key"].alias("key"), x["chars"].alias("chars")))
 
         return F.filter(F.transform(rolling, chunk), lambda c: c.isNotNull())
 
-    hashes = F.transform(lines(F.col("text")), lambda line: F.xxhash64(F.rtrim(line, F.lit(_SPACE))))
-    rolling = _once(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1))))
-    return docs.select("doc_id", F.inline(_once(rolling, begins)))
+    def roll(found: Column) -> Column:
+        def two(x: Column, i: Column) -> Column:
+            following = F.get(found, i + 1)
+            return F.struct(F.xxhash64(x["key"], following["key"]).alias("key"), (x["chars"] + F.coalesce(following["chars"], F.lit(0))).alias("chars"))
+
+        return F.transform(found, two)
+
+    hashes = F.transform(lines(F.col("text")), lambda line: F.struct(F.xxhash64(F.rtrim(line, F.lit(_SPACE))).alias("key"), F.length(line).alias("chars")))
+    return docs.select("doc_id", F.inline(_once(_once(hashes, roll), begins)))
 
 
-def _runs(chunks: DataFrame) -> DataFrame:
+def _runs(chunks: DataFrame, min_words: int) -> DataFrame:
     """``doc_id, first, size, source, source_first``: runs of lines whose chunks all stand side by side in one earlier place.
 
     A chunk is compared with its first copy in the corpus and, if its own text has it before, with the last one there. So
@@ -77,14 +86,15 @@ def _runs(chunks: DataFrame) -> DataFrame:
     again = chunks.join(several, "key", "left_semi")
     earliest = again.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("source"))
     copies = again.join(earliest, "key").where(F.col("doc_id") != F.col("source.doc_id"))
-    copies = copies.select("doc_id", "at", F.col("source.doc_id").alias("source"), (F.col("at") - F.col("source.at")).alias("shift"))
+    copies = copies.select("doc_id", "at", "chars", F.col("source.doc_id").alias("source"), (F.col("at") - F.col("source.at")).alias("shift"))
     before = F.lag("at").over(Window.partitionBy("key", "doc_id").orderBy("at"))
-    own = again.select("doc_id", "at", F.col("doc_id").alias("source"), (F.col("at") - before).alias("shift")).where(F.col("shift").isNotNull())
+    own = again.select("doc_id", "at", "chars", F.col("doc_id").alias("source"), (F.col("at") - before).alias("shift")).where(F.col("shift").isNotNull())
     copies = copies.unionByName(own)
     along = Window.partitionBy("doc_id", "source", "shift").orderBy("at")
     opens = F.coalesce(F.col("at") > F.lag("at").over(along) + 2, F.lit(True)).cast("int")
     runs = copies.withColumn("opens", opens).withColumn("run", F.sum("opens").over(along)).groupBy("doc_id", "source", "shift", "run")
-    found = runs.agg(F.min("at").alias("first"), (F.max("at") + 2 - F.min("at")).alias("size"))
+    # A passage has few words outside its whole lines, so runs of a few short lines can't be part of one.
+    found = runs.agg(F.min("at").alias("first"), (F.max("at") + 2 - F.min("at")).alias("size"), F.sum("chars").alias("chars")).where(F.col("chars") >= LEAST * min_words)
     return found.select("doc_id", "first", "size", "source", (F.col("first") - F.col("shift")).alias("source_first"))
 
 
@@ -141,7 +151,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     made: list[str] = []
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
     chunks = materialize(_chunks(texts), "chunks", made)
-    runs = materialize(_runs(chunks), "chunk-runs", made)
+    runs = materialize(_runs(chunks, min_words), "chunk-runs", made)
     excerpts = materialize(_excerpts(texts, runs, min_words), "excerpts", made)
     here = excerpts.select(*[F.col(c).alias(c) for c in excerpts.columns])
     there = excerpts.select(F.col("doc_id").alias("source"), F.col("first").alias("source_first"), "size", *[F.col(c).alias(f"source_{c}") for c in ("before", "text", "after", "word")])
