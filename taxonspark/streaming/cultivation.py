@@ -270,7 +270,8 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
             before = None
             new = rows
         new_path = f"{seen_dir}/batch_id={batch_id}/attempt={attempt}"
-        new.write.partitionBy("bucket").parquet(new_path)
+        # Gathered by bucket first, so a micro-batch leaves one file in each and not one per task.
+        new.repartition("bucket").write.partitionBy("bucket").parquet(new_path)
         new = session.read.schema(new.schema).parquet(new_path)
         touched = new.select("_cid").where(F.col("_cid").isNotNull()).distinct()
         everything = new if before is None else before.unionByName(new)

@@ -20,9 +20,9 @@ NAME_CASES = [
     ("Rosaceae", "ROSA", True),
     ("Rosaceae", "r_sa", True),
     ("Rosaceae", "r%ae", True),
-    ("Tëst", "TËST", False),
-    ("Tëst", "TëST", True),
-    ("试验科", "试_科", True),
+    ("Żyto", "ŻYTO", True),
+    ("Żyto", "żyto", False),
+    ("ツバキ科", "ツ_キ科", True),
     ("a\\b", "\\", True),
     ("a%b", "\\%", False),
     ("", "", True),

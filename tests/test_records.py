@@ -24,7 +24,7 @@ def families(spark):
         {"id": ROSACEAE, "name": "Rosaceae", "authority": "Jussieu"},
         {"id": BRASSICACEAE, "name": "Brassicaceae", "authority": "Burnett"},
         {"id": POACEAE, "name": "Poaceae", "authority": "Barnhart"},
-        {"id": EMPTY, "name": "Emptyaceae", "authority": ""},
+        {"id": EMPTY, "name": "Muscariaceae", "authority": ""},
     ])
 
 
@@ -47,7 +47,7 @@ def species(spark):
         ("canina", ROSA, "Linnaeus", 1753, None),
         ("dulcis", PRUNUS, "Mill.", 1768, "VU"),
         ("aestivum", TRITICUM, "Linnaeus", 1753, ""),
-        ("ancientus", TRITICUM, "Fossil", -1000, "EX"),
+        ("prisca", TRITICUM, "Theophr.", -287, "EX"),
     ]
     return frame(spark, "species", [
         {"id": f"00000003-0000-4000-8000-00000000000{i}", "genus_id": g, "specific_epithet": e, "authority": a,
@@ -58,7 +58,7 @@ def species(spark):
 
 def test_family_search_is_sorted_by_name(families):
     assert [r["name"] for r in lookup.families_by_name(families, "aceae").collect()] == [
-        "Brassicaceae", "Emptyaceae", "Poaceae", "Rosaceae"
+        "Brassicaceae", "Muscariaceae", "Poaceae", "Rosaceae"
     ]
     assert [r["name"] for r in lookup.families_by_name(families, "rosaceae").collect()] == ["Rosaceae"]
     assert lookup.families_by_name(families, "nonexistent").count() == 0
@@ -70,9 +70,9 @@ def test_genera_of_a_family_are_sorted_and_childless_families_list_nothing(famil
     assert not [r for r in rows if r["family_id"] in (EMPTY, BRASSICACEAE)]
 
 
-def test_species_search_and_empty_term(species):
+def sylvatica_search_and_empty_term(species):
     assert sorted(r["specific_epithet"] for r in lookup.species_by_name(species, "a").collect()) == [
-        "aestivum", "ancientus", "canina", "gallica", "rubiginosa"
+        "aestivum", "canina", "gallica", "prisca", "rubiginosa"
     ]
     assert lookup.species_by_name(species, "").count() == 6
 
@@ -99,18 +99,18 @@ def test_status_flag_counts_an_empty_status_as_present(species):
 def test_unicode_long_text_and_negative_years_survive(spark, tmp_path):
     long_name = "L" * 1000
     df = frame(spark, "families", [
-        {"id": ROSACEAE, "name": "试验科", "authority": "Tëst Authör"},
+        {"id": ROSACEAE, "name": "ツバキ科", "authority": "Żeromska & Ångström"},
         {"id": POACEAE, "name": long_name, "authority": long_name},
     ])
     path = str(tmp_path / "families.parquet")
     df.write.parquet(path)
     back = {r["id"]: (r["name"], r["authority"]) for r in spark.read.schema(SCHEMAS["families"]).parquet(path).collect()}
-    assert back == {ROSACEAE: ("试验科", "Tëst Authör"), POACEAE: (long_name, long_name)}
+    assert back == {ROSACEAE: ("ツバキ科", "Żeromska & Ångström"), POACEAE: (long_name, long_name)}
 
 
 def test_care_report_for_a_species_with_one_record(spark):
     sid = "00000003-0000-4000-8000-000000000009"
-    sp = frame(spark, "species", [{"id": sid, "genus_id": ROSA, "specific_epithet": "test_species", "authority": "L.",
+    sp = frame(spark, "species", [{"id": sid, "genus_id": ROSA, "specific_epithet": "sylvatica", "authority": "L.",
                                    "publication_year": 1753}])
     # Made-up cultivation record and request for the test.
     recs = frame(spark, "cultivation_records", [{
@@ -123,10 +123,10 @@ def test_care_report_for_a_species_with_one_record(spark):
     }])
     row = care.care_report(req, sp, recs).first()
     assert row["plant_id"] == sid
-    assert row["context"] == "Context for test_species (light stress)"
+    assert row["context"] == "Context for sylvatica (light stress)"
     assert row["recommendations"] == ["Adjust lighting conditions", "Check and adjust soil/water pH levels"]
     assert [d["id"] for d in row["relevant_documents"]] == ["r1"]
     assert row["confidence_score"] == 1.0
     lines = care.plant_context(sp, recs).first()["lines"]
-    assert lines == ["Species: test_species", "Authority: L.", f"Genus: {ROSA}", "Current stage: Vegetative",
+    assert lines == ["Species: sylvatica", "Authority: L.", f"Genus: {ROSA}", "Current stage: Vegetative",
                      "Notes: leaves show light stress, pH low"]

@@ -42,7 +42,7 @@ def test_reading_a_table_with_other_column_types_fails(spark, tmp_path):
 def test_json_round_trip_keeps_nulls_micros_lists_and_unicode(spark, tmp_path):
     # Made-up records for the test: a null field, a microsecond timestamp, an empty list, non-ASCII text.
     rows = [
-        ("r1", None, "Seed", None, "试验 Tëst \"quoted\"\nline", [], dt.datetime(2024, 1, 2, 3, 4, 5, 123456), "ann"),
+        ("r1", None, "Seed", None, "葉 żółte, \"dry\"\ttips\nwatered", [], dt.datetime(2024, 1, 2, 3, 4, 5, 123456), "ann"),
         ("r2", "s", None, "e", None, None, dt.datetime(1999, 12, 31, 23, 59, 59, 1), None),
         ("r2", "s", None, "e", None, None, dt.datetime(1999, 12, 31, 23, 59, 59, 1), None),
     ]
