@@ -24,7 +24,8 @@ MIN_WORDS = 50
 LEAST = 2
 
 _SPACE = " \t\n\x0b\f\r"
-_LINE_END = r"(?<=[.,;:!?][ \n])|(?<=\n)"
+# The first look back rules most places out at once.
+_LINE_END = r"(?<=[ \n])(?<=[.,;:!?][ \n]|\n)"
 _WORD_START = r"(?<=\s)(?=\S)"
 #: A line with more characters is cut further, after every eight words.
 _LONG_LINE = 120
@@ -76,14 +77,14 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.inline(_once(_once(hashes, roll), begins)))
 
 
-def _runs(chunks: DataFrame, min_words: int) -> DataFrame:
+def _runs(chunks: DataFrame, min_words: int, made: list[str]) -> DataFrame:
     """``doc_id, first, size, source, source_first``: runs of lines whose chunks all stand side by side in one earlier place.
 
     A chunk is compared with its first copy in the corpus and, if its own text has it before, with the last one there. So
     a text that says the same over and over is one run.
     """
     several = chunks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    again = chunks.join(several, "key", "left_semi")
+    again = materialize(chunks.join(several, "key", "left_semi"), "repeated-chunks", made)
     earliest = again.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("source"))
     copies = again.join(earliest, "key").where(F.col("doc_id") != F.col("source.doc_id"))
     copies = copies.select("doc_id", "at", "chars", F.col("source.doc_id").alias("source"), (F.col("at") - F.col("source.at")).alias("shift"))
@@ -151,7 +152,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     made: list[str] = []
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
     chunks = materialize(_chunks(texts), "chunks", made)
-    runs = materialize(_runs(chunks, min_words), "chunk-runs", made)
+    runs = materialize(_runs(chunks, min_words, made), "chunk-runs", made)
     excerpts = materialize(_excerpts(texts, runs, min_words), "excerpts", made)
     here = excerpts.select(*[F.col(c).alias(c) for c in excerpts.columns])
     there = excerpts.select(F.col("doc_id").alias("source"), F.col("first").alias("source_first"), "size", *[F.col(c).alias(f"source_{c}") for c in ("before", "text", "after", "word")])
