@@ -1,4 +1,10 @@
-"""From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard, stage by stage."""
+"""From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard, stage by stage.
+
+Documents need ``doc_id, text, source, n_chars``. All other columns are carried along, whatever their names; only
+``shard`` is replaced in the end. The first stage drops null and empty texts, as they have no content, and rows
+without a ``doc_id``, as nothing could be said about them later. Of rows that repeat a ``doc_id``, one stays. An
+empty table gives an empty result.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +16,7 @@ from taxonspark.llm.jaccard_join import similar_groups
 from taxonspark.llm.mixing import mix_sources, mixed_texts
 from taxonspark.llm.quality_rules import apply_quality_rules, fit_content_lines
 from taxonspark.llm.string_tiling import find_leaks, without_leaks
-from taxonspark.session import new_output_dir
+from taxonspark.session import materialize, new_output_dir
 
 SHARDS = 40
 
@@ -23,13 +29,16 @@ def keep_content(spark: SparkSession, docs: DataFrame, dataset: str) -> DataFram
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, dataset: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    first = similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group of near copies, once if its row is repeated."""
+    first = similar_groups(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    first = materialize(first, "first-copies")
+    once = docs.join(first.where("rows = 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    repeated = docs.join(first.where("rows > 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return once.unionAll(repeated.dropDuplicates(["doc_id"]))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, dataset: str) -> DataFrame:
-    """Documents that give away no item of the dataset's benchmark."""
+    """Documents that give away no item of the dataset's benchmark. Items of one to four words remove nothing."""
     return without_leaks(docs, find_leaks(docs, spark.read.parquet(f"{dataset}/benchmark.parquet")))
 
 
@@ -40,7 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, dataset: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, dataset: str) -> DataFrame:
-    """The documents with the shard that each belongs to."""
+    """The documents with the shard that each belongs to. All rows of a document share one."""
     return sharding.assign_shards(docs, sharding.write_slot_map(docs, SHARDS, new_output_dir(spark, "slot-map")))
 
 

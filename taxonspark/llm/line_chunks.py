@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from taxonspark.llm.columns import unused
 from taxonspark.session import materialize, remove_own_outputs
 
 #: A repeated run of so many words is a passage.
@@ -183,14 +184,15 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     spans = repeated_passages(docs, min_words)
     own = Window.partitionBy("doc_id").orderBy("first", "last")
     reached = F.max("last").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    of, found = unused(docs, "_of", "_spans")
     # What an earlier span covers doesn't count again.
     fresh = spans.select("doc_id", F.greatest("first", F.coalesce(reached, F.lit(0))).alias("first"), "last").where("first < last")
-    gone = fresh.groupBy(F.col("doc_id").alias("_of")).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_spans"))
-    joined = docs.join(gone, docs["doc_id"] == gone["_of"], "left")
+    gone = fresh.groupBy(F.col("doc_id").alias(of)).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias(found))
+    joined = docs.join(gone, docs["doc_id"] == gone[of], "left")
 
     def rest(words: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0).cast("long")), F.transform("_spans", lambda s: s["last"].cast("long")))
-        ends = F.concat(F.transform("_spans", lambda s: s["first"].cast("long")), F.array(F.size(words).cast("long")))
+        starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(found, lambda s: s["last"].cast("long")))
+        ends = F.concat(F.transform(found, lambda s: s["first"].cast("long")), F.array(F.size(words).cast("long")))
         kept = F.zip_with(starts, ends, lambda a, b: F.array_join(F.slice(words, (a + 1).cast("int"), (b - a).cast("int")), ""))
         return F.array_join(kept, "")
 
@@ -199,8 +201,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     left = F.concat(indent, _once(F.split(F.substring(text, F.length(indent) + 1, F.length(text)), _WORD_START, -1), rest))
     # A text without words left is empty.
     left = F.when(left.rlike(r"\S"), left).otherwise("")
-    removed = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    removed = F.aggregate(found, F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
     return joined.select(
-        *[F.when(F.col("_spans").isNull(), docs[c]).otherwise(left).alias(c) if c == "text" else docs[c] for c in docs.columns if c != "words_removed"],
+        *[F.when(F.col(found).isNull(), docs[c]).otherwise(left).alias(c) if c == "text" else docs[c] for c in docs.columns if c != "words_removed"],
         F.coalesce(removed, F.lit(0)).cast("long").alias("words_removed"),
     )

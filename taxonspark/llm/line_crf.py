@@ -160,7 +160,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for a, b in zip(lines.at[:-1], lines.at[1:], strict=True)
             ]
             columns = [pa.array([r[k] for r in rows], pa.binary()) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*columns, part.column("label")], ["features", "length", "label"])
+            size = pa.array([len(f) + len(n) for f, n in rows], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), size, *columns, part.column("label")], ["doc_id", "bytes", "features", "length", "label"]
+            )
 
 
 def labelled_lines(

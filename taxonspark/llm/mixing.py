@@ -137,26 +137,72 @@ def mix_sources(
 
 
 def words_taken(spans: DataFrame, documents: DataFrame) -> DataFrame:
-    """Documents with ``taken``, the number of their words in the mixture, repeats counted."""
-    taken = spans.groupBy("doc_id").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
-    return documents.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
+    """Documents with ``taken``, the number of their words in the mixture, repeats counted, and ``shards``, those that they went to."""
+    taken = spans.groupBy("doc_id").agg(
+        F.sum(F.col("to_word") - F.col("from_word")).alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards")
+    )
+    none = F.array().cast("array<long>")
+    return documents.join(taken, "doc_id", "left").withColumns(
+        {"taken": F.coalesce("taken", F.lit(0)).cast("long"), "shards": F.coalesce("shards", none)}
+    )
+
+
+def _cut(words: Column, spans: Column) -> Column:
+    """The words under ``spans``, end to end."""
+    return F.array_join(
+        F.flatten(F.transform(spans, lambda s: F.slice(words, s["from_word"].cast("int") + 1, (s["to_word"] - s["from_word"]).cast("int")))), ""
+    )
+
+
+def _spaced_words(text: Column) -> Column:
+    """The words of a text, each with the white space after it."""
+    return F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
 
 
 def mixed_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` as the mixture has them: one row for each pass that takes words of a document.
 
-    The row keeps all columns, but its ``text`` holds only the words taken in that pass, in order and
-    with the white space that follows them. Texts taken whole stay as they are.
+    The row keeps all columns, whatever their names, but its ``text`` holds only the words taken in that
+    pass, in order and with the white space that follows them. Texts taken whole stay as they are.
+    Documents without words, or that no pass takes, have no row.
     """
     taken = spans.groupBy("doc_id", "pass").agg(
         F.array_sort(F.collect_list(F.struct("from_word", "to_word"))).alias("spans"),
         F.sum(F.col("to_word") - F.col("from_word")).alias("taken"),
     )
     passes = taken.groupBy("doc_id").agg(F.collect_list(F.struct("taken", "spans")).alias("passes"))
-    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    rows = docs.join(passes, "doc_id").withColumn("taken", F.explode("passes"))
-    cut = F.array_join(
-        F.flatten(F.transform("taken.spans", lambda s: F.slice(words, s["from_word"].cast("int") + 1, (s["to_word"] - s["from_word"]).cast("int")))), ""
+    row, text = F.col("row"), F.col("row")["text"].cast("string")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(passes, "doc_id").select("row", F.explode("passes").alias("turn"))
+    left = F.when(F.col("turn.taken") == word_count(text), text).otherwise(_cut(_spaced_words(text), F.col("turn.spans")))
+    return rows.select(*[left.alias(c) if c == "text" else row[c].alias(c) for c in docs.columns])
+
+
+def mixed_blocks(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The output shards themselves: ``shard, slot, source, text, doc_ids``, one row for each block drawn.
+
+    Within a shard, blocks follow each other by ``slot``, from 0 without gaps but for the last shard's end.
+    A block has the words of one source, from one document or several, each part ending with a line feed.
+    Rows come sorted within partitions, and no shard is split over two.
+    """
+    # A document's words are cut once for all of its blocks; only the pieces are shuffled again.
+    wanted = spans.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "slot", "from_word", "to_word")).alias("wanted"))
+    texts = docs.select("doc_id", "source", F.col("text").cast("string").alias("text")).join(wanted, "doc_id")
+
+    def pieces(words: Column) -> Column:
+        def piece(s: Column) -> Column:
+            return F.struct(
+                s["shard"].alias("shard"),
+                s["slot"].alias("slot"),
+                F.rtrim(_cut(words, F.array(s)), F.lit(" \t\n\x0b\f\r")).alias("part"),
+            )
+
+        return F.transform("wanted", piece)
+
+    split = F.get(F.transform(F.array(_spaced_words(F.col("text"))), pieces), F.lit(0))
+    parts = texts.select("doc_id", "source", F.inline(split))
+    blocks = parts.groupBy("shard", "slot").agg(
+        F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("doc_id", "part"))).alias("parts")
     )
-    text = F.when(F.col("taken.taken") == word_count(F.col("text")), F.col("text")).otherwise(cut)
-    return rows.withColumn("text", text).select(docs.columns)
+    whole = F.array_join(F.transform("parts", lambda p: F.concat(p["part"], F.lit("\n"))), "")
+    blocks = blocks.select("shard", "slot", "source", whole.alias("text"), F.col("parts.doc_id").alias("doc_ids"))
+    return blocks.repartition("shard").sortWithinPartitions("shard", "slot")

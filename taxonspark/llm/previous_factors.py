@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonspark.llm import bitmaps
+from taxonspark.llm.columns import unused
 from taxonspark.llm.rolling import hash_spans
 from taxonspark.llm.words import CHUNK_BYTES, hash_runs, mix, text_bytes, text_slices
 from taxonspark.session import materialize, remove_own_outputs
@@ -294,10 +295,11 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, keep_first: boo
     copies of each other at the same place, so with ``keep_first`` all of them keep their text.
     """
     spans = repeated_spans(docs, length, keep_first, bucket_stretches)
-    spans = spans.select(F.col("doc_id").alias("_of"), F.col("version").alias("_as"), F.col("spans").alias("_spans"))
+    of, version, found = unused(docs, "_of", "_as", "_spans")
+    spans = spans.select(F.col("doc_id").alias(of), F.col("version").alias(version), F.col("spans").alias(found))
     text = docs["text"].cast("string")
-    joined = docs.join(spans, docs["doc_id"].cast("long").eqNullSafe(F.col("_of")) & (F.xxhash64(text) == F.col("_as")), "left")
-    removed = F.coalesce(F.col("_spans"), F.array().cast("array<struct<start: bigint, end: bigint>>"))
+    joined = docs.join(spans, docs["doc_id"].cast("long").eqNullSafe(F.col(of)) & (F.xxhash64(text) == F.col(version)), "left")
+    removed = F.coalesce(F.col(found), F.array().cast("array<struct<start: bigint, end: bigint>>"))
     data = F.coalesce(text.cast("binary"), F.lit(b""))
     begins = F.concat(F.array(F.lit(0).cast("long")), F.transform(removed, lambda s: s["end"]))
     rests = F.zip_with(begins, F.transform(removed, lambda s: s["start"]), lambda a, b: F.struct(a.alias("a"), F.coalesce(b, F.octet_length(data).cast("long")).alias("b")))

@@ -55,9 +55,9 @@ def quality_scores(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, dataset: str) -> DataFrame:
-    """How many words a mixture of the sources by weight takes from each document."""
+    """How many words a mixture of the sources by weight takes from each document, and the output shards they go to."""
     spans, documents = mix_sources(_table(spark, dataset, "documents"))
-    return words_taken(spans, documents).select("doc_id", "size", "source_size", "target", "taken")
+    return words_taken(spans, documents).select("doc_id", "size", "source_size", "target", "taken", "shards")
 
 
 def shard_assignment(spark: SparkSession, dataset: str) -> DataFrame:

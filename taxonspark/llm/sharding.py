@@ -84,10 +84,14 @@ def read_slot_map(spark, map_dir: str, version: int) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame, slot_map: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """``docs`` with ``shard``. The map has ``slots`` rows, so each task gets a copy and no document moves."""
-    key = virtual_slot(F.col("doc_id"), slots)
-    small = F.broadcast(slot_map.select(F.col("virtual_slot").alias("_slot"), F.col("shard").alias("_shard")))
-    return docs.join(small, key == F.col("_slot")).withColumn("shard", F.col("_shard")).drop("_slot", "_shard")
+    """``docs`` with ``shard``, in place of any column of that name. Other columns stay, whatever their names.
+
+    The map has ``slots`` rows, so each task gets a copy and no document moves. Rows with equal ``doc_id``
+    share a shard, and so do those without one. An empty table gives an empty result.
+    """
+    rows = docs.select(virtual_slot(F.col("doc_id"), slots).alias("virtual_slot"), F.struct("*").alias("row"))
+    placed = rows.join(F.broadcast(slot_map.select("virtual_slot", "shard")), "virtual_slot")
+    return placed.select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "shard"], "shard")
 
 
 def shard_places(docs: DataFrame, slot_map: DataFrame, slots: int = SLOTS) -> DataFrame:

@@ -71,6 +71,32 @@ def tile(item: np.ndarray, text: np.ndarray, breaks: np.ndarray, min_tile: int =
     return in_item
 
 
+def _least_covered(n: int, min_coverage: float) -> int:
+    """The smallest number of ``n`` words that is ``min_coverage`` of them; 1 at least."""
+    share = np.arange(1, n + 1) / n
+    return int(np.searchsorted(share, min_coverage)) + 1
+
+
+def _rarest(seeds: np.ndarray, held_by: np.ndarray, size: int, min_coverage: float) -> np.ndarray:
+    """The seeds of which a document that covers an item must hold one.
+
+    ``seeds`` are the item's runs of ``size`` words in order, and ``held_by`` says how many documents hold each. The
+    commonest seeds are left out, as many as can't cover ``min_coverage`` of the item between them.
+    """
+    n = len(seeds) + size - 1
+    need = _least_covered(n, min_coverage)
+    if need > n:
+        return seeds[:0]
+    order = np.lexsort((seeds, -held_by))
+    rank = np.empty(len(seeds), np.int64)
+    rank[order] = np.arange(len(seeds))
+    # A word is covered as soon as the commonest seed over it counts.
+    covered = np.full(n, len(seeds))
+    for k in range(size):
+        covered[k : k + len(seeds)] = np.minimum(covered[k : k + len(seeds)], rank)
+    return np.unique(seeds[rank >= np.sort(covered)[need - 1]])
+
+
 def _items(min_tile: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,7 +104,7 @@ def _items(min_tile: int) -> Callable:
                 words, at = hash_words(part.column("text"), word_bytes=ALPHANUMERIC)
                 rows = [words[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
                 sizes = [max(1, min(len(w), min_tile)) for w in rows]
-                seeds = [np.unique(hash_runs(w, n)).view(np.int64) for w, n in zip(rows, sizes, strict=True)]
+                seeds = [hash_runs(w, n).view(np.int64) for w, n in zip(rows, sizes, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("item_id"), pa.array([w.tobytes() for w in rows], pa.binary()), pa.array(sizes, pa.int32()), pa.array(seeds, pa.list_(pa.int64()))],
                     ["item_id", "item_words", "seed_words", "seeds"],
@@ -87,6 +113,19 @@ def _items(min_tile: int) -> Callable:
     return run
 
 
+def _telling_seeds(min_coverage: float) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for size, found in zip(batch.column("seed_words").to_pylist(), batch.column("found").to_pylist(), strict=True):
+                found.sort(key=lambda s: s["at"])
+                seeds, held_by = (np.array([s[k] for s in found], np.int64) for k in ("seed", "held_by"))
+                kept.append(_rarest(seeds, held_by, size, min_coverage))
+            yield pa.RecordBatch.from_arrays([batch.column("item"), pa.array(kept, pa.list_(pa.int64()))], ["item", "seeds"])
+
+    return run
+
+
 def _passages(seeds: np.ndarray, sizes: list[int]) -> Callable:
     """Of each document, the words in runs of these sizes that the bitmap of seeds knows, with a zero between passages."""
 
@@ -133,8 +172,8 @@ def _tile_pairs(min_tile: int) -> Callable:
                 item, text = (np.frombuffer(x.as_py(), np.uint64) for x in (item, text))
                 covered.append(int(tile(item, text, text == 0, min(min_tile, len(item))).sum()))
                 total.append(len(item))
-            columns = [batch.column("doc_id"), batch.column("item_id"), pa.array(covered, pa.int64()), pa.array(total, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "covered_words", "item_words"])
+            columns = [batch.column("doc_id"), batch.column("item"), pa.array(covered, pa.int64()), pa.array(total, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item", "covered_words", "item_words"])
 
     return run
 
@@ -149,23 +188,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_tile: int = MIN_TILE,
     each have their own row.
 
     Documents are read once, while this function runs. Only their passages that may occur in an item are
-    stored and shuffled.
+    stored and shuffled. An item meets those documents only that hold one of its rarer runs, so a phrase
+    that many items and documents share pairs none of them.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _spaced(F.col("text")).alias("text"))
     tests = benchmark.select(F.col("item_id").cast("long").alias("item_id"), _spaced(F.col("text")).alias("text"))
-    items = tests.mapInArrow(_items(min_tile), "item_id long, item_words binary, seed_words int, seeds array<long>")
-    item_seeds = items.select("item_id", F.explode("seeds").alias("seed"))
+    made = tests.mapInArrow(_items(min_tile), "item_id long, item_words binary, seed_words int, seeds array<long>")
+    named = materialize(made.where(F.size("seeds") > 0).withColumn("item", F.sha2("item_words", 256)), "items")
+    items = named.drop("item_id").dropDuplicates(["item"])  # equal items are compared once
+    item_seeds = items.select("item", "seed_words", F.posexplode("seeds").alias("at", "seed"))
     known = bitmaps.build(item_seeds, "seed")
-    sizes = sorted(r["seed_words"] for r in items.where(F.size("seeds") > 0).select("seed_words").distinct().collect())
-    # Stored, as both joins below need it and it takes a pass over all texts.
+    sizes = sorted(r["seed_words"] for r in items.select("seed_words").distinct().collect())
+    # Stored, as the joins below need it and it takes a pass over all texts.
     passages = materialize(texts.mapInArrow(_passages(known, sizes), "doc_id long, passages binary, seeds array<long>"), "passages")
-    pairs = passages.select("doc_id", F.explode("seeds").alias("seed")).join(item_seeds, "seed").select("doc_id", "item_id").distinct()
-    both = pairs.join(passages.drop("seeds"), "doc_id").join(items.select("item_id", "item_words"), "item_id")
-    tiled = both.mapInArrow(_tile_pairs(min_tile), "doc_id long, item_id long, covered_words long, item_words long")
-    coverage = F.col("covered_words") / F.col("item_words")
-    return tiled.withColumn("coverage", coverage).where(F.col("coverage") >= min_coverage)
-
-
-def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The documents that give no test item away, with all their columns."""
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    held = passages.select("doc_id", F.explode("seeds").alias("seed"))
+    counts = held.groupBy("seed").agg(F.count("*").alias("held_by"))
+    found = item_seeds.join(counts, "seed", "left").groupBy("item", "seed_words").agg(
+        F.collect_list(F.struct("at", "seed", F.coalesce("held_by", F.lit(0)).alias("held_by"))).alias("found")
+    )
+    telling = found.mapInArrow(_telling_seeds(min_coverage), "item string, seeds array<long>").select("item", F.explode("seeds").alias("seed"))
+    pairs = held.join(telling, "seed").select("doc_id", "item").distinct()
+    both = pairs.join(passages.drop("seeds"), "doc_id").join(items.select("item", "item_words"), "item")
+    tiled = both.mapInArrow(_tile_pairs(min_tile), "doc_id long, item string, covered_words long, item_words long")
+    leaks = tiled.withColumn("coverage", F.col("covered_words") / F.col("item_words")).where(F.col("coverage") >= min_coverage)
+    return leaks.join(named.select("item", "item_id"), "item").select("doc_id", "item_id", "covered_words", "item_words", "coverage")
+
+
+def without_leaks(docs: DataFrame, leaks: DataFrame, min_item_words: int = MIN_TILE) -> DataFrame:
+    """The documents that give no test item away, with all their columns.
+
+    Items of fewer than ``min_item_words`` words remove nothing, as every text with such a word or phrase holds them.
+    """
+    telling = leaks.where(F.col("item_words") >= min_item_words).select("doc_id").distinct()
+    return docs.join(telling, "doc_id", "left_anti").select(docs.columns)

@@ -19,7 +19,6 @@ from taxonspark.llm.words import ALPHANUMERIC, hash_words, text_slices
 
 #: Terms are hashed to 2^22 slots.
 SLOT_BITS = 22
-MAX_TERMS = 4_000
 FACTORS = 8
 
 _MIN_DOCS = 4
@@ -66,7 +65,8 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, slot = _terms(part.column("text"))
             ends = np.searchsorted(text, np.arange(len(part) + 1))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(slot, pa.int32()))
-            yield pa.RecordBatch.from_arrays([lists, part.column("label")], ["terms", "label"])
+            size = pa.array(4 * np.diff(ends), pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), size, lists, part.column("label")], ["doc_id", "bytes", "terms", "label"])
 
 
 def fit_toxicity(
@@ -74,8 +74,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the labelled documents that aren't held out, ``limit`` of them at most.
 
-    Terms must be in ``_MIN_DOCS`` documents and pass a chi-square test against the label; the
-    ``MAX_TERMS`` that pass it best get weights. Without labelled documents every score is 0.5.
+    Every term that is in ``_MIN_DOCS`` documents and passes a chi-square test against the label gets
+    a weight. Without labelled documents every score is 0.5.
     """
     table = training_features(docs, labels, label, _slots, "terms array<int>, label int", limit)
     y = np.asarray(table.column("label"), dtype=np.float64)
@@ -87,8 +87,7 @@ def fit_toxicity(
     n = np.bincount(slot, minlength=1 << SLOT_BITS)
     share = (y.sum() + 0.5) / (len(y) + 1)
     chi = (np.bincount(slot, y[text], 1 << SLOT_BITS) - share * n) ** 2 / (share * (1 - share) * np.maximum(n * (1 - n / (len(y) + 1)), 1))
-    passed = np.flatnonzero((n >= _MIN_DOCS) & (chi >= _MIN_CHI_SQUARE))
-    terms = np.sort(passed[np.argsort(-chi[passed], kind="stable")[:MAX_TERMS]])
+    terms = np.flatnonzero((n >= _MIN_DOCS) & (chi >= _MIN_CHI_SQUARE))
 
     at = np.searchsorted(terms, slot)
     known = (at < len(terms)) & (np.append(terms, -1)[at] == slot)
