@@ -20,17 +20,20 @@ a delete that passes its checks and finds no children leaves it absent (deleted
 or not found). So existence at a position is the value left by the key's last
 such change before it, or the stored state: a "last value before" scan.
 
-Parent existence and child references couple the ranks. They are computed
-from the other ranks' outcomes (an as-of scan for parents; a running sum of
-+1/-1 reference deltas for children), and the whole batch is re-evaluated
-until those cross-rank facts stop changing. Every fact at a position depends
-only on earlier positions, so the iteration settles after as many rounds as
-the longest chain of cross-rank dependencies, usually two or three. All scans
+Parent existence and child references couple the ranks. The first round takes
+them from the stored tables. Each later round takes up only the keys for which
+they turned out otherwise, given the outcomes so far: it evaluates these keys
+again and corrects what the changes of their parents and children see (an as-of
+scan for parents; a running sum of +1/-1 reference deltas for children). All
+other keys are settled and are not evaluated, scanned or written again. Every fact at a
+position depends only on earlier positions, so this ends after as many rounds
+as the longest chain of cross-rank dependencies, usually two or three. All scans
 are the range-split scans of :mod:`taxonspark.operators.scan`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -158,115 +161,69 @@ def stored_state(tables: dict[str, DataFrame], ranks: set[str], with_children: b
     return Stored(keys, parents, base)
 
 
-def _stored_flag(df: DataFrame, stored: Stored, rank: Column, key: Column, out: str) -> DataFrame:
-    k = stored.keys.select(F.col("rank").alias("_sr"), F.col("key").alias("_sk"), F.col("_stored").alias(out))
-    return left_join_keyed(df, k, [(rank, k["_sr"]), (key, k["_sk"])]).drop("_sr", "_sk")
+# What the rounds need to know of a change; its content waits until the end.
+ROUND_COLUMNS = ("seq", "pos", "rank", "op", "cid", "cparent", "fixed")
 
 
-def evaluate(events: DataFrame, cross: DataFrame, stored: Stored, ranges: Ranges) -> DataFrame:
-    """Outcomes of every change, given the cross-rank facts (seq, parent_present, children_present).
+def with_stored_facts(events: DataFrame, stored: Stored) -> DataFrame:
+    """Add what the stored tables alone say about each change.
 
-    A change's own key is resolved exactly here by a scan over the key's changes.
+    ``own_stored`` and ``parent_stored``: the key and its parent are stored. ``parent_present`` and ``refs``:
+    the parent exists and so many children refer to the key at the change, if the batch alters neither.
+    """
+    def flagged(df: DataFrame, rank: Column, key: str, out: str) -> DataFrame:
+        k = stored.keys.select(F.col("rank").alias("_kr"), F.col("key").alias("_kk"), F.col("_stored").alias("_flag"))
+        joined = left_join_keyed(df, k, [(rank, k["_kr"]), (df[key], k["_kk"])])
+        return joined.withColumn(out, F.coalesce("_flag", F.lit(False))).drop("_kr", "_kk", "_flag")
+
+    e = flagged(events, F.col("rank"), "cid", "own_stored")
+    e = flagged(e, _parent_rank_col(F.col("rank")), "cparent", "parent_stored")
+    b = stored.base.select(F.col("rank").alias("_br"), F.col("key").alias("_bk"), "_base")
+    e = left_join_keyed(e, b, [(e["rank"], b["_br"]), (e["cid"], b["_bk"])])
+    return e.withColumn("parent_present", F.col("parent_stored")).withColumn(
+        "refs", F.coalesce("_base", F.lit(0)).cast("long")
+    ).drop("_br", "_bk", "_base")
+
+
+def evaluate(events: DataFrame, ranges: Ranges) -> DataFrame:
+    """Add ``outcome`` to every change, given ``own_stored``, ``parent_present`` and ``refs``.
+
+    A change's own key is resolved exactly here by a scan over the key's changes, so ``events`` holds all of them.
     """
-    e = events.join(cross, "seq", "left")
-    e = e.withColumn(
-        "parent_present", F.when(F.col("rank") == "family", F.lit(True)).otherwise(F.coalesce("parent_present", F.lit(False)))
-    ).withColumn("children_present", F.coalesce("children_present", F.lit(False)))
-    keyed = _stored_flag(e.where(F.col("cid").isNotNull()), stored, F.col("rank"), F.col("cid"), "_own_stored")
     ok = F.col("fixed").isNull()
-    candidate = F.when(ok & (F.col("op") == "insert") & F.col("parent_present"), F.lit(True)).when(
-        ok & (F.col("op") == "delete") & ~F.col("children_present"), F.lit(False)
+    parent = (F.col("rank") == "family") | F.col("parent_present")
+    children = F.col("refs") > 0
+    candidate = F.when(ok & (F.col("op") == "insert") & parent, F.lit(True)).when(
+        ok & (F.col("op") == "delete") & ~children, F.lit(False)
     )
-    keyed = keyed.withColumn("_cand", candidate)
+    keyed = events.where(F.col("cid").isNotNull()).withColumn("_cand", candidate)
     scanned = last_value_before(keyed, ["rank", "cid"], F.col("pos"), [F.col("pos")], "_cand", ranges, "_before")
-    exists = F.coalesce(F.col("_before"), F.col("_own_stored"), F.lit(False))
+    exists = F.coalesce("_before", "own_stored")
     outcome = (
         F.when(~ok, F.col("fixed"))
         .when(
             F.col("op") == "insert",
-            F.when(~F.col("parent_present"), F.lit("missing_parent"))
+            F.when(~parent, F.lit("missing_parent"))
             .when(exists, F.lit("duplicate_id"))
             .otherwise(F.lit("inserted")),
         )
         .when(
             F.col("op") == "update",
             F.when(~exists, F.lit("not_found"))
-            .when(~F.col("parent_present"), F.lit("missing_parent"))
+            .when(~parent, F.lit("missing_parent"))
             .otherwise(F.lit("updated")),
         )
         .otherwise(
             F.when(~exists, F.lit("not_found"))
-            .when(F.col("children_present"), F.lit("has_children"))
+            .when(children, F.lit("has_children"))
             .otherwise(F.lit("deleted"))
         )
     )
-    cols = [c for c in events.columns]
-    resolved = scanned.select(*cols, outcome.alias("outcome"))
-    unkeyed = events.where(F.col("cid").isNull()).select(*cols, F.col("fixed").alias("outcome"))
+    resolved = scanned.select(*events.columns, outcome.alias("outcome"))
+    unkeyed = events.where(F.col("cid").isNull()).select(*events.columns, F.col("fixed").alias("outcome"))
     return resolved.unionByName(unkeyed)
 
 
-def cross_facts(outcomes: DataFrame, stored: Stored, ranges: Ranges) -> DataFrame:
-    """Parent existence and child references at each change, from the outcomes of the others."""
-    success = outcomes.where(F.col("outcome").isin(*SUCCESS))
-    null_seq = F.lit(None).cast("long")
-
-    # Does the parent exist at the change? Last insert/delete of the parent key before it.
-    exist_changes = success.where(F.col("outcome") != "updated").select(
-        F.col("rank"), F.col("cid").alias("key"), "pos", (F.col("outcome") == "inserted").alias("_v"), null_seq.alias("seq")
-    )
-    parent_probes = outcomes.where(_needs_parent()).select(
-        _parent_rank_col(F.col("rank")).alias("rank"),
-        F.col("cparent").alias("key"),
-        "pos",
-        F.lit(None).cast("boolean").alias("_v"),
-        "seq",
-    )
-    scanned = last_value_before(
-        exist_changes.unionByName(parent_probes), ["rank", "key"], F.col("pos"), [F.col("pos")], "_v", ranges, "_before"
-    )
-    probed = _stored_flag(scanned.where(F.col("seq").isNotNull()), stored, F.col("rank"), F.col("key"), "_ps")
-    parent_present = probed.select(
-        "seq", F.coalesce(F.col("_before"), F.col("_ps"), F.lit(False)).alias("parent_present")
-    )
-
-    # Does a child refer to the key at the change? Stored references plus the
-    # running sum of +1/-1 deltas from the children's successful changes.
-    child_success = success.where(F.col("rank").isin("genus", "species"))
-    with_prev = previous_row(
-        child_success, ["rank", "cid"], F.col("pos"), [F.col("pos")], ["outcome", "cparent"], ranges, "_p"
-    )
-    prank = _parent_rank_col(F.col("rank"))
-    plus = with_prev.where(F.col("outcome") != "deleted").select(
-        prank.alias("rank"), F.col("cparent").alias("key"), "pos", F.lit(1).alias("_d"), null_seq.alias("seq")
-    )
-    minus_prev = with_prev.where(F.col("_p").isNotNull() & (F.col("_p.outcome") != "deleted")).select(
-        prank.alias("rank"), F.col("_p.cparent").alias("key"), "pos", F.lit(-1).alias("_d"), null_seq.alias("seq")
-    )
-    first = with_prev.where(F.col("_p").isNull()).select("rank", "cid", "pos")
-    sp = stored.parents.select(F.col("rank").alias("_r"), F.col("cid").alias("_c"), F.col("cparent").alias("_sp"))
-    minus_stored = first.join(sp, (first["rank"] == sp["_r"]) & (first["cid"] == sp["_c"]), "inner").select(
-        prank.alias("rank"), F.col("_sp").alias("key"), "pos", F.lit(-1).alias("_d"), null_seq.alias("seq")
-    )
-    child_probes = outcomes.where(_needs_children()).select(
-        "rank", F.col("cid").alias("key"), "pos", F.lit(0).alias("_d"), "seq"
-    )
-    deltas = _union([plus, minus_prev, minus_stored, child_probes])
-    summed = running_sum(deltas, ["rank", "key"], F.col("pos"), [F.col("pos"), F.col("_d")], "_d", ranges, "_refs")
-    probes = summed.where(F.col("seq").isNotNull())
-    b = stored.base.select(F.col("rank").alias("_br"), F.col("key").alias("_bk"), "_base")
-    probes = probes.join(b, (probes["rank"] == b["_br"]) & (probes["key"] == b["_bk"]), "left")
-    children_present = probes.select(
-        "seq", ((F.coalesce("_base", F.lit(0)) + F.col("_refs")) > 0).alias("children_present")
-    )
-    joined = outcomes.select("seq").join(parent_present, "seq", "left").join(children_present, "seq", "left")
-    return joined.select(
-        "seq",
-        F.coalesce("parent_present", F.lit(False)).alias("parent_present"),
-        F.coalesce("children_present", F.lit(False)).alias("children_present"),
-    )
-
-
 def _needs_parent() -> Column:
     return F.col("op").isin("insert", "update") & (F.col("rank") != "family") & F.col("fixed").isNull()
 
@@ -275,16 +232,79 @@ def _needs_children() -> Column:
     return (F.col("op") == "delete") & F.col("fixed").isNull()
 
 
-def initial_cross(events: DataFrame, stored: Stored) -> DataFrame:
-    """Cross-rank facts from the stored tables alone: the first guess of the iteration."""
-    e = _stored_flag(events, stored, _parent_rank_col(F.col("rank")), F.col("cparent"), "_ps")
-    b = stored.base.select(F.col("rank").alias("_br"), F.col("key").alias("_bk"), "_base")
-    e = left_join_keyed(e, b, [(e["rank"], b["_br"]), (e["cid"], b["_bk"])])
-    return e.select(
-        "seq",
-        (_needs_parent() & F.coalesce("_ps", F.lit(False))).alias("parent_present"),
-        (_needs_children() & (F.coalesce("_base", F.lit(0)) > 0)).alias("children_present"),
+def _asks() -> list[Column]:
+    """Which other key decides a change: what is asked about it, its rank and the key."""
+    parent, children = _needs_parent(), _needs_children()
+    return [
+        F.when(parent, F.lit("exists")).when(children, F.lit("children")),
+        F.when(parent, _parent_rank_col(F.col("rank"))).otherwise(F.col("rank")),
+        F.when(parent, F.col("cparent")).otherwise(F.col("cid")),
+    ]
+
+
+def reference_steps(again: DataFrame, stored: Stored, ranges: Ranges) -> DataFrame:
+    """Where the number of children of a key rises or falls, as (rank, key, pos, _d), when ``was`` gives way to ``outcome``.
+
+    ``again`` holds all changes of each key in it. The first success of a stored key takes back its stored references.
+    """
+    both = again.where(F.col("rank").isin("genus", "species")).select(
+        "rank", "cid", "cparent", "pos",
+        F.inline(F.array(
+            F.struct(F.lit(1).alias("_sign"), F.col("outcome").alias("_o")), F.struct(F.lit(-1).alias("_sign"), F.col("was").alias("_o"))
+        )),
     )
+    success = both.where(F.col("_o").isin(*SUCCESS))
+    with_prev = previous_row(
+        success, ["rank", "cid", "_sign"], F.col("pos"), [F.col("pos")], ["_o", "cparent"], ranges, "_p"
+    )
+    prank = _parent_rank_col(F.col("rank"))
+    plus = F.when(F.col("_o") != "deleted", F.struct(F.col("cparent").alias("key"), F.col("_sign").alias("_d")))
+    minus = F.when(F.col("_p._o") != "deleted", F.struct(F.col("_p.cparent").alias("key"), (-F.col("_sign")).alias("_d")))
+    moved = with_prev.select(prank.alias("rank"), "pos", F.inline(F.array_compact(F.array(plus, minus))))
+    first = success.groupBy("rank", "cid", "_sign").agg(F.min("pos").alias("pos"))
+    sp = stored.parents.select("rank", "cid", F.col("cparent").alias("key"))
+    taken_back = first.join(sp, ["rank", "cid"]).select(prank.alias("rank"), "pos", "key", (-F.col("_sign")).alias("_d"))
+    steps = moved.unionByName(taken_back).groupBy("rank", "key", "pos").agg(F.sum("_d").alias("_d"))
+    return steps.where("_d != 0")
+
+
+def corrected_facts(
+    again: DataFrame, find: Callable[[DataFrame], DataFrame], stored: Stored, ranges: Ranges, made: list[str]
+) -> DataFrame:
+    """Changes that see another parent or another number of children, now that ``again`` has other outcomes.
+
+    ``again`` holds all changes of each key in it, with the outcomes before in ``was``. ``find(keys)`` gives the present
+    changes that ask about any of ``keys``. ``in_doubt`` marks those whose own outcome may be another one now.
+    """
+    steps = _persist(reference_steps(again, stored, ranges), made)
+    exists = F.col("outcome").isin("inserted", "deleted")
+    parents = again.where((F.col("rank") != "species") & (exists | F.coalesce(F.col("was").isin("inserted", "deleted"), F.lit(False))))
+    keys = parents.select(F.lit("exists").alias("about"), "rank", F.col("cid").alias("key"))
+    keys = keys.unionByName(steps.select(F.lit("children").alias("about"), "rank", "key")).distinct()
+    about, rank, key = _asks()
+    own_row = F.struct(*STATE_COLUMNS).alias("_row")
+    asking = _persist(find(keys).select(about.alias("about"), rank.alias("rank"), key.alias("key"), "pos", own_row), made)
+    order = ["rank", "key"], F.col("pos"), [F.col("pos")]
+
+    # Does the parent exist at the change? Last insert or delete of the parent key before it.
+    existence = parents.where(exists).select(
+        "rank", F.col("cid").alias("key"), "pos", (F.col("outcome") == "inserted").alias("_v")
+    )
+    both = asking.where("about = 'exists'").drop("about").unionByName(existence, allowMissingColumns=True)
+    scanned = last_value_before(both, *order, "_v", ranges, "_before").where(F.col("_row").isNotNull())
+    present = F.coalesce("_before", "_row.parent_stored")
+    other_parent = scanned.where(present != F.col("_row.parent_present")).select(
+        F.col("_row").withField("parent_present", present).withField("in_doubt", F.lit(True)).alias("_row")
+    )
+
+    # How many children refer to the key at the change? The number before, plus the running sum of what differs.
+    both = asking.where("about = 'children'").drop("about").unionByName(steps, allowMissingColumns=True)
+    summed = running_sum(both, *order, "_d", ranges, "_more").where(F.col("_row").isNotNull() & (F.col("_more") != 0))
+    refs = F.col("_row.refs") + F.col("_more")
+    other_children = summed.select(
+        F.col("_row").withField("refs", refs).withField("in_doubt", (refs > 0) != (F.col("_row.refs") > 0)).alias("_row")
+    )
+    return other_parent.unionByName(other_children).select("_row.*")
 
 
 def _persist(df: DataFrame, made: list[str]) -> DataFrame:
@@ -315,9 +335,10 @@ def resolve(
     events = _persist(prepare_events(changes, pos), made)
     if not foreign_keys:
         ranks = {r["rank"] for r in events.select("rank").distinct().collect()}
-        stored = stored_state(tables, ranks, with_children=False)
-        free = events.select("seq", F.lit(True).alias("parent_present"), F.lit(False).alias("children_present"))
-        return settle(_persist(evaluate(events, free, stored, ranges or plan_ranges(events, F.col("pos"))), made))
+        known = with_stored_facts(events, stored_state(tables, ranks, with_children=False))
+        known = known.withColumn("parent_present", F.lit(True)).withColumn("refs", F.lit(0))
+        outcomes = evaluate(known, ranges or plan_ranges(events, F.col("pos")))
+        return settle(_persist(outcomes.select(*events.columns, "outcome"), made))
     present = events.agg(
         F.collect_set("rank").alias("ranks"), F.max(F.col("op") == "delete").alias("deletes")
     ).first()
@@ -334,32 +355,53 @@ def resolve(
     stored = stored_state(tables, ranks, with_children)
     ranges = ranges or plan_ranges(events, F.col("pos"))
     if single_rank:
-        cross = initial_cross(events, stored)
-        return settle(_persist(evaluate(events, cross, stored, ranges), made))
-    # Every round reads the stored keys, parents and child references; they
-    # are aggregated from the tables once and written to the shared folder.
-    stored = Stored(_persist(stored.keys, made), _persist(stored.parents, made), _persist(stored.base, made))
-    cross = _persist(initial_cross(events, stored), made)
-    # Each round settles at least the earliest position still in doubt, so the loop ends.
-    while True:
-        outcomes = _persist(evaluate(events, cross, stored, ranges), made)
-        outcomes_path = made[-1]
-        new_cross = _persist(cross_facts(outcomes, stored, ranges), made)
-        changed = (
-            new_cross.alias("n")
-            .join(cross.alias("o"), "seq")
-            .where(
-                (F.col("n.parent_present") != F.col("o.parent_present"))
-                | (F.col("n.children_present") != F.col("o.children_present"))
-            )
-            .limit(1)
-            .count()
-        )
-        if changed == 0:
-            remove_own_outputs(outcomes.sparkSession, [p for p in made if p != outcomes_path])
-            return outcomes
-        remove_own_outputs(outcomes.sparkSession, [outcomes_path])
-        cross = new_cross
+        outcomes = evaluate(with_stored_facts(events, stored), ranges)
+        return settle(_persist(outcomes.select(*events.columns, "outcome"), made))
+    settled = settle_in_rounds(events.select(*ROUND_COLUMNS), stored, ranges, made)
+    return settle(_persist(events.join(settled, "seq").select(*events.columns, "outcome"), made))
+
+
+# A change between rounds: what it is, what it sees of other keys, its outcome, and whether that may be another one now.
+STATE_COLUMNS = (*ROUND_COLUMNS, "own_stored", "parent_stored", "parent_present", "refs", "outcome", "in_doubt")
+
+
+def _newest(*frames: DataFrame) -> DataFrame:
+    """Each change as the last of the frames has it."""
+    row = F.struct(*STATE_COLUMNS).alias("_row")
+    versions = [f.select("seq", F.lit(i).alias("_version"), row) for i, f in enumerate(frames)]
+    return _union(versions).groupBy("seq").agg(F.max_by("_row", "_version").alias("_row")).select("_row.*")
+
+
+def _among(df: DataFrame, keys: DataFrame, on: list[Column]) -> DataFrame:
+    """Rows whose values of ``on`` are a row of ``keys``."""
+    named = [f"_on{i}" for i in range(len(on))]
+    keys = keys.toDF(*named)
+    return df.join(keys, reduce(lambda a, b: a & b, [value == keys[n] for value, n in zip(on, named)]), "left_semi")
+
+
+def settle_in_rounds(events: DataFrame, stored: Stored, ranges: Ranges, made: list[str]) -> DataFrame:
+    """``seq`` and final ``outcome`` of every change. Later rounds evaluate only keys that are still in doubt."""
+    # Every round reads the stored parents of the keys in doubt, so they are
+    # aggregated from the tables once and written to the shared folder.
+    stored = Stored(stored.keys, _persist(stored.parents, made), stored.base)
+    known = with_stored_facts(events, stored).withColumn("in_doubt", F.lit(False))
+    first = _persist(evaluate(known, ranges), made)
+    # ``later`` holds the changes that differ from the first round. It grows only by those found in doubt.
+    again = first.withColumn("was", F.lit(None).cast("string"))
+    later = _persist(corrected_facts(again, lambda keys: _among(first, keys, _asks()), stored, ranges, made), made)
+    while later.where("in_doubt").limit(1).count():
+        start = len(made)
+        own = [F.col("rank"), F.col("cid")]
+        keys = later.where("in_doubt").select(*own).distinct()
+        doubted = _newest(*[_among(df, keys, own) for df in (first, later)])
+        doubted = doubted.withColumnRenamed("outcome", "was").withColumn("in_doubt", F.lit(False))
+        again = _persist(evaluate(doubted, ranges), made)
+        states = (first, later, again)
+        corrected = corrected_facts(again, lambda keys: _newest(*[_among(df, keys, _asks()) for df in states]), stored, ranges, made)
+        later = _persist(_newest(later, again, corrected), made)
+        remove_own_outputs(events.sparkSession, made[start - 1 : -1])
+    changed = later.select("seq", "outcome")
+    return first.select("seq", "outcome").join(changed, "seq", "left_anti").unionByName(changed)
 
 
 # Table columns an accepted change writes, per rank: (table column, change column).

@@ -241,3 +241,20 @@ def dependent_chain(times: int) -> list[dict]:
 def test_long_chains_of_dependent_changes_settle(spark):
     batch = dependent_chain(4)
     assert outcomes(spark, batch, tables(spark)) == sequential_model.run(batch, [], [], [], [])
+
+
+def test_later_rounds_evaluate_only_keys_in_doubt(spark, monkeypatch):
+    """Of 40 changes, only a genus waits for a family of the same batch."""
+    evaluated = []
+    evaluate = ch.evaluate
+
+    def counted(events, ranges):
+        evaluated.append({r["cid"] for r in events.select("cid").collect()})
+        return evaluate(events, ranges)
+
+    monkeypatch.setattr(ch, "evaluate", counted)
+    unrelated = [change(i, "family", "update", FAM[0]) for i in range(38)]
+    batch = [*unrelated, change(50, "family", "insert", FAM[1]), change(51, "genus", "insert", GEN[1], FAM[1])]
+    t = tables(spark, **BASE)
+    assert outcomes(spark, batch, t) == {**{i: "updated" for i in range(38)}, 50: "inserted", 51: "inserted"}
+    assert evaluated == [{FAM[0], FAM[1], GEN[1]}, {GEN[1]}]
