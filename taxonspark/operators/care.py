@@ -97,32 +97,42 @@ def request_recommendations(requests: DataFrame, species: DataFrame, records: Da
     )
 
 
-def rank_notes(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """The notes that :func:`knowledge_search` finds, with their text: ``request_id, rank, record_id, score, notes``."""
+def scored_notes(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Each request's notes that hold a word of its query, with their score, number of words and part.
+
+    One species may hold a tenth of all notes, so notes are dealt to parts, and the requests, which are few, are
+    copied to each part.
+    """
     req = requests.where((F.col("max_documents") > 0) & (F.col("max_tokens") > 0)).select(
         "request_id", F.col("plant_id").alias("species_id"), F.array_distinct(words("query")).alias("_query"), "max_documents", "max_tokens"
     )
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(RANK_PARTS - 1).cast("long")))
+    asked = req.select("species_id").distinct().withColumn("_part", parts)
     docs = (
         records.where(F.col("notes").isNotNull())
-        .join(req.select("species_id").distinct(), "species_id", "left_semi")
         .select("species_id", F.col("id").alias("record_id"), "notes")
+        .withColumn("_part", F.pmod(F.xxhash64("record_id", "notes"), F.lit(RANK_PARTS)).cast("long"))
+        .join(asked, ["species_id", "_part"], "left_semi")
         .distinct()
         .withColumn("_found", words("notes"))
     )
     hits = F.size(F.array_intersect("_query", "_found"))
-    scored = (
-        docs.join(req, "species_id")
+    return (
+        docs.join(req.withColumn("_part", parts), ["species_id", "_part"])
         .withColumn("score", F.try_divide(hits, F.size("_query")).cast("double"))
         .where(F.col("score") > 0)
         .withColumn("_words", F.size("_found").cast("long"))
         .drop("_query", "_found", "species_id")
     )
-    # One species may hold a tenth of all notes. Each part of a request's notes is cut to the best
-    # max_documents first, so the last ranking sees a few times as many as are asked for.
+
+
+def rank_notes(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """The notes that :func:`knowledge_search` finds, with their text: ``request_id, rank, record_id, score, notes``."""
+    # Each part of a request's notes is cut to the best max_documents first,
+    # so the last ranking sees a few times as many as are asked for.
     order = [F.desc("score"), F.asc("record_id"), F.asc("notes")]
-    part = F.pmod(F.xxhash64("record_id", "notes"), F.lit(RANK_PARTS))
     in_part = F.row_number().over(Window.partitionBy("request_id", "_part").orderBy(*order))
-    best = scored.withColumn("_part", part).withColumn("_rank", in_part).where(F.col("_rank") <= F.col("max_documents"))
+    best = scored_notes(requests, records).withColumn("_rank", in_part).where(F.col("_rank") <= F.col("max_documents"))
     w = Window.partitionBy("request_id").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = best.withColumn("rank", F.row_number().over(w)).withColumn("_tokens", F.sum("_words").over(running))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from compare import differences, duckdb_rows
 from taxonspark.operators.cultivation import stage_timeline
 from taxonspark.operators.reports import status_history
@@ -44,7 +46,6 @@ def test_status_history_on_hand_made_rows(spark):
 
 
 def test_ranges_over_one_crowded_instant_take_few_passes(spark, monkeypatch):
-    from pyspark.sql import functions as F
 
     from taxonspark.operators import scan
 
@@ -54,7 +55,6 @@ def test_ranges_over_one_crowded_instant_take_few_passes(spark, monkeypatch):
 
 
 def test_name_matches_in_broadcast_chunks(spark, odd_dir):
-    from pyspark.sql import functions as F
 
     from taxonspark.operators.lookup import name_matches_families
 
@@ -70,7 +70,6 @@ def test_name_matches_in_broadcast_chunks(spark, odd_dir):
 
 
 def test_null_keys_spread_over_partitions_and_keep_join_results(spark):
-    from pyspark.sql import functions as F
 
     from taxonspark.operators.joins import left_join_keyed
 
@@ -93,3 +92,24 @@ def test_null_keys_spread_over_partitions_and_keep_join_results(spark):
     finally:
         for key, value in previous.items():
             spark.conf.set(key, value)
+
+
+def test_notes_of_one_species_are_scored_in_several_tasks(spark):
+    """Without a broadcast, the join of notes and requests still deals a busy species to many partitions."""
+    from taxonspark.operators import care
+
+    requests = spark.createDataFrame(
+        [("r", "rose", "water daily", 5, 1000)], "request_id string, plant_id string, query string, max_documents int, max_tokens int"
+    )
+    records = spark.range(400).selectExpr("cast(id as string) id", "'rose' species_id", "concat('water ', id) notes")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tasks = care.scored_notes(requests, records).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in tasks) == 400
+    assert len(tasks) > 4
