@@ -113,3 +113,14 @@ def test_notes_of_one_species_are_scored_in_several_tasks(spark):
             spark.conf.set(k, v)
     assert sum(r["count"] for r in tasks) == 400
     assert len(tasks) > 4
+
+
+def test_stage_timeline_of_one_crowded_instant(spark):
+    """All records share one instant, so their ids order them, and ranges of ten records cut through it."""
+    stages = ["Seedling", "Seedling", "Vegetative"]
+    rows = [(f"{i:03d}", "rose", stages[i // 4 % 3], dt.datetime(2024, 5, 1)) for i in range(120)]
+    records = spark.createDataFrame(rows, "id string, species_id string, growth_stage string, recorded_at timestamp")
+    spans = stage_timeline(records.withColumn("notes", F.lit(None).cast("string")), rows_per_range=10).orderBy("span_no").collect()
+    assert [(r["span_no"], r["growth_stage"], r["records"]) for r in spans] == [
+        (i + 1, "Vegetative" if i % 2 else "Seedling", 4 if i % 2 else 8) for i in range(20)
+    ]
