@@ -121,8 +121,10 @@ def _count_cells(ngram: int, percent: int) -> Callable:
                 if keys:
                     slots = np.concatenate(keys) & np.uint64(len(counts) - 1)
                     counts += np.bincount(slots.astype(np.int64), minlength=len(counts))
-        slots = np.flatnonzero(counts >= _LOCAL_COUNT)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+        # Unlike cells share slots by chance, the more the larger the partition. Only what exceeds that counts.
+        chance = counts.mean()
+        slots = np.flatnonzero(counts >= max(_LOCAL_COUNT, chance + 6 * np.sqrt(chance)))
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots] - int(chance))], ["slot", "n"])
 
     return run
 

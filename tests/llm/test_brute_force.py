@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from taxonspark.llm import mixing, sharding, string_tiling
+from taxonspark.llm import jaccard_join, mixing, sharding, string_tiling
 from taxonspark.llm.line_crf import LineModel, read_lines
 from taxonspark.llm.quality_rules import apply_quality_rules
 from taxonspark.llm.words import hash_runs
@@ -160,3 +160,13 @@ def test_models_learn_though_some_labelled_texts_are_very_long(spark):
     table = training_features(docs, labels, "quality", _features, "features binary, length binary, label int", max_bytes=64 * 1000)
     size = [len(f) + len(n) for f, n in zip(table.column("features").to_pylist(), table.column("length").to_pylist(), strict=True)]
     assert len(size) > 50 and max(size) <= 1000 and sum(size) <= 64 * 1000
+
+
+def test_unlike_cells_of_a_large_partition_do_not_count_as_frequent(monkeypatch):
+    """Texts of made-up words share one line; few slots stand for far more cells, as in a large file."""
+    monkeypatch.setattr(jaccard_join, "_COUNTER_BITS", 12)
+    line = " ".join(f"same{i}" for i in range(30))
+    texts = [" ".join(f"w{n}x{i}" for i in range(300)) + " " + line for n in range(200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    (counted,) = jaccard_join._count_cells(5, 75)(iter([batch]))
+    assert 10 <= counted.num_rows <= 100
