@@ -75,11 +75,14 @@ def closest_names(changes: DataFrame, families: DataFrame, genera: DataFrame, sp
         .where(F.col("closest_name").isNotNull())
         .distinct()
     )
-    left = sought.withColumn("_key", F.explode(_sought_keys(F.col("_name"))))
-    right = stored.withColumn("_key", F.explode(_stored_keys(F.col("closest_name"))))
+    # One number tells rank, genus and text apart, so that sorting seldom compares texts.
+    key = F.xxhash64("rank", "genus", "_key")
+    left = sought.withColumn("_key", F.explode(_sought_keys(F.col("_name")))).withColumn("_key", key)
+    right = stored.withColumn("_key", F.explode(_stored_keys(F.col("closest_name")))).withColumn("_key", key)
     distance = F.levenshtein("_name", "closest_name", MAX_EDITS)
+    # Each name has dozens of keys, far more than the size of its table suggests: too many to copy to every task.
     best = (
-        left.join(right, ["rank", "genus", "_key"])
+        left.join(right.hint("merge"), ["_key", "rank", "genus"])
         .select("seq", distance.alias("distance"), "closest_name")
         .where("distance >= 0")
         .groupBy("seq")

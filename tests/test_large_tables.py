@@ -39,3 +39,13 @@ def test_a_collector_of_thousands_of_frequent_species(spark):
     specimens = spark.createDataFrame(all_of_them + others, "collector string, species_id string")
     found = surveys.collected_together(specimens, 0.0001).collect()
     assert {(tuple(r["species"]), r["collectors"]) for r in found} == {(("s0", "s1"), 2), (("s2", "s3"), 2)}
+
+
+def test_keys_of_names_are_never_broadcast(spark):
+    """A name has dozens of keys, so a table that looks small would fill the memory of the driver."""
+    t = _tables(spark, "taxon_changes", "families", "genera", "species")
+    t["taxon_changes"] = spark.range(3).selectExpr("id seq", "'family' rank", "'insert' op", "'Rosacea' name", "'' parent_id").localCheckpoint()
+    t["families"] = spark.range(3).selectExpr("cast(id as string) id", "'Rosaceae' name").localCheckpoint()
+    plan = _plan(spelling.closest_names(t["taxon_changes"], t["families"], t["genera"], t["species"]))
+    joins = [line for line in plan if "Join [" in line and "_key" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins), joins
