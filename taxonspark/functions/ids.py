@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
-_BARE_HEX = r"^[0-9a-f]{32}\z"
+_BARE_HEX = r"^([0-9a-f]{8})([0-9a-f]{4})([0-9a-f]{4})([0-9a-f]{4})([0-9a-f]{12})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,17 +24,7 @@ def canonical_id(c: Column | str) -> Column:
     t = F.lower(F.trim(_col(c)))
     t = F.regexp_replace(t, r"^urn:uuid:", "")
     t = F.regexp_replace(t, r"^\{|\}\z", "")
-    return F.when(
-        t.rlike(_BARE_HEX),
-        F.concat_ws(
-            "-",
-            F.substring(t, 1, 8),
-            F.substring(t, 9, 4),
-            F.substring(t, 13, 4),
-            F.substring(t, 17, 4),
-            F.substring(t, 21, 12),
-        ),
-    ).otherwise(t)
+    return F.regexp_replace(t, _BARE_HEX, "$1-$2-$3-$4-$5")
 
 
 def is_valid_id(c: Column | str) -> Column:
@@ -44,5 +34,4 @@ def is_valid_id(c: Column | str) -> Column:
 
 def valid_canonical_id(c: Column | str) -> Column:
     """The canonical id when valid, else null; used as a join key."""
-    cid = canonical_id(c)
-    return F.when(cid.rlike(UUID_PATTERN), cid)
+    return F.nullif(F.regexp_extract(canonical_id(c), UUID_PATTERN, 0), F.lit(""))

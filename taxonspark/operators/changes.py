@@ -478,11 +478,12 @@ def mark_subtrees(changes: DataFrame, tables: dict[str, DataFrame], made: list[s
         columns = table.columns
         if rank:
             own = targets.where(F.col("rank") == rank).select(F.col("key").alias("_own"))
-            table = table.join(own, valid_canonical_id("id") == own["_own"], "left")
+            # Keys are columns before they are joined on: sorting would derive them at every comparison.
+            table = table.withColumn("_id", valid_canonical_id("id")).join(own, F.col("_id") == F.col("_own"), "left")
             gone = gone | F.col("_own").isNotNull()
         if parents is not None:
             above = parents.select(F.col("key").alias("_above"))
-            table = table.join(above, valid_canonical_id(parent_column) == above["_above"], "left")
+            table = table.withColumn("_parent", valid_canonical_id(parent_column)).join(above, F.col("_parent") == F.col("_above"), "left")
             gone = gone | F.col("_above").isNotNull()
         return table.select(*columns, gone.alias("_gone"))
 

@@ -49,3 +49,13 @@ def test_keys_of_names_are_never_broadcast(spark):
     plan = _plan(spelling.closest_names(t["taxon_changes"], t["families"], t["genera"], t["species"]))
     joins = [line for line in plan if "Join [" in line and "_key" in line]
     assert joins and all("SortMergeJoin" in line for line in joins), joins
+
+
+def test_subtrees_are_sorted_by_ready_keys(spark, no_broadcast):
+    """A key that is an expression would be derived again at every comparison."""
+    tables = _tables(spark, "families", "genera", "species", "specimens", "cultivation_records")
+    tables = {n: spark.range(3).selectExpr(*[f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in SCHEMAS[n]]).localCheckpoint() for n in tables}
+    batch = spark.range(3).selectExpr("'species' rank", "'delete' op", "cast(id as string) id")
+    for marked in changes.mark_subtrees(batch, tables, []).values():
+        sorts = [line for line in _plan(marked) if "Sort [" in line or "SortMergeJoin [" in line]
+        assert sorts and not any("regexp" in line for line in sorts), sorts
