@@ -26,6 +26,7 @@ from taxonspark.functions.dates import utc_day
 from taxonspark.functions.ids import canonical_id
 from taxonspark.operators.integrity import is_valid_stage
 from taxonspark.schemas import SCHEMAS, CULTIVATION_RECORDS
+from taxonspark.session import materialize
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -224,6 +225,18 @@ def row_hash(columns: list[str]) -> Column:
 SEEN_BUCKETS = 64
 
 
+def latest_statuses(status: DataFrame) -> DataFrame:
+    """Each row with its outcome in the last micro-batch that decided it.
+
+    Few rows have several versions. Those are told apart by their keys, so that no other row is shuffled for it.
+    """
+    version_of = F.struct("batch_id", "attempt")
+    revised = status.groupBy("_h").agg(F.max(version_of).alias("_last"), F.count("*").alias("_n")).where("_n > 1")
+    revised = materialize(revised.select("_h", "_last"), "revised")
+    current = status.join(revised, "_h", "left").where(F.col("_last").isNull() | (F.col("_last") == version_of))
+    return current.drop("_last", "batch_id", "attempt")
+
+
 def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate records as they stream in; append accepted ones and withdraw them on conflict.
 
@@ -250,12 +263,12 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
         # related to theirs without re-deriving ids over the whole history.
         rows = (
             batch.select(*RECORD_COLUMNS)
-            .distinct()
             .withColumn("_h", row_hash(RECORD_COLUMNS))
             .withColumn("_cid", canonical_id("id"))
             .withColumn("bucket", F.pmod(F.xxhash64("_cid"), F.lit(SEEN_BUCKETS)).cast("int"))
         )
         attempt = uuid.uuid4().hex
+        before = None
         if exists(session, seen_dir):
             # Earlier batches may hold repeated attempts; their rows are the same.
             before = (
@@ -265,17 +278,14 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
                 .drop("batch_id", "attempt")
                 .distinct()
             )
-            new = rows.join(before.select("_h"), "_h", "left_anti")
-        else:
-            before = None
-            new = rows
+            rows = rows.join(before.select("_h"), "_h", "left_anti")
         new_path = f"{seen_dir}/batch_id={batch_id}/attempt={attempt}"
-        # Gathered by bucket first, so a micro-batch leaves one file in each and not one per task.
-        new.repartition("bucket").write.partitionBy("bucket").parquet(new_path)
-        new = session.read.schema(new.schema).parquet(new_path)
-        touched = new.select("_cid").where(F.col("_cid").isNotNull()).distinct()
-        everything = new if before is None else before.unionByName(new)
-        related = everything.join(touched, "_cid", "left_semi").unionByName(new.where(F.col("_cid").isNull()))
+        # Gathered by bucket first, so a micro-batch leaves one file in each and not one per task. Equal rows meet there too.
+        rows.repartition("bucket").distinct().write.partitionBy("bucket").parquet(new_path)
+        related = new = session.read.schema(rows.schema).parquet(new_path)
+        if before is not None:
+            touched = new.select("_cid").where(F.col("_cid").isNotNull()).distinct()
+            related = new.unionByName(before.join(touched, "_cid", "left_semi"))
         decided = classify_records(related.drop("_cid", "_h", "bucket"), None).withColumn("_h", row_hash(RECORD_COLUMNS))
         decided.write.parquet(f"{status_dir}/batch_id={batch_id}/attempt={attempt}")
 
@@ -290,9 +300,8 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
     if not exists(spark, status_dir):
         return spark.createDataFrame([], "outcome string, rows long")
     status_schema = StructType(list(CULTIVATION_RECORDS.fields)).add("outcome", "string").add("_h", "string")
-    status = spark.read.schema(status_schema.add("batch_id", "long").add("attempt", "string")).parquet(status_dir).drop("attempt")
-    latest = status.groupBy("_h").agg(F.max_by(F.struct(*RECORD_COLUMNS, "outcome"), F.col("batch_id")).alias("_s"))
-    current = latest.select("_h", *[F.col(f"_s.{c}").alias(c) for c in (*RECORD_COLUMNS, "outcome")])
+    status = spark.read.schema(status_schema.add("batch_id", "long").add("attempt", "string")).parquet(status_dir)
+    current = latest_statuses(status)
     # The accepted and quarantined rows are written as a snapshot per last micro-batch. A snapshot
     # without its mark was cut short; the next run writes another beside it.
     version = status.agg(F.max("batch_id")).first()[0]

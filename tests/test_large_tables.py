@@ -59,3 +59,12 @@ def test_subtrees_are_sorted_by_ready_keys(spark, no_broadcast):
     for marked in changes.mark_subtrees(batch, tables, []).values():
         sorts = [line for line in _plan(marked) if "Sort [" in line or "SortMergeJoin [" in line]
         assert sorts and not any("regexp" in line for line in sorts), sorts
+
+
+def test_latest_statuses_shuffle_no_records(spark):
+    """Made-up statuses: one row was decided twice, the second time by two attempts."""
+    rows = [("a", "inserted", 0, "x"), ("b", "inserted", 0, "x"), ("b", "duplicate_id", 1, "y"), ("b", "duplicate_id", 1, "z")]
+    status = spark.createDataFrame(rows, "_h string, outcome string, batch_id long, attempt string")
+    latest = cultivation.latest_statuses(status)
+    assert sorted(map(tuple, latest.collect())) == [("a", "inserted"), ("b", "duplicate_id")]
+    assert not any("Exchange hashpartitioning" in line for line in _plan(latest))
