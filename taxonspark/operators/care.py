@@ -97,9 +97,23 @@ def request_recommendations(requests: DataFrame, species: DataFrame, records: Da
     )
 
 
-def scored_notes(requests: DataFrame, records: DataFrame) -> DataFrame:
+def _best_alike(docs: DataFrame) -> DataFrame:
+    """Of notes that hold the same asked words, those that can be among the best of a request about their species.
+
+    They have the same score for every request, so the first ones go first in each. One species may hold a tenth of all
+    notes and be asked about most, so each part's notes are cut before all parts meet.
+    """
+    order = ["record_id", "notes"]
+    for group in (["species_id", "_part", "_held"], ["species_id", "_held"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        docs = docs.withColumn("_place", place).where(F.col("_place") <= F.col("_most"))
+    return docs.drop("_place", "_most")
+
+
+def scored_notes(requests: DataFrame, records: DataFrame, best_only: bool = False) -> DataFrame:
     """Each request's notes that hold a word of its query, with their score, number of words and part.
 
+    With ``best_only``, most notes that can't be among a request's best ``max_documents`` are left out before they meet it.
     One species may hold a tenth of all notes, so notes are dealt to parts, and the requests, which are few, are
     copied to each part.
     """
@@ -107,22 +121,28 @@ def scored_notes(requests: DataFrame, records: DataFrame) -> DataFrame:
         "request_id", F.col("plant_id").alias("species_id"), F.array_distinct(words("query")).alias("_query"), "max_documents", "max_tokens"
     )
     parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(RANK_PARTS - 1).cast("long")))
-    asked = req.select("species_id").distinct().withColumn("_part", parts)
+    asked = req.select("species_id", "max_documents", F.explode("_query").alias("_word")).groupBy("species_id")
+    asked = asked.agg(F.collect_set("_word").alias("_asked"), F.max("max_documents").alias("_most")).withColumn("_part", parts)
     docs = (
         records.where(F.col("notes").isNotNull())
         .select("species_id", F.col("id").alias("record_id"), "notes")
         .withColumn("_part", F.pmod(F.xxhash64("record_id", "notes"), F.lit(RANK_PARTS)).cast("long"))
-        .join(asked, ["species_id", "_part"], "left_semi")
+        .join(asked.select("species_id", "_part"), ["species_id", "_part"], "left_semi")
         .distinct()
         .withColumn("_found", words("notes"))
+        .join(asked, ["species_id", "_part"])
+        .withColumn("_held", F.array_sort(F.array_intersect("_found", "_asked")))
+        .where(F.size("_held") > 0)
+        .withColumn("_words", F.size("_found").cast("long"))
+        .drop("_found", "_asked")
     )
-    hits = F.size(F.array_intersect("_query", "_found"))
+    hits = F.size(F.array_intersect("_query", "_held"))
+    docs = _best_alike(docs) if best_only else docs.drop("_most")
     return (
         docs.join(req.withColumn("_part", parts), ["species_id", "_part"])
         .withColumn("score", F.try_divide(hits, F.size("_query")).cast("double"))
         .where(F.col("score") > 0)
-        .withColumn("_words", F.size("_found").cast("long"))
-        .drop("_query", "_found", "species_id")
+        .drop("_query", "_held", "species_id")
     )
 
 
@@ -132,7 +152,7 @@ def rank_notes(requests: DataFrame, records: DataFrame) -> DataFrame:
     # so the last ranking sees a few times as many as are asked for.
     order = [F.desc("score"), F.asc("record_id"), F.asc("notes")]
     in_part = F.row_number().over(Window.partitionBy("request_id", "_part").orderBy(*order))
-    best = scored_notes(requests, records).withColumn("_rank", in_part).where(F.col("_rank") <= F.col("max_documents"))
+    best = scored_notes(requests, records, best_only=True).withColumn("_rank", in_part).where(F.col("_rank") <= F.col("max_documents"))
     w = Window.partitionBy("request_id").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = best.withColumn("rank", F.row_number().over(w)).withColumn("_tokens", F.sum("_words").over(running))

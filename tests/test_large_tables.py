@@ -68,3 +68,16 @@ def test_latest_statuses_shuffle_no_records(spark):
     latest = cultivation.latest_statuses(status)
     assert sorted(map(tuple, latest.collect())) == [("a", "inserted"), ("b", "duplicate_id")]
     assert not any("Exchange hashpartitioning" in line for line in _plan(latest))
+
+
+def test_requests_meet_only_notes_that_can_be_among_their_best(spark):
+    requests = spark.createDataFrame(
+        [("r", "rose", "water daily", 5, 1000), ("s", "rose", "prune", 2, 1000)],
+        "request_id string, plant_id string, query string, max_documents int, max_tokens int",
+    )
+    notes = "case when id % 100 = 7 then 'daily water' when id % 2 = 0 then 'water' else 'prune' end notes"
+    records = spark.range(400).selectExpr("lpad(id, 3, '0') id", "'rose' species_id", notes)
+    met = care.scored_notes(requests, records, best_only=True).groupBy("request_id").count().collect()
+    assert {r["request_id"]: r["count"] for r in met} == {"r": 9, "s": 5}
+    best = care.knowledge_search(requests, records).orderBy("request_id", "rank").collect()
+    assert [r["record_id"] for r in best] == ["007", "107", "207", "307", "000", "001", "003"]
