@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxonspark.functions.ids import canonical_id, is_valid_id, valid_canonical_id
@@ -170,35 +170,28 @@ LOAD_ORDER = (
 
 
 def _classify(rows: DataFrame, required: tuple[str, ...], id_columns: tuple[str, ...]) -> DataFrame:
-    """Distinct rows with the outcome their own fields decide (null when they pass)."""
+    """Rows with the outcome their own fields decide (null when they pass)."""
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()
     invalid = F.lit(False)
     for c in id_columns:
         invalid = invalid | (F.col(c).isNotNull() & ~is_valid_id(c))
-    return rows.distinct().withColumn(
-        "outcome", F.when(missing, F.lit("missing_required")).when(invalid, F.lit("invalid_id"))
-    )
+    return rows.withColumn("outcome", F.when(missing, F.lit("missing_required")).when(invalid, F.lit("invalid_id")))
 
 
 def _mark_duplicates(rows: DataFrame) -> DataFrame:
-    """Rows still unrejected that share a canonical id with another such row become duplicate_id."""
-    rows = rows.withColumn("_cid", canonical_id("id"))
-    shared = (
-        rows.where(F.col("outcome").isNull())
-        .groupBy("_cid")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("_cid", F.lit(True).alias("_dup"))
-    )
-    return (
-        rows.join(shared, "_cid", "left")
-        .withColumn(
-            "outcome", F.when(F.col("outcome").isNull() & F.col("_dup"), F.lit("duplicate_id")).otherwise(F.col("outcome"))
-        )
-        .drop("_dup")
-    )
+    """Distinct rows; those still unrejected that share a canonical id with another such row become duplicate_id.
+
+    Rows are shuffled once for both, by canonical id. Rejected rows share theirs with nobody, so their content spreads them.
+    """
+    passed = F.col("outcome").isNull()
+    place = F.when(passed, F.col("_cid")).otherwise(F.xxhash64(*rows.columns).cast("string"))
+    rows = rows.withColumn("_cid", canonical_id("id")).withColumn("_place", place).repartition("_place").distinct()
+    sharing = F.count("*").over(Window.partitionBy("_place"))
+    return rows.withColumn("_n", sharing).withColumn(
+        "outcome", F.when(passed & (F.col("_n") > 1), F.lit("duplicate_id")).otherwise(F.col("outcome"))
+    ).drop("_place", "_n")
 
 
 def _mark_orphans(rows: DataFrame, column: str, parent_keys: DataFrame, outcome: str = "missing_parent") -> DataFrame:
@@ -326,7 +319,7 @@ def classify_records(records: DataFrame, reading_keys: DataFrame | None) -> Data
         | ~is_valid_id("species_id")
         | (F.col("environment_id").isNotNull() & ~is_valid_id("environment_id"))
     )
-    rows = records.distinct().withColumn(
+    rows = records.withColumn(
         "outcome",
         F.when(missing, F.lit("missing_required"))
         .when(invalid, F.lit("invalid_id"))

@@ -81,3 +81,9 @@ def test_requests_meet_only_notes_that_can_be_among_their_best(spark):
     assert {r["request_id"]: r["count"] for r in met} == {"r": 9, "s": 5}
     best = care.knowledge_search(requests, records).orderBy("request_id", "rank").collect()
     assert [r["record_id"] for r in best] == ["007", "107", "207", "307", "000", "001", "003"]
+
+
+def test_records_are_shuffled_once_to_find_copies_and_shared_ids(spark, no_broadcast):
+    columns = [f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in SCHEMAS["cultivation_records"]]
+    plan = _plan(classify_records(spark.range(3).selectExpr(*columns).localCheckpoint(), None))
+    assert sum("Exchange hashpartitioning" in line for line in plan) == 1, plan
