@@ -31,10 +31,16 @@ NGRAM = 5
 PERCENT = 75
 #: Shingles that one side of a tile holds, about; larger groups are split over several tiles.
 TILE_SHINGLES = 2_000_000
+#: Shingles whose cells are looked through together, about. A set looks for partners by a third of its cells or so.
+BUCKET_SHINGLES = 1_000_000
 
+_PAIR = np.dtype([("cell", "<u4"), ("set_id", "<i8")])
+_BUCKET_ROW = 256  # pairs in one row of a bucket, about
 _COUNTER_BITS = 22
 _LOCAL_COUNT = 8  # cells seen less often in a task are not rare by chance, but harmless
 _FREQUENT = 32
+_PAIRS = 1 << 16  # pairs of sketches to gather before they are compared
+_SKETCH_WORDS = 1 << 20  # 64-bit words of sketches compared at once
 
 
 def shingle_sets(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,8 +150,22 @@ def _describe(ngram: int) -> Callable:
     return run
 
 
-def _find_cells(frequent: np.ndarray, ngram: int, percent: int) -> Callable:
+def _deal(ids: list[np.ndarray], cells: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """One row per bucket with its pairs of cell and set, as bytes."""
+    cell, bucket = np.divmod(np.concatenate(cells), np.uint64(buckets))
+    pairs = np.empty(len(cell), _PAIR)
+    # Within a bucket 32 bits tell cells apart. The few that they don't only bring sets together in vain.
+    pairs["cell"], pairs["set_id"] = cell.astype(np.uint32), np.concatenate(ids)
+    bucket = bucket.astype(np.int64)
+    ends = np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets)))) * _PAIR.itemsize
+    data = pa.py_buffer(pairs[np.argsort(bucket)].tobytes())
+    rows = pa.Array.from_buffers(pa.binary(), buckets, [None, pa.py_buffer(ends.astype(np.int32).tobytes()), data])
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), rows], ["bucket", "pairs"])
+
+
+def _find_cells(frequent: np.ndarray, ngram: int, percent: int, buckets: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, cells = [], []
         for batch in batches:
             for part in text_slices(batch):
                 shingles, at = shingle_sets(part.column("text"), ngram)
@@ -154,13 +174,57 @@ def _find_cells(frequent: np.ndarray, ngram: int, percent: int) -> Callable:
                     if b > a and (i := _set_id(shingles[a:b])) not in found:
                         found[i] = _signatures(shingles[a:b], frequent, percent)
                 if found:
-                    ids = np.repeat(np.array(list(found), np.int64), [len(c) for c in found.values()])
-                    cells = np.concatenate(list(found.values())).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(cells)], ["set_id", "cell"])
+                    ids.append(np.repeat(np.array(list(found), np.int64), [len(c) for c in found.values()]))
+                    cells.append(np.concatenate(list(found.values())))
+                if sum(map(len, cells)) >= _BUCKET_ROW * buckets:
+                    yield _deal(ids, cells, buckets)
+                    ids, cells = [], []
+        if cells:
+            yield _deal(ids, cells, buckets)
 
     return run
 
 
+def _binary_data(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values of a binary column without nulls, end to end, and where each starts (with a final end)."""
+    column = column.cast(pa.large_binary())
+    _, offsets_buffer, data = column.buffers()
+    offsets = np.frombuffer(offsets_buffer, np.int64)[column.offset : column.offset + len(column) + 1]
+    data = np.empty(0, np.uint8) if data is None else np.frombuffer(data, np.uint8)
+    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _share_cells(parts: list[np.ndarray]) -> pa.RecordBatch:
+    """The sets of each cell that several sets have, with the smallest of them as their center."""
+    pairs = np.concatenate(parts).view(_PAIR)
+    cells = pairs["cell"].copy()
+    order = np.argsort(cells)
+    cells, ids = cells[order], pairs["set_id"][order]
+    starts = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1])))
+    sizes = np.diff(starts, append=len(ids))
+    center = np.minimum.reduceat(ids, starts)
+    shared = center < np.maximum.reduceat(ids, starts)
+    found = [pa.array(np.repeat(center[shared], sizes[shared])), pa.array(ids[np.repeat(shared, sizes)])]
+    return pa.RecordBatch.from_arrays(found, ["center", "set_id"])
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each center, from batches in which a bucket's rows stand together."""
+    held, parts = None, []
+    for batch in batches:
+        buckets = batch.column("bucket").to_numpy()
+        data, at = _binary_data(batch.column("pairs"))
+        starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+        for a, b in zip(starts, [*starts[1:], len(buckets)], strict=True):
+            if buckets[a] != held:
+                if sum(map(len, parts)):
+                    yield _share_cells(parts)
+                held, parts = buckets[a], []
+            parts.append(data[at[a] : at[b]])
+    if sum(map(len, parts)):
+        yield _share_cells(parts)
+
+
 def _wanted_sets(wanted: np.ndarray, ngram: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,45 +237,81 @@ def _wanted_sets(wanted: np.ndarray, ngram: int) -> Callable:
     return run
 
 
-def _tiles(batches: Iterator[pa.RecordBatch], data: str) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """Each tile's center and its members' ids, roots and data, from batches in which a tile's rows stand together."""
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """The ids and shingles of each tile's members, from batches in which a tile's rows stand together."""
     held, members = None, []
     for batch in batches:
         keys = zip(*(batch.column(c).to_pylist() for c in ("center", "tile")), strict=True)
-        rows = zip(batch.column("set_id").to_pylist(), batch.column("root").to_pylist(), batch.column(data), strict=True)
-        for key, (i, root, row) in zip(keys, rows, strict=True):
+        rows = zip(batch.column("set_id").to_pylist(), batch.column("shingles"), strict=True)
+        for key, (i, row) in zip(keys, rows, strict=True):
             if key != held:
                 if len(members) > 1:
-                    ids, roots, found = zip(*members, strict=True)
-                    yield held[0], np.array(ids), np.array(roots), list(found)
+                    yield tuple(map(list, zip(*members, strict=True)))
                 held, members = key, []
-            members.append((i, root, np.frombuffer(row.as_py(), np.uint64)))
+            members.append((i, np.frombuffer(row.as_py(), np.uint64)))
     if len(members) > 1:
-        ids, roots, found = zip(*members, strict=True)
-        yield held[0], np.array(ids), np.array(roots), list(found)
+        yield tuple(map(list, zip(*members, strict=True)))
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end where a tile does."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if len(batch):
+            center, tile = (batch.column(c).to_numpy() for c in ("center", "tile"))
+            others = np.flatnonzero((center != center[-1]) | (tile != tile[-1]))
+            start = int(others[-1]) + 1 if len(others) else 0
+            if start:
+                yield pa.concat_batches([*held, batch.slice(0, start)])
+                held = []
+            held.append(batch.slice(start))
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _close_sketches(percent: int) -> Callable:
     """Members of each tile with a partner that has another root and a bit sketch close enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for center, ids, roots, rows in _tiles(batches, "sketch"):
-            sizes = np.array([r[-1] for r in rows], np.int64)
-            widths = np.array([len(r) - 1 for r in rows])
+        for batch in _whole_tiles(batches):
+            center, tile, ids, roots = (batch.column(c).to_numpy() for c in ("center", "tile", "set_id", "root"))
+            data, at = _binary_data(batch.column("sketch"))
+            words, first, widths = data.view(np.uint64), at[:-1] // 8, np.diff(at) // 8 - 1
+            sizes = words[first + widths].astype(np.int64)
+            new = np.concatenate(([False], (center[1:] != center[:-1]) | (tile[1:] != tile[:-1])))
+            group = np.cumsum(new)
+            order = np.lexsort((sizes, group))
+            center, ids, roots, first, widths, sizes = (x[order] for x in (center, ids, roots, first, widths, sizes))
             hit = np.zeros(len(ids), bool)
-            for w in np.unique(widths).tolist():
-                own = np.flatnonzero(widths == w)
-                # Partners are as wide or twice as wide; a sketch folded in half is one of half the width.
-                others = np.flatnonzero((widths == w) | (widths == 2 * w))
-                sketches = np.stack([r[:w] ^ r[w:-1] if len(r) > w + 1 else r[:w] for r in (rows[i] for i in others)])
-                for i in own:
-                    apart = np.bitwise_count(rows[i][:w] ^ sketches).sum(axis=1, dtype=np.int64)
-                    n, m = sizes[i], sizes[others]
-                    near = ((100 + percent) * apart <= (100 - percent) * (n + m)) & (roots[others] != roots[i])
-                    near &= 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
-                    hit[i] |= near.any()
-                    hit[others[near]] = True
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(hit.sum(), center)), pa.array(ids[hit])], ["center", "set_id"])
+
+            def compare(i: np.ndarray, j: np.ndarray) -> None:
+                open_ = ~(hit[i] & hit[j])
+                i, j = i[open_], j[open_]
+                for w, wide in {*zip(widths[i].tolist(), widths[j].tolist(), strict=True)}:
+                    own = np.flatnonzero((widths[i] == w) & (widths[j] == wide))
+                    step = max(1, _SKETCH_WORDS // wide)
+                    for k in range(0, len(own), step):
+                        a, b = i[own[k : k + step]], j[own[k : k + step]]
+                        # A sketch folded in half is one of half the width.
+                        folded = np.bitwise_xor.reduce(words[first[b][:, None] + np.arange(wide)].reshape(len(b), -1, w), axis=1)
+                        apart = np.bitwise_count(words[first[a][:, None] + np.arange(w)] ^ folded).sum(axis=1, dtype=np.int64)
+                        near = (100 + percent) * apart <= (100 - percent) * (sizes[a] + sizes[b])
+                        hit[a[near]] = hit[b[near]] = True
+
+            # Members stand by size, so once a partner is too large for one, all later ones are.
+            i, apart_by, pairs = np.arange(len(ids)), 1, []
+            while len(i):
+                i = i[i + apart_by < len(ids)]
+                j = i + apart_by
+                fits = (group[i] == group[j]) & (100 * sizes[i] >= percent * sizes[j])
+                i, j = i[fits], j[fits]
+                worth = (roots[i] != roots[j]) & ~(hit[i] & hit[j])
+                pairs.append((i[worth], j[worth]))
+                apart_by += 1
+                if not len(i) or sum(len(p[0]) for p in pairs) >= _PAIRS or len(pairs) >= 1000:
+                    compare(*map(np.concatenate, zip(*pairs, strict=True)))
+                    pairs = []
+            yield pa.RecordBatch.from_arrays([pa.array(center[hit]), pa.array(ids[hit])], ["center", "set_id"])
 
     return run
 
@@ -220,8 +320,7 @@ def _link(percent: int) -> Callable:
     """Links that connect the members of each tile as all their similar pairs would: one fewer than members at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, members, _, sets in _tiles(batches, "shingles"):
-            ids = members.tolist()
+        for ids, sets in _tiles(batches):
             sizes = np.array([len(s) for s in sets], np.int64)
             values = np.concatenate(sets)
             owner = np.repeat(np.arange(len(ids)), sizes)
@@ -314,9 +413,10 @@ def similar_groups(
     first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "n_shingles", "sketch"))).alias("first")
     sets = materialize(described.where("set_id is not null").groupBy("set_id").agg(first).select("set_id", "first.*"), "sets", made)
 
-    cells = texts.select("text").mapInArrow(_find_cells(frequent, ngram, percent), "set_id long, cell long").repartition("cell")
-    shared = cells.groupBy("cell").agg(F.min("set_id").alias("center"), F.max("set_id").alias("last")).where("center < last")
-    members = materialize(cells.join(shared.select("cell", "center"), "cell").select("center", "set_id").distinct(), "members", made)
+    buckets = 1 + (described.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES
+    cells = texts.select("text").mapInArrow(_find_cells(frequent, ngram, percent, buckets), "bucket long, pairs binary")
+    cells = cells.repartition("bucket").sortWithinPartitions("bucket")
+    members = materialize(cells.mapInArrow(_meet, "center long, set_id long").distinct(), "members", made)
 
     # Most copies meet under the first center of each. Only centers whose members are still apart need a closer look.
     nearest = members.groupBy("set_id").agg(F.min("center").alias("center")).withColumn("root", F.col("set_id"))

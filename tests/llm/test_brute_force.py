@@ -170,3 +170,41 @@ def test_unlike_cells_of_a_large_partition_do_not_count_as_frequent(monkeypatch)
     batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
     (counted,) = jaccard_join._count_cells(5, 75)(iter([batch]))
     assert 10 <= counted.num_rows <= 100
+
+
+def test_shared_cells_meet_in_few_rows_whatever_tasks_and_buckets_they_come_from():
+    rng = random.Random(3)
+    made = [(i, rng.randrange(500) * 10**15) for i in range(1, 400) for _ in range(5)]
+    rows = [jaccard_join._deal([np.array([i for i, _ in part])], [np.array([c for _, c in part], np.uint64)], 7) for part in (made[:900], made[900:])]
+    assert sum(r.num_rows for r in rows) == 14
+    order = sorted((b, n, k) for n, r in enumerate(rows) for k, b in enumerate(r.column("bucket").to_pylist()))
+    got = {pair for m in jaccard_join._meet(rows[n].slice(k, 1) for _, n, k in order) for pair in zip(*(c.to_pylist() for c in m.columns), strict=True)}
+    sets = collections.defaultdict(set)
+    for i, cell in made:
+        sets[cell].add(i)
+    assert got == {(min(s), i) for s in sets.values() if len(s) > 1 for i in s}
+
+
+def test_close_sketches_match_all_pairs_though_tiles_span_batches(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_PAIRS", 50)
+    rng = np.random.default_rng(4)
+    rows = []
+    for tile in range(12):
+        base = np.unique(rng.integers(0, 2**63, 90).astype(np.uint64))
+        for _ in range(int(rng.integers(1, 30))):
+            kept = base[rng.random(len(base)) < rng.choice([0.6, 0.95])]
+            rows.append((tile // 3, tile % 3, len(rows), int(rng.integers(0, 4)), kept))
+    table = [pa.array(c) for c in zip(*[(*r[:4], jaccard_join._sketch(r[4])) for r in rows], strict=True)]
+    batch = pa.RecordBatch.from_arrays(table, ["center", "tile", "set_id", "root", "sketch"])
+    got = {i for m in jaccard_join._close_sketches(75)(batch.slice(k, 17) for k in range(0, len(rows), 17)) for i in m.column("set_id").to_pylist()}
+
+    def odd(s, bits):
+        return np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+
+    close = set()
+    for a, b in itertools.combinations(rows, 2):
+        n, m = sorted((len(a[4]), len(b[4])))
+        bits = max(64, 1 << (n - 1).bit_length())
+        if a[:2] == b[:2] and a[3] != b[3] and 100 * n >= 75 * m and 175 * int((odd(a[4], bits) ^ odd(b[4], bits)).sum()) <= 25 * (n + m):
+            close |= {a[2], b[2]}
+    assert got == close and 0 < len(close) < len(rows)
