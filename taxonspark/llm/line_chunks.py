@@ -84,10 +84,11 @@ def _runs(chunks: DataFrame, min_words: int, made: list[str]) -> DataFrame:
     A chunk is compared with its first copy in the corpus and, if its own text has it before, with the last one there. So
     a text that says the same over and over is one run.
     """
-    several = chunks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    again = materialize(chunks.join(several, "key", "left_semi"), "repeated-chunks", made)
-    earliest = again.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("source"))
-    copies = again.join(earliest, "key").where(F.col("doc_id") != F.col("source.doc_id"))
+    # Counting and joining take the same columns, so both read one shuffle.
+    dealt = chunks.repartition("key")
+    earliest = dealt.groupBy("key").agg(F.min(F.struct("doc_id", "at", "chars")).alias("source"), F.count("*").alias("n"))
+    again = materialize(dealt.join(earliest.where("n > 1").drop("n"), "key"), "repeated-chunks", made)
+    copies = again.where(F.col("doc_id") != F.col("source.doc_id"))
     copies = copies.select("doc_id", "at", "chars", F.col("source.doc_id").alias("source"), (F.col("at") - F.col("source.at")).alias("shift"))
     before = F.lag("at").over(Window.partitionBy("key", "doc_id").orderBy("at"))
     own = again.select("doc_id", "at", "chars", F.col("doc_id").alias("source"), (F.col("at") - before).alias("shift")).where(F.col("shift").isNotNull())
