@@ -54,3 +54,15 @@ def test_only_repeated_runs_go_and_nearly_all_of_them(spark):
             assert row["words_removed"] == sum(flags)
         else:
             assert row["text"] == (texts[0] if row["doc_id"] is None else None) and row["words_removed"] == 0
+
+
+def test_one_shuffle_of_the_texts_serves_comparing_and_cutting(spark, tmp_path):
+    spark.createDataFrame([*made_up_texts().items()], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = drop_repeated_passages(spark.read.parquet(f"{tmp_path}/docs"), SIZE)
+        kept.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ReusedExchange" in kept._jdf.queryExecution().executedPlan().toString()
