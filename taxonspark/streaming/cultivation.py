@@ -26,7 +26,7 @@ from taxonspark.functions.dates import utc_day
 from taxonspark.functions.ids import canonical_id
 from taxonspark.operators.integrity import is_valid_stage
 from taxonspark.schemas import SCHEMAS, CULTIVATION_RECORDS
-from taxonspark.session import materialize
+from taxonspark.session import materialize, remove_own_outputs
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -221,7 +221,7 @@ def row_hash(columns: list[str]) -> Column:
     return F.concat_ws(":", F.xxhash64(text).cast("string"), F.hash(text).cast("string"))
 
 
-# Folders over which seen rows are spread by their id, so a micro-batch reads back only those it touches.
+# Folders over which the keys of seen rows are spread by their id, so a micro-batch reads back only those it touches.
 SEEN_BUCKETS = 64
 
 
@@ -237,12 +237,27 @@ def latest_statuses(status: DataFrame) -> DataFrame:
     return current.drop("_last", "batch_id", "attempt")
 
 
+def _seen_keys(rows: DataFrame) -> DataFrame:
+    """What is kept of a decided row to know it again: its hash, and its canonical id with the folder for that id."""
+    keys = rows.select("_h", canonical_id("id").alias("_cid"))
+    return keys.withColumn("bucket", F.pmod(F.xxhash64("_cid"), F.lit(SEEN_BUCKETS)).cast("int"))
+
+
+def last_decided_batch(status: DataFrame, status_dir: str) -> int | None:
+    """The last micro-batch that decided any row, found by folder names, without a scan of all statuses."""
+    jpath, fs = _hadoop_path(status.sparkSession, status_dir)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)]
+    batches = sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")), reverse=True)
+    return next((b for b in batches if not status.where(F.col("batch_id") == b).isEmpty()), None)
+
+
 def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate records as they stream in; append accepted ones and withdraw them on conflict.
 
-    Each micro-batch adds its new distinct rows to ``seen`` and re-decides the
-    outcome of every row sharing a canonical id with them, so a row accepted
-    earlier turns into duplicate_id once a conflicting version arrives. The
+    Each micro-batch decides the outcome of its new distinct rows and again that
+    of every earlier row sharing a canonical id with them, so a row accepted
+    earlier turns into duplicate_id once a conflicting version arrives. The rows
+    are kept with their ``status``, and ``seen`` holds only their keys. The
     statuses are versioned like the other streams, and the accepted table is
     the rows whose latest status is inserted, written with the quarantined
     rows as a snapshot under ``snapshots/version=<last micro-batch>/attempt=<id>``. Returns
@@ -254,40 +269,40 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
     seen_dir = f"{out_dir}/seen"
     status_dir = f"{out_dir}/status"
 
-    seen_schema = StructType(list(CULTIVATION_RECORDS.fields)).add("_h", "string").add("_cid", "string")
-    seen_schema = seen_schema.add("batch_id", "long").add("attempt", "string").add("bucket", "integer")
+    seen_schema = "_h string, _cid string, batch_id long, attempt string, bucket int"
+    status_schema = StructType(list(CULTIVATION_RECORDS.fields)).add("outcome", "string").add("_h", "string")
+    status_schema = status_schema.add("batch_id", "long").add("attempt", "string")
+
+    def with_related(rows: DataFrame, batch_id: int, made: list[str]) -> DataFrame:
+        """The rows not seen in earlier micro-batches, and the earlier rows that share a canonical id with them."""
+        session = rows.sparkSession
+        arrived = materialize(_seen_keys(rows).distinct(), "arrived", made)
+        buckets = [r[0] for r in arrived.select("bucket").distinct().collect()]
+        # Earlier batches may hold repeated attempts; their rows are the same.
+        seen = session.read.schema(seen_schema).parquet(seen_dir).where((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets))
+        new = materialize(arrived.join(seen.select("_h"), "_h", "left_anti"), "new", made)
+        touched = new.select("_cid").where(F.col("_cid").isNotNull()).distinct()
+        earlier = materialize(seen.join(touched, "_cid", "left_semi").select("_h", "batch_id").distinct(), "earlier", made)
+        rows = rows.join(new.select("_h"), "_h", "left_semi")
+        batches = [r[0] for r in earlier.select("batch_id").distinct().collect()]
+        if not batches:
+            return rows
+        status = session.read.schema(status_schema).parquet(status_dir).where(F.col("batch_id").isin(batches))
+        return rows.unionByName(status.join(earlier, "_h", "left_semi").select(*rows.columns))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        # Each seen row keeps its canonical id, so later batches find the rows
-        # related to theirs without re-deriving ids over the whole history.
-        rows = (
-            batch.select(*RECORD_COLUMNS)
-            .withColumn("_h", row_hash(RECORD_COLUMNS))
-            .withColumn("_cid", canonical_id("id"))
-            .withColumn("bucket", F.pmod(F.xxhash64("_cid"), F.lit(SEEN_BUCKETS)).cast("int"))
-        )
-        attempt = uuid.uuid4().hex
-        before = None
+        made: list[str] = []
+        rows = batch.select(*RECORD_COLUMNS).withColumn("_h", row_hash(RECORD_COLUMNS))
         if exists(session, seen_dir):
-            # Earlier batches may hold repeated attempts; their rows are the same.
-            before = (
-                session.read.schema(seen_schema)
-                .parquet(seen_dir)
-                .where((F.col("batch_id") < batch_id) & F.col("bucket").isin([r[0] for r in rows.select("bucket").distinct().collect()]))
-                .drop("batch_id", "attempt")
-                .distinct()
-            )
-            rows = rows.join(before.select("_h"), "_h", "left_anti")
-        new_path = f"{seen_dir}/batch_id={batch_id}/attempt={attempt}"
-        # Gathered by bucket first, so a micro-batch leaves one file in each and not one per task. Equal rows meet there too.
-        rows.repartition("bucket").distinct().write.partitionBy("bucket").parquet(new_path)
-        related = new = session.read.schema(rows.schema).parquet(new_path)
-        if before is not None:
-            touched = new.select("_cid").where(F.col("_cid").isNotNull()).distinct()
-            related = new.unionByName(before.join(touched, "_cid", "left_semi"))
-        decided = classify_records(related.drop("_cid", "_h", "bucket"), None).withColumn("_h", row_hash(RECORD_COLUMNS))
-        decided.write.parquet(f"{status_dir}/batch_id={batch_id}/attempt={attempt}")
+            rows = with_related(rows, batch_id, made)
+        part = f"batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        decided = classify_records(rows, None)
+        decided.write.parquet(f"{status_dir}/{part}")
+        written = session.read.schema(decided.schema).parquet(f"{status_dir}/{part}")
+        # Gathered by bucket first, so a micro-batch leaves one file in each and not one per task.
+        _seen_keys(written).repartition("bucket").write.partitionBy("bucket").parquet(f"{seen_dir}/{part}")
+        remove_own_outputs(session, made)
 
     stream = read_stream(spark, dataset_dir, "cultivation_records")
     query = (
@@ -297,21 +312,30 @@ def stream_insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: st
         .start()
     )
     query.awaitTermination()
+    nothing = spark.createDataFrame([], "outcome string, rows long")
     if not exists(spark, status_dir):
-        return spark.createDataFrame([], "outcome string, rows long")
-    status_schema = StructType(list(CULTIVATION_RECORDS.fields)).add("outcome", "string").add("_h", "string")
-    status = spark.read.schema(status_schema.add("batch_id", "long").add("attempt", "string")).parquet(status_dir)
-    current = latest_statuses(status)
+        return nothing
+    status = spark.read.schema(status_schema).parquet(status_dir)
+    version = last_decided_batch(status, status_dir)
+    if version is None:
+        return nothing
     # The accepted and quarantined rows are written as a snapshot per last micro-batch. A snapshot
     # without its mark was cut short; the next run writes another beside it.
-    version = status.agg(F.max("batch_id")).first()[0]
     snapshot = f"{out_dir}/snapshots/version={version}"
     pattern, fs = _hadoop_path(spark, f"{snapshot}/attempt=*/_DONE/_SUCCESS")
-    if version is not None and not fs.globStatus(pattern):
+    finished = fs.globStatus(pattern)
+    if finished:
+        attempt = finished[0].getPath().getParent().getParent().toString()
+    else:
+        current = latest_statuses(status)
         attempt = f"{snapshot}/attempt={uuid.uuid4().hex}"
         accepted = current.where(F.col("outcome") == "inserted").drop("_h", "outcome")
         accepted = accepted.withColumns({c: canonical_id(c) for c in ("id", "species_id", "environment_id")})
         accepted.write.parquet(f"{attempt}/cultivation_records.parquet")
         current.where(F.col("outcome") != "inserted").write.parquet(f"{attempt}/quarantine")
         spark.createDataFrame([(version,)], "version long").write.json(f"{attempt}/_DONE")
-    return current.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+    # The snapshot holds every row once, so its rows are counted without another look at their versions.
+    accepted = spark.read.schema(CULTIVATION_RECORDS).parquet(f"{attempt}/cultivation_records.parquet")
+    rejected = spark.read.schema("outcome string").parquet(f"{attempt}/quarantine")
+    outcomes = accepted.select(F.lit("inserted").alias("outcome")).unionByName(rejected)
+    return outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))

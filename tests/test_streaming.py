@@ -143,3 +143,27 @@ def test_insert_stream_survives_a_stop_at_any_write(spark, tmp_path, monkeypatch
         assert found == {"duplicate_id": 2, "inserted": 1}
     (accepted,) = [p for p in Path(out, "snapshots").glob("version=*/attempt=*/cultivation_records.parquet") if (p / "_SUCCESS").exists()]
     assert [(r["id"], r["species_id"]) for r in spark.read.parquet(str(accepted)).collect()] == [(uids[1], uids[2])]
+
+
+def test_insert_stream_over_three_arrivals_keeps_keys_of_seen_rows(spark, tmp_path):
+    # Made-up records: repeated rows, a null id, a malformed id, and versions of one id that arrive apart.
+    when, uids = dt.datetime(2024, 1, 1), [f"00000000-0000-4000-8000-{n:012x}" for n in range(5)]
+    row = lambda i, notes=None, species=uids[4]: (i, species, "Seed", None, notes, [], when, "ann")
+    arrivals = [
+        [row(uids[0]), row(uids[0]), row(uids[1]), row(None), row("x")],
+        [row(uids[1]), row(None), row("x"), row(uids[2])],
+        [row(uids[0].upper(), "other"), row(uids[2], "rejected", None), row(None, "other")],
+    ]
+    outcomes = [
+        {"inserted": 2, "missing_required": 1, "invalid_id": 1},
+        {"inserted": 3, "missing_required": 1, "invalid_id": 1},
+        {"inserted": 2, "duplicate_id": 2, "missing_required": 3, "invalid_id": 1},
+    ]
+    folder, out = tmp_path / "arrivals", str(tmp_path / "out")
+    for n, (rows, want) in enumerate(zip(arrivals, outcomes, strict=True)):
+        spark.createDataFrame(rows, SCHEMAS["cultivation_records"]).coalesce(1).write.parquet(str(folder / "cultivation_records.parquet" / f"part{n}"))
+        _flatten(folder)
+        found = streams.stream_insert_cultivation(spark, str(folder), out)
+        assert {r["outcome"]: r["rows"] for r in found.collect()} == want
+    # Records are stored with their status only.
+    assert set(spark.read.parquet(f"{out}/seen").columns) == {"_h", "_cid", "batch_id", "attempt", "bucket"}
