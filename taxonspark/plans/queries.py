stage_transitions: find stage spans in one shuffle of the numbered records

Symptom: counting stage transitions shuffled far more data than the cultivation records hold.
Evidence: over 1,012,000 records it shuffled 562 MB: each record went through four shuffles after the sort, and each span through four more to find its neighbour.
Fix: spans, their ends and their next stages are found where the records of one species and range are together; only species that several ranges hold are put together afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 607 -> 509 s, shuffle 5.92 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.61 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 338 -> 302 MB; at 6 GB of input CPU 2159 -> 1559 s, shuffle 35.67 -> 19.82 GB, spill 0.00 -> 0.00 GB, read 13.11 -> 9.65 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 679 -> 772 MB; with hot keys, at 1 GB of input CPU 642 -> 468 s, shuffle 5.55 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.59 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 338 -> 302 MB.

@@ -175,8 +175,8 @@ def latest_record(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return cultivation.latest_record(_t(spark, dataset_dir, "cultivation_records"))
 
 
-def stage_timeline(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return cultivation.stage_timeline(_t(spark, dataset_dir, "cultivation_records"))
+def stage_timeline(spark: SparkSession, dataset_dir: str, with_next_stage: bool = False) -> DataFrame:
+    return cultivation.stage_timeline(_t(spark, dataset_dir, "cultivation_records"), with_next_stage=with_next_stage)
 
 
 def stage_durations(spark: SparkSession, dataset_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def stage_durations(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def stage_transitions(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return cultivation.stage_transitions(stage_timeline(spark, dataset_dir))
+    return cultivation.stage_transitions(stage_timeline(spark, dataset_dir, with_next_stage=True))
 
 
 # Care

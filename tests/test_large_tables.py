@@ -8,6 +8,7 @@ import io
 import pytest
 
 from taxonspark.operators import care, changes, spelling, surveys
+from taxonspark.operators import cultivation as operators
 from taxonspark.plans.writes import classify_records
 from taxonspark.schemas import SCHEMAS
 from taxonspark.streaming import cultivation
@@ -87,3 +88,10 @@ def test_records_are_shuffled_once_to_find_copies_and_shared_ids(spark, no_broad
     columns = [f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in SCHEMAS["cultivation_records"]]
     plan = _plan(classify_records(spark.range(3).selectExpr(*columns).localCheckpoint(), None))
     assert sum("Exchange hashpartitioning" in line for line in plan) == 1, plan
+
+
+def test_next_stages_are_counted_without_a_join(spark, no_broadcast):
+    """Pairs of spans that follow each other are known from the timeline, so no span is shuffled to find its neighbour."""
+    records = spark.createDataFrame([], SCHEMAS["cultivation_records"])
+    plan = _plan(operators.stage_transitions(operators.stage_timeline(records, with_next_stage=True)))
+    assert not any("Join" in line for line in plan), plan

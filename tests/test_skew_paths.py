@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import differences, duckdb_rows
-from taxonspark.operators.cultivation import stage_timeline
+from taxonspark.operators.cultivation import stage_timeline, stage_transitions
 from taxonspark.operators.reports import status_history
 from taxonspark.plans.sql import reference_sql
 from taxonspark.sources.tables import read_table
@@ -124,3 +125,21 @@ def test_stage_timeline_of_one_crowded_instant(spark):
     assert [(r["span_no"], r["growth_stage"], r["records"]) for r in spans] == [
         (i + 1, "Vegetative" if i % 2 else "Seedling", 4 if i % 2 else 8) for i in range(20)
     ]
+
+
+@pytest.mark.parametrize("rows_per_range", [1, 2, 3, 100])
+def test_spans_and_next_stages_are_the_same_however_ranges_cut_them(spark, rows_per_range):
+    """Some records have no time and some occur twice; a span starts at the first time that it has."""
+    day = lambda n: dt.datetime(2024, 5, n)
+    rows = [
+        ("a", "rose", "Seed", None), ("b", "rose", "Seed", day(1)), ("b", "rose", "Seed", day(1)), ("c", "rose", "Seed", day(2)),
+        ("d", "rose", "Curing", day(3)), ("e", "rose", "Seed", day(4)), ("f", "rose", "Seed", day(5)),
+        ("g", "fern", "Drying", None), ("h", "fern", "Seed", None), ("i", "fern", None, day(1)), ("j", None, "Seed", day(1)),
+    ]
+    records = spark.createDataFrame(rows, "id string, species_id string, growth_stage string, recorded_at timestamp")
+    spans = stage_timeline(records.withColumn("notes", F.lit(None).cast("string")), rows_per_range, with_next_stage=True)
+    assert {tuple(r) for r in spans.collect()} == {
+        ("rose", 1, "Seed", day(1), day(3), 3, "Curing"), ("rose", 2, "Curing", day(3), day(4), 1, "Seed"),
+        ("rose", 3, "Seed", day(4), None, 2, None), ("fern", 1, "Drying", None, None, 1, "Seed"), ("fern", 2, "Seed", None, None, 1, None),
+    }
+    assert {tuple(r) for r in stage_transitions(spans).collect()} == {("Seed", "Curing", 1, 1), ("Curing", "Seed", 1, 1), ("Drying", "Seed", 1, 1)}
