insert_cultivation: read only the stored rows of the outcome that is needed

Symptom: the checked insert read its classified rows in full again for each table that it wrote, and respelled ids that were canonical already.
Evidence: over 1,012,000 records and 402,400 readings it read 6,021,872 rows and shuffled 434 MB, with 111 MB in the fullest task.
Fix: classified rows are stored by outcome, and ids in canonical spelling are kept. Copies of a row are found by sort, not in a table of all rows, which saves the memory that storing by outcome needs.
Effect: at 1 GB of input CPU 1064 -> 954 s, shuffle 4.38 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.47 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 411 -> 252 MB; at 6 GB of input CPU 3858 -> 3782 s, shuffle 26.17 -> 25.32 GB, spill 0.00 -> 0.00 GB, read 23.56 -> 14.84 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 959 -> 824 s, shuffle 4.29 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.40 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 520 -> 336 MB.

@@ -35,15 +35,16 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_output_dir(spark, job)
 
 
-def persist(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+def persist(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a result and return a scan of what was written.
 
     Reading back makes generated values stable and lets callers reuse the
-    result without recomputing its plan. An existing path is an error, never
+    result without recomputing its plan. Callers that reuse it by value of some
+    column read only their part if the result is partitioned by it. An existing path is an error, never
     replaced: jobs write only into folders they create for the run.
     """
     spark = df.sparkSession
-    df.write.mode("errorifexists").format(fmt).save(path)
+    df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(path)
     return spark.read.schema(df.schema).format(fmt).load(path)
 
 

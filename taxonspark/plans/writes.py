@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxonspark.functions.ids import canonical_id, is_valid_id, valid_canonical_id
+from taxonspark.functions.ids import UUID_PATTERN, canonical_id, is_valid_id, valid_canonical_id
 from taxonspark.operators import changes as ch
 from taxonspark.operators.integrity import is_valid_stage
 from taxonspark.operators.joins import left_join_keyed
@@ -184,14 +184,20 @@ def _mark_duplicates(rows: DataFrame) -> DataFrame:
     """Distinct rows; those still unrejected that share a canonical id with another such row become duplicate_id.
 
     Rows are shuffled once for both, by canonical id. Rejected rows share theirs with nobody, so their content spreads them.
+    One sort then brings copies of a row together and rows that share an id, without a table of all rows in memory.
     """
     passed = F.col("outcome").isNull()
     place = F.when(passed, F.col("_cid")).otherwise(F.xxhash64(*rows.columns).cast("string"))
-    rows = rows.withColumn("_cid", canonical_id("id")).withColumn("_place", place).repartition("_place").distinct()
+    rows = rows.withColumn("_cid", canonical_id("id"))
+    copies = Window.partitionBy("_place", *rows.columns).orderBy("_place")
+    rows = rows.withColumn("_place", place).repartition("_place").withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    # Copies may differ in the sign of a zero; the row that stays has none.
+    numbers = [f for f in rows.schema if f.dataType.typeName() in ("float", "double")]
+    rows = rows.withColumns({f.name: F.col(f.name) + F.lit(0).cast(f.dataType) for f in numbers})
     sharing = F.count("*").over(Window.partitionBy("_place"))
     return rows.withColumn("_n", sharing).withColumn(
         "outcome", F.when(passed & (F.col("_n") > 1), F.lit("duplicate_id")).otherwise(F.col("outcome"))
-    ).drop("_place", "_n")
+    ).drop("_place", "_copy", "_n")
 
 
 def _mark_orphans(rows: DataFrame, column: str, parent_keys: DataFrame, outcome: str = "missing_parent") -> DataFrame:
@@ -253,7 +259,8 @@ def load_taxonomy(spark: SparkSession, dataset_dir: str, out_dir: str | None = N
 
 
 def _canonical_ids(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return rows.withColumns({c: canonical_id(c) for c in columns})
+    """Rows with these ids in canonical spelling; most arrive in it and are kept, as respelling costs far more than a look."""
+    return rows.withColumns({c: F.when(F.col(c).rlike(UUID_PATTERN), F.col(c)).otherwise(canonical_id(c)) for c in columns})
 
 
 def _mark_stored(rows: DataFrame, folder: str, name: str, ids: tuple[str, ...]) -> DataFrame:
@@ -358,12 +365,12 @@ def insert_cultivation(spark: SparkSession, dataset_dir: str, out_dir: str | Non
     t = load(spark, dataset_dir, "environments", "cultivation_records")
     readings = _mark_duplicates(_classify(t["environments"], ("id", "recorded_at"), ("id",))).drop("_cid")
     readings = readings.withColumn("outcome", F.coalesce("outcome", F.lit("inserted")))
-    readings = persist(_mark_stored(readings, target, "environments", ("id",)), f"{folder}/classified/environments")
+    readings = persist(_mark_stored(readings, target, "environments", ("id",)), f"{folder}/classified/environments", partition_by=["outcome"])
     ok_readings = _canonical_ids(readings.where(F.col("outcome") == "inserted"), ("id",))
     _append_new(ok_readings, target, "environments")
-    reading_keys = ok_readings.select(F.col("id").alias("_key")).distinct()
+    reading_keys = ok_readings.select(F.col("id").alias("_key"))
     recs = classify_records(t["cultivation_records"], reading_keys)
-    recs = persist(_mark_stored(recs, target, "cultivation_records", RECORD_IDS), f"{folder}/classified/cultivation_records")
+    recs = persist(_mark_stored(recs, target, "cultivation_records", RECORD_IDS), f"{folder}/classified/cultivation_records", partition_by=["outcome"])
     _append_new(_canonical_ids(recs.where(F.col("outcome") == "inserted"), RECORD_IDS), target, "cultivation_records")
     readings.where(F.col("outcome") != "inserted").write.parquet(f"{folder}/quarantine/environments")
     recs.where(F.col("outcome") != "inserted").write.parquet(f"{folder}/quarantine/cultivation_records")

@@ -65,6 +65,25 @@ def test_a_reading_with_other_content_for_a_stored_id_is_a_duplicate(spark, tmp_
     assert [r["humidity_percent"] for r in read_table(spark, out, "environments").collect()] == [40.0]
 
 
+def test_checked_rows_are_stored_by_outcome_and_copies_count_once(spark, tmp_path):
+    """Copies with nulls or another sign of zero are one row; ids in other spellings become canonical."""
+    at, source, out = dt.datetime(2024, 5, 1), str(tmp_path / "source"), str(tmp_path / "out")
+    reading = {"id": "{" + _id(1) + "}", "ph_level": None, "recorded_at": at}
+    readings = [reading | {"humidity_percent": n} for n in (0.0, -0.0, -0.0)] + [{"id": _id(2), "humidity_percent": -0.0, "recorded_at": at}]
+    record = {"id": _id(3), "species_id": _id(4), "growth_stage": "Seed", "photos": [None], "recorded_at": at, "cultivator": "ann"}
+    records = [record, record, record | {"id": _id(5), "environment_id": _id(1)}, record | {"id": None}, record | {"id": None}, record | {"id": _id(6), "environment_id": _id(9)}]
+    _store(spark, source, environments=readings, cultivation_records=records)
+    assert {tuple(r) for r in writes.insert_cultivation(spark, source, out).collect()} == {
+        ("environments", "inserted", 2), ("cultivation_records", "inserted", 2),
+        ("cultivation_records", "missing_required", 1), ("cultivation_records", "missing_parent", 1),
+    }
+    stored = {r["id"]: str(r["humidity_percent"]) for r in read_table(spark, out, "environments").collect()}
+    assert stored == {_id(1): "0.0", _id(2): "0.0"}
+    assert {p.parent.name + "/" + p.name for p in Path(out).glob("runs/*/classified/*/outcome=*")} == {
+        "environments/outcome=inserted", *[f"cultivation_records/outcome={o}" for o in ("inserted", "missing_required", "missing_parent")]
+    }
+
+
 def test_subtree_deletes_keep_the_version_under_another_parent(spark, tmp_path):
     source, out = str(tmp_path / "source"), str(tmp_path / "out")
     _store(
